@@ -1,0 +1,66 @@
+"""Joins and collections that stay balanced when one key holds a large share of rows.
+
+A *hot key* is one whose row count passes ``hot_threshold``. There can be at
+most ``rows / hot_threshold`` of them, so the hot-key list has a proven size
+bound and is safe to broadcast. Rows of hot keys are spread over ``salts``
+sub-keys on the large side, and the matching rows of the other side are
+repeated once per sub-key, so no single task receives a whole hot group.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_HOT_THRESHOLD = 100_000
+DEFAULT_SALTS = 32
+
+
+def hot_keys(df: DataFrame, keys: list[str], hot_threshold: int) -> DataFrame:
+    """Keys holding more than ``hot_threshold`` rows (at most rows/threshold of them)."""
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
+    return counts.where(F.col("__n") > hot_threshold).select(*keys)
+
+
+def _row_salt(df: DataFrame, salts: int) -> Column:
+    # Deterministic: the same row gets the same salt on every retry.
+    return F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(salts))
+
+
+def skewed_join(large: DataFrame, small: DataFrame, on: list[str], how: str = "inner", *,
+                hot_threshold: int = DEFAULT_HOT_THRESHOLD, salts: int = DEFAULT_SALTS) -> DataFrame:
+    """Equi-join on ``on`` (same names both sides) that splits hot keys of ``large``.
+
+    ``how`` is ``inner`` or ``left`` (rows of ``large`` are kept). The result
+    has the join keys once, then the other columns of ``large`` and ``small``.
+    """
+    if how not in {"inner", "left"}:
+        raise ValueError("skewed_join supports inner and left joins")
+    hot = F.broadcast(hot_keys(large, on, hot_threshold).withColumn("__hot", F.lit(True)))
+    big = large.join(hot, on, "left")
+    big = big.withColumn("__salt", F.when(F.col("__hot"), _row_salt(large, salts)).otherwise(F.lit(0))) \
+        .drop("__hot")
+    side = small.join(hot, on, "left")
+    side = side.withColumn(
+        "__salt",
+        F.explode(F.when(F.col("__hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))),
+    ).drop("__hot")
+    return big.join(side, [*on, "__salt"], how).drop("__salt")
+
+
+def collect_by_key(df: DataFrame, keys: list[str], value: Column, name: str, *,
+                   hot_threshold: int = DEFAULT_HOT_THRESHOLD, salts: int = DEFAULT_SALTS) -> DataFrame:
+    """One row per key with ``name`` = every ``value`` of the key's rows (copies included).
+
+    Values are first gathered per (key, salt) — salted only for hot keys — and
+    the partial lists are then concatenated, so the gathering work of a hot key
+    is spread over ``salts`` tasks. NULL values are kept.
+    """
+    hot = F.broadcast(hot_keys(df, keys, hot_threshold).withColumn("__hot", F.lit(True)))
+    tagged = df.join(hot, keys, "left")
+    tagged = tagged.withColumn(
+        "__salt", F.when(F.col("__hot"), _row_salt(df, salts)).otherwise(F.lit(0)))
+    # Wrap each value in a struct so that collect_list keeps NULL values.
+    parts = tagged.groupBy(*keys, "__salt").agg(F.collect_list(F.struct(value.alias("v"))).alias("__part"))
+    merged = parts.groupBy(*keys).agg(F.flatten(F.collect_list("__part")).alias("__all"))
+    return merged.select(*keys, F.transform("__all", lambda s: s["v"]).alias(name))
