@@ -53,7 +53,7 @@ def split_explode(df: DataFrame, keys: tuple[str, ...] | list[str], column: str,
         value = F.lower(value)
     pieces = split_pieces(value, separator)
     if trim:
-        pieces = F.transform(pieces, F.trim)
+        pieces = F.transform(pieces, lambda piece: F.trim(piece))
     return df.select(*[F.col(k) for k in keys], F.explode_outer(pieces).alias(output_column or column))
 
 

@@ -8,6 +8,8 @@ with no shuffle whatever the input size.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,17 +69,20 @@ split_bolly_directors = _split_job(TITLE_DIRECTOR)
 split_bolly_genres = _split_job(TITLE_GENRE)
 
 
-def normalize_link_tables(spark: SparkSession, data_dir: str, layer: str = "refined") -> DataFrame:
+def normalize_link_tables(spark: SparkSession, data_dir: str, layer: str = "refined",
+                          concurrent_jobs: int = 4) -> DataFrame:
     """Run all nine split jobs over full tables and report rows written per link table.
 
-    Counts are read from the stored tables (Parquet footers hold row counts),
-    so the report reflects exactly what was written by this run.
+    The jobs are independent, so up to ``concurrent_jobs`` of them are
+    submitted at once and the scheduler interleaves their tasks. Counts are
+    read from the stored tables (Parquet footers hold row counts), so the
+    report reflects exactly what this run wrote.
     """
-    parts = []
-    for spec in SPLIT_JOBS:
-        stored = write_links(spark, data_dir, spec, layer)
-        parts.append(stored.agg(F.count(F.lit(1)).alias("row_count"))
-                     .select(F.lit(spec.name).alias("link_table"), "row_count"))
+    with ThreadPoolExecutor(max_workers=max(1, concurrent_jobs)) as pool:
+        stored = list(pool.map(lambda spec: write_links(spark, data_dir, spec, layer), SPLIT_JOBS))
+    parts = [table.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(spec.name).alias("link_table"),
+                                                                     "row_count")
+             for spec, table in zip(SPLIT_JOBS, stored)]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

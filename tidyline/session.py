@@ -3,7 +3,7 @@
 Jobs that materialise tables (refined layers, link tables, document
 collections, change sets) write them below one *workspace* folder. On a
 cluster that folder must be shared storage, so it is taken from the
-session: ``tidyline.workspace`` when set, otherwise the folder named by
+session: ``spark.tidyline.workspace`` when set, otherwise the folder named by
 ``spark.checkpoint.dir``. Only a local-mode session without either setting
 gets a fresh folder of its own.
 """
@@ -16,7 +16,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-WORKSPACE_CONF = "tidyline.workspace"
+WORKSPACE_CONF = "spark.tidyline.workspace"
 
 # Settings a batch session of this library runs best with. Adaptive query
 # execution re-plans joins from real shuffle sizes (turning a shuffle join into a
@@ -64,7 +64,7 @@ def workspace(spark: SparkSession) -> str:
         base = tempfile.mkdtemp(prefix="tidyline-")
     else:
         raise RuntimeError(
-            "Set spark.checkpoint.dir or tidyline.workspace to a shared folder; "
+            "Set spark.checkpoint.dir or spark.tidyline.workspace to a shared folder; "
             "a cluster cannot use a machine-local temporary folder.")
     spark.conf.set(WORKSPACE_CONF, base)
     return base
