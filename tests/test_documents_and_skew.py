@@ -1,0 +1,70 @@
+"""Nesting, keyed documents, document predicates, and hot-key handling."""
+
+import datetime
+
+from pyspark.sql import functions as F
+
+from tidyline.operators.documents import (array_any, embed_records, embed_values, in_mixed, keyed_documents,
+                                          not_equal_null_safe)
+from tidyline.operators.skew import collect_by_key, skewed_join
+
+
+def test_childless_parent_gets_null_not_empty_array(spark):
+    parents = spark.createDataFrame([("p1",), ("p2",)], "id STRING")
+    children = spark.createDataFrame([("p1", "a", 1), ("p1", "a", 1), ("zz", "b", 2)], "pid STRING, f STRING, g INT")
+    out = {r.id: r.kids for r in embed_records(parents, "id", children, "pid", ["f", "g"], "kids").collect()}
+    assert out["p2"] is None
+    assert sorted((k.f, k.g) for k in out["p1"]) == [("a", 1), ("a", 1)]
+
+
+def test_embed_then_explode_restores_children(spark):
+    parents = spark.range(50).select(F.col("id").cast("string").alias("id"))
+    children = spark.range(400).select((F.col("id") % 40).cast("string").alias("pid"),
+                                       (F.col("id") * 3).alias("v"))
+    nested = embed_values(parents, "id", children, "pid", "v", "vs")
+    back = nested.select("id", F.explode("vs").alias("v"))
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, children.collect()))
+
+
+def test_salted_gathering_equals_plain_gathering_for_hot_keys(spark):
+    rows = [("hot", i) for i in range(300)] + [("cold", 1), ("cold", None)]
+    df = spark.createDataFrame(rows, "k STRING, v INT")
+    salted = {r.k: sorted(r.vs, key=lambda x: (x is None, x))
+              for r in collect_by_key(df, ["k"], F.col("v"), "vs", hot_threshold=10, salts=8).collect()}
+    assert salted["hot"] == list(range(300))
+    assert salted["cold"] == [1, None]
+
+
+def test_skewed_join_equals_plain_join(spark):
+    big = spark.createDataFrame([("hot", i) for i in range(200)] + [("a", 1), ("b", 2), (None, 3)],
+                                "k STRING, v INT")
+    small = spark.createDataFrame([("hot", "H"), ("a", "A"), (None, "N")], "k STRING, name STRING")
+    for how in ("inner", "left"):
+        got = sorted(map(tuple, skewed_join(big, small, ["k"], how, hot_threshold=5, salts=4).collect()),
+                     key=repr)
+        want = sorted(map(tuple, big.join(small, ["k"], how).collect()), key=repr)
+        assert got == want
+
+
+def test_keyed_documents_collapse_ids_and_latest_wins(spark):
+    # Made-up review rows for the test.
+    rows = [("app", "a b", 3, datetime.date(2020, 1, 1)), ("app", "ab", 5, datetime.date(2021, 1, 1)),
+            ("app", None, 1, datetime.date(2022, 1, 1))]
+    df = spark.createDataFrame(rows, "app_id STRING, author STRING, rating INT, posted_at DATE")
+    key = F.translate(F.concat("app_id", F.lit("_"), "author"), " ", "")
+    docs = keyed_documents(df, key, "posted_at").collect()
+    assert [(d.doc_id, d.author, d.rating) for d in docs] == [("app_ab", "ab", 5)]
+
+
+def test_array_any_matches_each_document_once(spark):
+    df = spark.createDataFrame([("t1", [("x",), ("x",)]), ("t2", None), ("t3", [("y",)])],
+                               "id STRING, cast ARRAY<STRUCT<name: STRING>>")
+    assert [r.id for r in df.where(array_any("cast", lambda e: e["name"] == "x")).collect()] == ["t1"]
+
+
+def test_not_equal_is_null_safe_and_in_mixed(spark):
+    df = spark.createDataFrame([(1, None), (2, ""), (3, "x"), (4, "PROMO"), (5, "LARGE")], "i INT, f STRING")
+    ne_null = {r.i for r in df.where(not_equal_null_safe("f", None)).collect()}
+    ne_empty = {r.i for r in df.where(not_equal_null_safe("f", "")).collect()}
+    assert ne_null == {2, 3, 4, 5} and ne_empty == {1, 3, 4, 5}
+    assert {r.i for r in df.where(in_mixed("f", ["LARGE"], ["^PRO"])).collect()} == {4, 5}

@@ -214,6 +214,12 @@ def _count_row(df: DataFrame, table: str, column: str) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias(column)).select(F.lit(table).alias("table_name"), column)
 
 
+def _change_row(new_state: DataFrame, table: str, column: str, changed) -> DataFrame:
+    """One report row: ``table``, ``column`` = ``changed`` (a scalar subquery), rows_after."""
+    return new_state.agg(F.count(F.lit(1)).alias("rows_after")).select(
+        F.lit(table).alias("table_name"), changed.cast("bigint").alias(column), "rows_after")
+
+
 def insert_app_with_reviews(spark: SparkSession, data_dir: str, new_apps: DataFrame,
                             new_reviews: DataFrame) -> DataFrame:
     """Add apps and their reviews as one change set, validated on the final state.
@@ -231,11 +237,9 @@ def insert_app_with_reviews(spark: SparkSession, data_dir: str, new_apps: DataFr
     new_state_apps = write_table(changes.insert_rows(apps, new_apps), fresh_path(spark, "changes", "apps"))
     new_state_reviews = write_table(changes.insert_rows(reviews, new_reviews),
                                     fresh_path(spark, "changes", "app_reviews"))
-    inserted = _report([_count_row(new_apps, "apps", "inserted"),
-                        _count_row(new_reviews, "app_reviews", "inserted")])
-    after = _report([_count_row(new_state_apps, "apps", "rows_after"),
-                     _count_row(new_state_reviews, "app_reviews", "rows_after")])
-    return inserted.join(after, "table_name")
+    return _report([_change_row(new_state_apps, "apps", "inserted", new_apps.select(F.count(F.lit(1))).scalar()),
+                    _change_row(new_state_reviews, "app_reviews", "inserted",
+                                new_reviews.select(F.count(F.lit(1))).scalar())])
 
 
 UPDATE_APP_RATING_SQL = f"""
@@ -281,8 +285,7 @@ def delete_app_cascade(spark: SparkSession, data_dir: str, app_id: str = EXAMPLE
     parts = []
     for name in ("apps", "app_reviews"):
         stored = write_table(new_states[name], fresh_path(spark, "changes", name))
-        before = _count_row(states[name], name, "before")
-        after = _count_row(stored, name, "rows_after")
-        parts.append(before.join(after, "table_name").select(
-            "table_name", (F.col("before") - F.col("rows_after")).alias("deleted"), "rows_after"))
+        before = states[name].select(F.count(F.lit(1))).scalar()
+        parts.append(stored.agg(F.count(F.lit(1)).alias("rows_after")).select(
+            F.lit(name).alias("table_name"), (before - F.col("rows_after")).alias("deleted"), "rows_after"))
     return _report(parts)
