@@ -125,12 +125,14 @@ def delete_cascade(states: dict[str, DataFrame], root: str, root_key: str, keys:
                    references: list[Reference]) -> dict[str, DataFrame]:
     """Remove the ``root`` rows whose ``root_key`` is in ``keys`` and every row depending on them.
 
-    ``keys`` is a one-column DataFrame of key values. ``references`` are
-    followed in order; each names as parent the root or a table reached
-    before it. Removal is an anti join per table, so no table is collected.
+    ``keys`` is a one-column DataFrame of key values. Dependants of the root
+    are matched on those values, so rows pointing at a removed key go even
+    when the root row itself is missing. ``references`` are followed in
+    order; each names as parent the root or a table reached before it.
+    Removal is an anti join per table, so no table is collected.
     """
     wanted = keys.select(F.col(keys.columns[0]).alias(root_key))
-    removed = {root: states[root].join(wanted, root_key, "left_semi")}
+    removed = {root: wanted}
     out = dict(states)
     out[root] = states[root].join(wanted, root_key, "left_anti")
     for ref in references:

@@ -279,8 +279,7 @@ def delete_app_cascade(spark: SparkSession, data_dir: str, app_id: str = EXAMPLE
     """Remove one app and all its reviews; report rows deleted and rows left per table."""
     t = Tables(spark, data_dir)
     states = {"apps": t.apps, "app_reviews": t.app_reviews}
-    keys = t.apps.where(F.col("id") == app_id).select("id").unionByName(
-        t.app_reviews.where(F.col("app_id") == app_id).select(F.col("app_id").alias("id"))).distinct()
+    keys = spark.range(1).select(F.lit(app_id).alias("id"))
     new_states = changes.delete_cascade(states, "apps", "id", keys, [REVIEWS_TO_APP])
     parts = []
     for name in ("apps", "app_reviews"):

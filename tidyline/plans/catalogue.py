@@ -164,7 +164,7 @@ def names_not_pure_actors(spark: SparkSession, data_dir: str, profession: str =
     people = Tables(spark, data_dir).name_basics
     professions = links.split_links(spark, data_dir, links.PRIMARY_PROFESSIONS)
     holders = (professions.where(F.col("primaryProfession") == profession).select("nconst")
-               .join(people.select("nconst", "primaryName"), "nconst").select("primaryName"))
+               .join(people.select("nconst", "primaryName"), "nconst").select("primaryName").distinct())
     return not_in(people.select("primaryName"), "primaryName", holders, "primaryName")
 
 

@@ -63,7 +63,8 @@ def create_view(spark: SparkSession, name: str, sql: str) -> None:
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS {sql}")
 
 
-def cluster_for_lookup(df: DataFrame, path: str, columns: list[str], partitions: int | None = None) -> DataFrame:
+def cluster_for_lookup(df: DataFrame, path: str, columns: list[str], partitions: int | None = None,
+                       max_records_per_file: int = 5_000_000) -> DataFrame:
     """Store a copy laid out by ``columns`` so lookups on them skip most of the data.
 
     Rows are range-partitioned and sorted on the lookup columns, so each file
@@ -71,7 +72,7 @@ def cluster_for_lookup(df: DataFrame, path: str, columns: list[str], partitions:
     a filter such as ``author = 'x'`` read only the row groups that can match.
     This replaces a secondary index; the copy holds exactly the input rows.
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     laid_out = df.repartitionByRange(n, *[F.col(c) for c in columns]).sortWithinPartitions(*columns)
-    laid_out.write.mode("overwrite").parquet(path)
+    laid_out.write.mode("overwrite").option("maxRecordsPerFile", max_records_per_file).parquet(path)
     return df.sparkSession.read.parquet(path)
