@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tidyline.plans.staging import EPISODE_FIELDS, EPISODE_HEADER, parse_episode_lines
 from tidyline.session import fresh_path
 from tidyline.sources.delimited import (BadRecordBudgetExceeded, append_by_position, create_typed_table,
-                                        load_with_budget, read_csv, write_csv)
+                                        legal_name, load_with_budget, read_csv, read_csv_inferred, write_csv)
 
 LINES = [
     (0, EPISODE_HEADER),
@@ -79,3 +79,13 @@ def test_append_by_position_takes_columns_in_order(spark):
     src = spark.createDataFrame([("k", "5")], "first STRING, second STRING")
     out = append_by_position(src, table, "id STRING, n BIGINT")
     assert [tuple(r) for r in out.collect()] == [("k", 5)]
+
+
+def test_inferred_csv_gets_types_and_identifier_names(spark):
+    path = fresh_path(spark, "test", "inferred")
+    df = spark.createDataFrame([("Ana Ko", 170, 1.5), ("Bo", None, 2.0)], "`Name` STRING, `Height(in cm)` INT, `x y` DOUBLE")
+    write_csv(df, path)
+    back = read_csv_inferred(spark, path)
+    assert back.columns == ["Name", "Height_in_cm_", "x_y"]
+    assert dict(back.dtypes)["Height_in_cm_"] == "int"
+    assert legal_name("Debut(as lead role)") == "Debut_as_lead_role_"

@@ -73,6 +73,13 @@ CASES = [
     (order_graph.graph_three_hop, order_graph.GRAPH_THREE_HOP_SQL),
     (order_graph.graph_degree_top_k, order_graph.GRAPH_DEGREE_TOP_K_SQL),
     (order_graph.graph_detach_delete, order_graph.GRAPH_DETACH_DELETE_SQL),
+    (order_graph.graph_one_hop, order_graph.GRAPH_ONE_HOP_SQL),
+    (appstore.reviews_with_optional_apps, appstore.REVIEWS_WITH_OPTIONAL_APPS_SQL),
+    (appstore.apps_by_review_count, appstore.APPS_BY_REVIEW_COUNT_SQL),
+    (appstore.well_rated_busy_app_documents, appstore.WELL_RATED_BUSY_APP_DOCUMENTS_SQL),
+    (appstore.app_documents_reviewed_by, appstore.APP_DOCUMENTS_REVIEWED_BY_SQL),
+    (catalogue.alternate_title_key_violations, catalogue.ALTERNATE_TITLE_KEY_VIOLATIONS_SQL),
+    (staging.episodes_per_series, staging.EPISODES_PER_SERIES_SQL),
 ]
 
 
@@ -86,6 +93,11 @@ def test_matches_reference_sql_at_small_scale(spark, sf_dir, job, sql):
     assert_matches_sql(job(spark, sf_dir), sf_dir, sql)
 
 
+def test_full_sort_is_ordered(spark, sf_dir):
+    assert_matches_sql(appstore.apps_by_review_count(spark, sf_dir), sf_dir, appstore.APPS_BY_REVIEW_COUNT_SQL,
+                       ordered=True)
+
+
 def test_review_documents_keep_the_latest_posting(spark, odd_dir):
     docs = appstore.build_review_documents(spark, odd_dir).collect()
     latest = dict(duck_rows(odd_dir, """

@@ -144,6 +144,67 @@ def document_store_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_collection(spark, path, APP_DOCUMENT_DDL)
 
 
+REVIEWS_WITH_OPTIONAL_APPS_SQL = """
+SELECT r.app_id, r.author, r.rating, r.posted_at, a.title
+FROM apps a RIGHT OUTER JOIN app_reviews r ON a.id = r.app_id
+"""
+
+
+def reviews_with_optional_apps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every review row with its app's title, NULL when the app is unknown (right outer join)."""
+    t = Tables(spark, data_dir)
+    apps = t.apps.select("id", "title")
+    reviews = t.app_reviews.select(*REVIEW_COLUMNS)
+    return apps.join(reviews, apps["id"] == reviews["app_id"], "right").select(*REVIEW_COLUMNS, "title")
+
+
+APPS_BY_REVIEW_COUNT_SQL = """
+SELECT id, title, reviews_count, rating FROM apps ORDER BY reviews_count DESC, rating DESC NULLS LAST, id
+"""
+
+
+def apps_by_review_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All apps, most reviewed first (then best rated, NULL last, then id): a full ordered report.
+
+    A range-partitioned sort: each task sorts one key range, no single task sees all rows.
+    """
+    apps = Tables(spark, data_dir).apps.select("id", "title", "reviews_count", "rating")
+    return apps.orderBy(F.col("reviews_count").desc(), F.col("rating").desc_nulls_last(), F.col("id").asc())
+
+
+WELL_RATED_BUSY_APP_DOCUMENTS_SQL = """
+SELECT id, title, rating, reviews_count FROM apps
+WHERE rating >= 4.5 AND reviews_count >= 1000 ORDER BY reviews_count DESC, id LIMIT 10
+"""
+
+
+def well_rated_busy_app_documents(spark: SparkSession, data_dir: str, min_rating: float = 4.5,
+                                  min_reviews: int = 1000, k: int = 10) -> DataFrame:
+    """App documents passing a chain of range filters, busiest first, limited to ``k``."""
+    docs = app_documents(spark, data_dir)
+    hits = docs.where(F.col("rating") >= min_rating).where(F.col("reviews_count") >= min_reviews)
+    return top_k(hits.select("id", "title", "rating", "reviews_count"),
+                 [F.col("reviews_count").desc(), F.col("id").asc()], k)
+
+
+APP_DOCUMENTS_REVIEWED_BY_SQL = f"""
+SELECT a.id, a.title FROM apps a
+WHERE a.id IN (SELECT app_id FROM app_reviews WHERE author = '{EXAMPLE_AUTHOR}')
+"""
+
+
+def app_documents_reviewed_by(spark: SparkSession, data_dir: str, author: str = EXAMPLE_AUTHOR) -> DataFrame:
+    """App documents embedding a review by ``author``, found through the review collection.
+
+    The review documents give the app ids the author reviewed; the app
+    documents are then kept by id (a semi join), each app once.
+    """
+    reviews = Tables(spark, data_dir).app_reviews.select(*REVIEW_COLUMNS)
+    hits = reviews.where(F.col("author") == author).select("app_id")
+    docs = app_documents(spark, data_dir)
+    return docs.join(hits, docs["id"] == hits["app_id"], "left_semi").select("id", "title")
+
+
 # ----------------------------------------------------------- integrity checks
 
 ORPHAN_REVIEWS_SQL = """

@@ -331,3 +331,14 @@ def orphan_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings whose title id has no staged title."""
     t = Tables(spark, data_dir)
     return quality.fk_violations(t.title_ratings, "tconst", t.title_basics, "tconst")
+
+
+ALTERNATE_TITLE_KEY_VIOLATIONS_SQL = """
+SELECT titleId, ordering, count(*)::BIGINT AS n_rows FROM title_akas
+WHERE titleId IS NOT NULL AND ordering IS NOT NULL GROUP BY titleId, ordering HAVING count(*) > 1
+"""
+
+
+def alternate_title_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(titleId, ordering) keys of alternate titles held by more than one row."""
+    return quality.unique_violations(Tables(spark, data_dir).title_akas, ["titleId", "ordering"])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidyline.operators.quality import key_multiplicity
 from tidyline.session import stable_path
 from tidyline.sources.delimited import (Field, append_by_position, create_typed_table, load_with_budget,
                                         parse_delimited, read_csv)
@@ -65,3 +66,12 @@ WHERE n <= 4
   AND (c IS NULL OR c = '\N' OR c = '' OR (regexp_full_match(c, '-?[0-9]+') AND TRY_CAST(c AS INTEGER) IS NOT NULL))
   AND (d IS NULL OR d = '\N' OR d = '' OR (regexp_full_match(d, '-?[0-9]+') AND TRY_CAST(d AS INTEGER) IS NOT NULL))
 """
+
+
+EPISODES_PER_SERIES_SQL = ("SELECT parentTconst AS primary_key, count(*)::BIGINT AS n_rows "
+                           f"FROM ({LOAD_EPISODE_LINES_SQL}) GROUP BY parentTconst")
+
+
+def episodes_per_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit of the loaded episode table: episode rows per parent series (NULL parent included)."""
+    return key_multiplicity(load_episode_lines(spark, data_dir), "parentTconst")

@@ -9,6 +9,7 @@ and the load fails, writing nothing, when rejects pass a budget.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -105,6 +106,27 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str, *, header
             .csv(path))
 
 
+def legal_name(header: str) -> str:
+    """A header turned into a plain identifier: every other character becomes ``_``.
+
+    ``'Height(in cm)'`` becomes ``'Height_in_cm_'``.
+    """
+    return re.sub(r"[^0-9A-Za-z_]", "_", header)
+
+
+def read_csv_inferred(spark: SparkSession, path: str, *, multiline: bool = True) -> DataFrame:
+    """Read CSV files with a header, inferring column types and making header names identifiers.
+
+    Type inference takes an extra pass over the files; prefer :func:`read_csv`
+    with a declared schema for large or recurring loads.
+    """
+    df = (spark.read.option("header", True).option("inferSchema", True)
+          .option("quote", '"').option("escape", '"').option("multiLine", multiline)
+          .option("nullValue", CSV_NULL_SENTINEL)
+          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+    return df.toDF(*[legal_name(c) for c in df.columns])
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write comma-separated text with a header; NULL as an empty field, '' as ``""``, blanks kept."""
     (df.write.mode("overwrite").option("header", True).option("quote", '"').option("escape", '"')
