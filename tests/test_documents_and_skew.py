@@ -68,3 +68,22 @@ def test_not_equal_is_null_safe_and_in_mixed(spark):
     ne_empty = {r.i for r in df.where(not_equal_null_safe("f", "")).collect()}
     assert ne_null == {2, 3, 4, 5} and ne_empty == {1, 3, 4, 5}
     assert {r.i for r in df.where(in_mixed("f", ["LARGE"], ["^PRO"])).collect()} == {4, 5}
+
+
+def test_collections_omit_unset_fields_and_read_them_back_as_null(spark):
+    import glob
+    import json
+
+    from tidyline.session import fresh_path
+    from tidyline.sources.documents import read_collection, write_collection
+
+    parents = spark.createDataFrame([("p1", "x"), ("p2", None)], "id STRING, title STRING")
+    children = spark.createDataFrame([("p1", "a", 1)], "pid STRING, f STRING, g INT")
+    docs = embed_records(parents, "id", children, "pid", ["f", "g"], "kids")
+    path = fresh_path(spark, "test", "collection")
+    write_collection(docs, path)
+    stored = {d["id"]: d for f in glob.glob(path.replace("file:", "") + "/*.json") for d in map(json.loads, open(f))}
+    assert stored["p2"] == {"id": "p2"}
+    assert stored["p1"]["kids"] == [{"f": "a", "g": 1}]
+    back = read_collection(spark, path, "id STRING, title STRING, kids ARRAY<STRUCT<f: STRING, g: INT>>")
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, docs.collect()), key=repr)

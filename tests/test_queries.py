@@ -162,3 +162,13 @@ def test_no_query_uses_python_or_a_cartesian_product(spark, sf_dir):
         plan = _plan(job(spark, sf_dir))
         for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
             assert bad not in plan, f"{job.__name__} uses {bad}"
+
+
+def test_lookup_on_the_clustered_copy_gives_the_same_rows(spark, sf_dir):
+    from tidyline.tables import Tables
+    t = Tables(spark, sf_dir)
+    copy = appstore.cluster_reviews_for_lookup(spark, sf_dir)
+    for author in (appstore.EXAMPLE_AUTHOR, "Sazen Tane"):
+        on_copy = appstore.reviews_by_author_of_top_apps(t.apps, copy, author).collect()
+        on_original = appstore.reviews_by_author_of_top_apps(t.apps, t.app_reviews, author).collect()
+        assert sorted(map(tuple, on_copy)) == sorted(map(tuple, on_original))

@@ -1,8 +1,9 @@
 """Joins and collections that stay balanced when one key holds a large share of rows.
 
-A *hot key* is one whose row count passes ``hot_threshold``. There can be at
-most ``rows / hot_threshold`` of them, so the hot-key list has a proven size
-bound and is safe to broadcast. Rows of hot keys are spread over ``salts``
+A *hot key* is one whose row count passes both ``hot_threshold`` and
+``rows / max_hot_keys``. There can be at most ``max_hot_keys`` of them
+whatever the size of the data, so the hot-key list has a proven size bound
+and is safe to broadcast. Rows of hot keys are spread over ``salts``
 sub-keys on the large side, and the matching rows of the other side are
 repeated once per sub-key, so no single task receives a whole hot group.
 """
@@ -14,12 +15,20 @@ from pyspark.sql import functions as F
 
 DEFAULT_HOT_THRESHOLD = 100_000
 DEFAULT_SALTS = 32
+MAX_HOT_KEYS = 10_000
 
 
-def hot_keys(df: DataFrame, keys: list[str], hot_threshold: int) -> DataFrame:
-    """Keys holding more than ``hot_threshold`` rows (at most rows/threshold of them)."""
+def hot_keys(df: DataFrame, keys: list[str], hot_threshold: int, max_hot_keys: int = MAX_HOT_KEYS) -> DataFrame:
+    """Keys holding more than ``hot_threshold`` rows and more than rows/``max_hot_keys``.
+
+    Each such key holds over 1/``max_hot_keys`` of all rows, so there are at
+    most ``max_hot_keys`` of them. The row total is a scalar subquery over the
+    same per-key counts.
+    """
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
-    return counts.where(F.col("__n") > hot_threshold).select(*keys)
+    total = counts.select(F.sum("__n")).scalar()
+    limit = F.greatest(F.lit(hot_threshold).cast("double"), total.cast("double") / F.lit(max_hot_keys))
+    return counts.where(F.col("__n") > limit).select(*keys)
 
 
 def _row_salt(df: DataFrame, salts: int) -> Column:

@@ -7,8 +7,8 @@ it (after a failure between the write and the progress commit) changes
 nothing:
 
 * ingestion drops whole-row copies within the batch and against rows already
-  stored, looking only at the stored months the batch touches (partition
-  pruning), then appends;
+  stored, looking only at the stored posting days the batch touches
+  (partition pruning), then appends;
 * daily counts are written as per-batch partial counts, one partition per
   batch id replaced on re-run; the counts table is their sum, so a row
   arriving months late simply adds to its day. No unbounded streaming state
@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 
 REVIEWS_DDL = "app_id STRING, author STRING, rating INT, posted_at DATE"
 REVIEW_COLUMNS = ("app_id", "author", "rating", "posted_at")
-MONTH = "posted_month"
+DAY = "posted_day"
 
 
 def review_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -38,23 +38,23 @@ def review_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger:
 
 
 def _stored_schema() -> StructType:
-    return StructType.fromDDL(REVIEWS_DDL + f", {MONTH} DATE")
+    return StructType.fromDDL(REVIEWS_DDL + f", {DAY} DATE")
 
 
 def read_reviews_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The ingested reviews (without the month partition column)."""
+    """The ingested reviews (without the day partition column)."""
     return spark.read.schema(_stored_schema()).parquet(table_dir).select(*REVIEW_COLUMNS)
 
 
 def _append_new_rows(table_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.select(*REVIEW_COLUMNS).dropDuplicates().withColumn(MONTH, F.trunc("posted_at", "month"))
-        months = rows.select(MONTH).distinct()
-        stored = spark.read.schema(_stored_schema()).parquet(table_dir).join(months, MONTH, "left_semi")
-        same = reduce(lambda a, b: a & b, [rows[c].eqNullSafe(stored[c]) for c in (*REVIEW_COLUMNS, MONTH)])
+        rows = batch.select(*REVIEW_COLUMNS).dropDuplicates().withColumn(DAY, F.col("posted_at"))
+        days = rows.select(DAY).distinct()
+        stored = spark.read.schema(_stored_schema()).parquet(table_dir).join(days, DAY, "left_semi")
+        same = reduce(lambda a, b: a & b, [rows[c].eqNullSafe(stored[c]) for c in (*REVIEW_COLUMNS, DAY)])
         fresh = rows.join(stored, same, "left_anti")
-        fresh.write.mode("append").partitionBy(MONTH).parquet(table_dir)
+        fresh.write.mode("append").partitionBy(DAY).parquet(table_dir)
     return write
 
 
@@ -65,7 +65,7 @@ def start_review_ingest(spark: SparkSession, landing_dir: str, table_dir: str, c
     With ``available_now`` the query processes every file present and stops;
     otherwise it keeps polling the landing folder.
     """
-    spark.createDataFrame([], _stored_schema()).write.mode("append").partitionBy(MONTH).parquet(table_dir)
+    spark.createDataFrame([], _stored_schema()).write.mode("append").partitionBy(DAY).parquet(table_dir)
     writer = (review_stream(spark, landing_dir, max_files_per_trigger).writeStream
               .foreachBatch(_append_new_rows(table_dir)).option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer
