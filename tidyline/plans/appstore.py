@@ -14,9 +14,9 @@ from tidyline.functions.text import composite_key
 from tidyline.operators import changes, quality
 from tidyline.operators.documents import embed_records, keyed_documents
 from tidyline.operators.relational import top_k
-from tidyline.session import fresh_path, stable_path
+from tidyline.session import fresh_path
 from tidyline.sources.documents import read_collection, write_collection
-from tidyline.sources.sinks import cluster_for_lookup, write_table
+from tidyline.sources.sinks import cluster_for_lookup, publish, write_table
 from tidyline.tables import Tables
 
 APP_COLUMNS = ("id", "url", "title", "developer", "developer_link", "icon", "rating", "reviews_count")
@@ -70,7 +70,9 @@ CLUSTER_REVIEWS_FOR_LOOKUP_SQL = "SELECT * FROM app_reviews"
 def cluster_reviews_for_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a copy of the reviews laid out by (author, app_id) and return it."""
     reviews = Tables(spark, data_dir).app_reviews
-    return cluster_for_lookup(reviews, stable_path(spark, "lookup", "reviews_by_author"), ["author", "app_id"])
+    path = fresh_path(spark, "lookup", "reviews_by_author")
+    cluster_for_lookup(reviews, path, ["author", "app_id"])
+    return publish(spark, "lookup", "reviews_by_author", path)
 
 
 MOST_REVIEWED_APPS_SQL = """
@@ -107,7 +109,7 @@ def build_review_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews as keyed documents (latest posting wins), written as a collection."""
     reviews = Tables(spark, data_dir).app_reviews.select(*REVIEW_COLUMNS)
     docs = keyed_documents(reviews, review_document_id(), "posted_at")
-    path = stable_path(spark, "collections", "reviews")
+    path = fresh_path(spark, "collections", "reviews")
     write_collection(docs, path)
     return read_collection(spark, path, "doc_id STRING, " + REVIEWS_DDL)
 
@@ -129,7 +131,7 @@ def app_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_app_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and write the app collection, one document per app id."""
-    path = stable_path(spark, "collections", "apps")
+    path = fresh_path(spark, "collections", "apps")
     write_collection(app_documents(spark, data_dir), path)
     return read_collection(spark, path, APP_DOCUMENT_DDL)
 

@@ -19,8 +19,7 @@ from tidyline.operators.skew import skewed_join
 from tidyline.plans import links
 from tidyline.plans.sql_links import (REFINED_TITLES_SQL, SPLIT_DIRECTORS_SQL, SPLIT_GENRES_SQL,
                                       SPLIT_PROFESSIONS_SQL, SPLIT_WRITERS_SQL)
-from tidyline.session import stable_path
-from tidyline.sources.sinks import write_table
+from tidyline.sources.sinks import write_and_publish
 from tidyline.tables import Tables
 
 # ---------------------------------------------------------------- refined layer
@@ -52,7 +51,7 @@ def refined_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refine_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the refined title table in the refined layer and return it."""
-    return write_table(refined_titles(spark, data_dir), stable_path(spark, "refined", "titles"))
+    return write_and_publish(refined_titles(spark, data_dir), "refined", "titles")
 
 
 REFINE_NAMES_SQL = "SELECT nconst, primaryName, birthYear, deathYear FROM name_basics"
@@ -61,7 +60,7 @@ REFINE_NAMES_SQL = "SELECT nconst, primaryName, birthYear, deathYear FROM name_b
 def refine_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the refined people table (id, name, life years as text) and return it."""
     people = Tables(spark, data_dir).name_basics.select("nconst", "primaryName", "birthYear", "deathYear")
-    return write_table(people, stable_path(spark, "refined", "names"))
+    return write_and_publish(people, "refined", "names")
 
 
 REFINE_PRINCIPALS_SQL = "SELECT tconst, nconst, category, job FROM title_principals"
@@ -70,7 +69,7 @@ REFINE_PRINCIPALS_SQL = "SELECT tconst, nconst, category, job FROM title_princip
 def refine_principals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the refined credits table (title, person, category, job) and return it."""
     credits = Tables(spark, data_dir).title_principals.select("tconst", "nconst", "category", "job")
-    return write_table(credits, stable_path(spark, "refined", "principals"))
+    return write_and_publish(credits, "refined", "principals")
 
 
 # ------------------------------------------------------------- analytic queries

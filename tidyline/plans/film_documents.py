@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidyline.operators.documents import array_any, embed_records, embed_values
 from tidyline.operators.skew import skewed_join
-from tidyline.session import stable_path
+from tidyline.session import fresh_path
 from tidyline.sources.documents import read_collection, write_collection
 from tidyline.tables import Tables
 
@@ -40,7 +40,7 @@ def person_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_person_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and write the person collection, one document per nconst."""
-    path = stable_path(spark, "collections", "people")
+    path = fresh_path(spark, "collections", "people")
     write_collection(person_documents(spark, data_dir), path)
     return read_collection(spark, path, PERSON_DOCUMENT_DDL)
 
@@ -69,7 +69,7 @@ def title_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_title_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and write the title collection, one document per tconst."""
-    path = stable_path(spark, "collections", "titles")
+    path = fresh_path(spark, "collections", "titles")
     write_collection(title_documents(spark, data_dir), path)
     return read_collection(spark, path, TITLE_DOCUMENT_DDL)
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyline.session import stable_path
+from tidyline.sources.sinks import ensure_namespace
 from tidyline.tables import table_path
 
 _REFINED = """
@@ -58,8 +58,7 @@ INSIGHT_TABLES = ("title_basics", "title_akas", "title_ratings", "name_basics",
 
 def publish_views(spark: SparkSession, data_dir: str, namespace: str = "insights") -> list[str]:
     """Create the namespace if missing and create or replace the six views; returns their names."""
-    location = stable_path(spark, "catalog", f"{namespace}.db")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{location}'")
+    ensure_namespace(spark, namespace)
     paths = {name: table_path(data_dir, name) for name in INSIGHT_TABLES}
     names = []
     for view, sql in INSIGHT_VIEWS.items():

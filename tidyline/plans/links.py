@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyline.operators.normalize import SplitSpec, run_split
-from tidyline.session import stable_path
-from tidyline.sources.sinks import fan_out, write_json_lines
+from tidyline.session import fresh_path
+from tidyline.sources.sinks import fan_out, publish, write_json_lines
 from tidyline.tables import read_table
 
 # The nine split jobs: link table name, source table, keys, list column, cleaning.
@@ -39,14 +39,15 @@ def split_links(spark: SparkSession, data_dir: str, spec: SplitSpec) -> DataFram
 
 
 def write_links(spark: SparkSession, data_dir: str, spec: SplitSpec, layer: str = "refined") -> DataFrame:
-    """Run one split job and write its link table and its JSON-lines copy.
+    """Run one split job, write its link table and its JSON-lines copy, publish ``layer.name``.
 
-    Outputs are replaced on every run, so a rerun after an interrupted run
-    never leaves rows of the earlier attempt behind.
+    Every run writes new folders and then re-points the published name, so a
+    rerun after an interrupted run never mixes in rows of the earlier attempt.
     """
-    table = stable_path(spark, layer, spec.name)
-    text = stable_path(spark, layer + "_text", spec.name)
-    return fan_out(split_links(spark, data_dir, spec), table, text, ddl=spec.ddl)
+    table = fresh_path(spark, layer, spec.name)
+    text = fresh_path(spark, layer + "_text", spec.name)
+    fan_out(split_links(spark, data_dir, spec), table, text, ddl=spec.ddl)
+    return publish(spark, layer, spec.name, table)
 
 
 def _split_job(spec: SplitSpec):
@@ -100,8 +101,8 @@ def split_trial_run(spark: SparkSession, data_dir: str, layer: str = "trial") ->
     for spec in (DIRECTORS, TITLE_CAST):
         sample = read_table(spark, data_dir, spec.source).limit(spec.trial_limit)
         rows = run_split(sample, spec)
-        stored = fan_out(rows, stable_path(spark, layer, spec.name),
-                         stable_path(spark, layer + "_text", spec.name), ddl=spec.ddl)
+        stored = fan_out(rows, fresh_path(spark, layer, spec.name),
+                         fresh_path(spark, layer + "_text", spec.name), ddl=spec.ddl)
         parts.append(stored.select(F.lit(spec.name).alias("link_table"),
                                    F.to_json(F.struct(*stored.columns)).alias("record")))
     out = parts[0]

@@ -18,8 +18,7 @@ from tidyline.plans import links
 from tidyline.plans.catalogue import refined_titles
 from tidyline.plans.sql_links import (REFINED_TITLES_SQL, SPLIT_BOLLY_DIRECTORS_SQL, SPLIT_BOLLY_GENRES_SQL,
                                       SPLIT_GENRES_SQL, SPLIT_PROFESSIONS_SQL)
-from tidyline.session import stable_path
-from tidyline.sources.sinks import write_table
+from tidyline.sources.sinks import write_and_publish
 from tidyline.tables import Tables
 
 WAR_TITLES_BOTH_CATALOGUES_SQL = f"""
@@ -249,5 +248,5 @@ def decompose_bolly_movies(spark: SparkSession, data_dir: str, layer: str = "ref
     pieces = decompose_table(Tables(spark, data_dir).bolly_movies, BOLLY_MOVIES_DECOMPOSITION)
     names = {"Cast": "title_cast_lists", "Director": "title_director_lists", "Genre": "title_genre_lists"}
     for column, table in names.items():
-        write_table(pieces[column], stable_path(spark, layer, table))
-    return write_table(pieces["entity"], stable_path(spark, layer, "bolly_movies"))
+        write_and_publish(pieces[column], layer, table)
+    return write_and_publish(pieces["entity"], layer, "bolly_movies")

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidyline.operators.quality import key_multiplicity
-from tidyline.session import stable_path
+from tidyline.session import fresh_path
+from tidyline.sources.sinks import publish
 from tidyline.sources.delimited import (Field, append_by_position, create_typed_table, load_with_budget,
                                         parse_delimited, read_csv)
 from tidyline.tables import Tables
@@ -28,9 +29,10 @@ def load_episode_lines(spark: SparkSession, data_dir: str, budget: int = BAD_REC
     ``budget`` rejects the load fails and writes nothing.
     """
     parsed = parse_episode_lines(Tables(spark, data_dir).episode_lines)
-    return load_with_budget(parsed, stable_path(spark, "staging", "title_episode"),
-                            stable_path(spark, "staging", "title_episode_rejects"), budget,
-                            ["line_no"], EPISODE_FIELDS)
+    table, rejects = fresh_path(spark, "staging", "title_episode"), fresh_path(spark, "staging", "episode_rejects")
+    load_with_budget(parsed, table, rejects, budget, ["line_no"], EPISODE_FIELDS)
+    publish(spark, "staging", "title_episode_rejects", rejects)
+    return publish(spark, "staging", "title_episode", table)
 
 
 APPS_DDL = ("id STRING, url STRING, title STRING, developer STRING, developer_link STRING, icon STRING, "

@@ -6,6 +6,10 @@ cluster that folder must be shared storage, so it is taken from the
 session: ``spark.tidyline.workspace`` when set, otherwise the folder named by
 ``spark.checkpoint.dir``. Only a local-mode session without either setting
 gets a fresh folder of its own.
+
+Every run of a job writes into a new folder and never deletes or overwrites
+an existing one; a stable name (``refined.genre``) is a catalog view that is
+re-pointed at the newest folder.
 """
 
 from __future__ import annotations
@@ -87,9 +91,9 @@ def fresh_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([workspace(spark), *parts, uuid.uuid4().hex])
 
 
-def stable_path(spark: SparkSession, *parts: str) -> str:
-    """A fixed folder below the workspace, replaced on every run of its job."""
-    return "/".join([workspace(spark), *parts])
+def catalog_location(spark: SparkSession, namespace: str) -> str:
+    """Folder of a catalog namespace (it holds view definitions only)."""
+    return "/".join([workspace(spark), "catalog", f"{namespace}.db"])
 
 
 def local_path(path: str) -> str | None:

@@ -81,10 +81,10 @@ def load_with_budget(parsed: DataFrame, table_path: str, rejects_path: str, budg
     n_rejected = rejected.count()
     if n_rejected > budget:
         raise BadRecordBudgetExceeded(f"{n_rejected} rejected lines exceed the budget of {budget}")
-    rejected.select(*keep, F.col("__line").alias("line"), "reject_reason").write.mode("overwrite").parquet(
+    rejected.select(*keep, F.col("__line").alias("line"), "reject_reason").write.mode("errorifexists").parquet(
         rejects_path)
     accepted = parsed.where(F.col("reject_reason").isNull()).select(*keep, *[f.name for f in fields])
-    accepted.write.mode("overwrite").parquet(table_path)
+    accepted.write.mode("errorifexists").parquet(table_path)
     return parsed.sparkSession.read.parquet(table_path)
 
 
@@ -129,7 +129,7 @@ def read_csv_inferred(spark: SparkSession, path: str, *, multiline: bool = True)
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write comma-separated text with a header; NULL as an empty field, '' as ``""``, blanks kept."""
-    (df.write.mode("overwrite").option("header", True).option("quote", '"').option("escape", '"')
+    (df.write.mode("errorifexists").option("header", True).option("quote", '"').option("escape", '"')
      .option("dateFormat", "yyyy-MM-dd")
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
-def write_collection(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_collection(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write one JSON document per row; NULL fields are left out of the document."""
     df.write.mode(mode).option("ignoreNullFields", "true").json(path)
 

@@ -1,6 +1,7 @@
 """Writing results: typed tables, JSON-lines text, fan-out, views, clustered copies.
 
-Every writer materialises to a path and hands back a fresh scan of what was
+Every writer materialises to a new path (writing to an existing one is an
+error, so nothing is ever deleted) and hands back a fresh scan of what was
 written. Downstream work then starts from stored files instead of
 recomputing the lineage, which also makes it survive executor loss.
 """
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidyline.session import catalog_location, fresh_path
+
 
 def schema_from_ddl(ddl: str) -> StructType:
     """Parse a ``'a STRING, b INT'`` declaration into a StructType."""
@@ -23,7 +26,7 @@ def conform(df: DataFrame, ddl: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def write_table(df: DataFrame, path: str, *, ddl: str | None = None, mode: str = "overwrite",
+def write_table(df: DataFrame, path: str, *, ddl: str | None = None, mode: str = "errorifexists",
                 partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as a Parquet table (under ``ddl`` when given) and return a scan of it."""
     out = conform(df, ddl) if ddl else df
@@ -34,7 +37,7 @@ def write_table(df: DataFrame, path: str, *, ddl: str | None = None, mode: str =
     return df.sparkSession.read.parquet(path)
 
 
-def write_json_lines(df: DataFrame, path: str, *, keep_nulls: bool = True, mode: str = "overwrite") -> None:
+def write_json_lines(df: DataFrame, path: str, *, keep_nulls: bool = True, mode: str = "errorifexists") -> None:
     """One JSON object per record and line, sharded by partition."""
     options = {"ignoreNullFields": "false" if keep_nulls else "true"}
     df.select(F.to_json(F.struct(*[F.col(c) for c in df.columns]), options).alias("value")) \
@@ -58,6 +61,30 @@ def fan_out(df: DataFrame, table_path: str, text_path: str, *, ddl: str | None =
     return stored
 
 
+def ensure_namespace(spark: SparkSession, namespace: str) -> None:
+    """Create a catalog namespace below the workspace if it does not exist."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION '{catalog_location(spark, namespace)}'")
+
+
+def publish(spark: SparkSession, namespace: str, name: str, path: str) -> DataFrame:
+    """Point the name ``namespace.name`` at the Parquet table stored at ``path``.
+
+    The name is a view, replaced on every run; earlier folders stay untouched
+    until an operator's retention job removes them.
+    """
+    ensure_namespace(spark, namespace)
+    spark.sql(f"CREATE OR REPLACE VIEW `{namespace}`.`{name}` AS SELECT * FROM parquet.`{path}`")
+    return spark.table(f"`{namespace}`.`{name}`")
+
+
+def write_and_publish(df: DataFrame, namespace: str, name: str, *, ddl: str | None = None) -> DataFrame:
+    """Write ``df`` to a new folder of the workspace and publish it as ``namespace.name``."""
+    spark = df.sparkSession
+    path = fresh_path(spark, namespace, name)
+    write_table(df, path, ddl=ddl)
+    return publish(spark, namespace, name, path)
+
+
 def create_view(spark: SparkSession, name: str, sql: str) -> None:
     """Publish a named query, evaluated each time it is read."""
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS {sql}")
@@ -74,5 +101,5 @@ def cluster_for_lookup(df: DataFrame, path: str, columns: list[str], partitions:
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     laid_out = df.repartitionByRange(n, *[F.col(c) for c in columns]).sortWithinPartitions(*columns)
-    laid_out.write.mode("overwrite").option("maxRecordsPerFile", max_records_per_file).parquet(path)
+    laid_out.write.mode("errorifexists").option("maxRecordsPerFile", max_records_per_file).parquet(path)
     return df.sparkSession.read.parquet(path)

@@ -10,9 +10,10 @@ nothing:
   stored, looking only at the stored posting days the batch touches
   (partition pruning), then appends;
 * daily counts are written as per-batch partial counts, one partition per
-  batch id replaced on re-run; the counts table is their sum, so a row
-  arriving months late simply adds to its day. No unbounded streaming state
-  is kept in either job.
+  batch id, skipped when that batch's partition is already stored; the
+  counts table is their sum, so a row arriving months late simply adds to
+  its day. No unbounded streaming state is kept in either job, and no
+  stored file is ever rewritten.
 """
 
 from __future__ import annotations
@@ -74,10 +75,14 @@ def start_review_ingest(spark: SparkSession, landing_dir: str, table_dir: str, c
 
 def _write_partials(partials_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        stored = spark.read.schema(StructType.fromDDL(PARTIALS_DDL)).parquet(partials_dir)
+        if stored.where(F.col("batch_id") == batch_id).limit(1).count():
+            return
         counts = batch.groupBy("app_id", "posted_at").agg(
             F.count(F.lit(1)).alias("n_reviews"), F.count("rating").alias("n_rated"))
-        (counts.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(partials_dir))
+        (counts.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append")
+         .partitionBy("batch_id").parquet(partials_dir))
     return write
 
 
