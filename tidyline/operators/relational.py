@@ -27,7 +27,9 @@ def not_in(left: DataFrame, left_col: str, right: DataFrame, right_col: str) ->
         .when(F.max(F.col("__not_in_value").isNull().cast("int")) == 1, F.lit(2))
         .otherwise(F.lit(1))
     ).scalar()
-    kept = left.join(values, left[left_col] == values["__not_in_value"], "left_anti")
+    # Deduplicating the excluded values (map-side first) keeps a value repeated by
+    # many subquery rows from landing in one task of the anti join.
+    kept = left.join(values.distinct(), left[left_col] == values["__not_in_value"], "left_anti")
     return kept.where((state == 0) | ((state == 1) & F.col(left_col).isNotNull()))
 
 

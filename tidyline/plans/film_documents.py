@@ -8,7 +8,6 @@ split hot keys over several tasks before assembling a document.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidyline.operators.documents import array_any, embed_records, embed_values
 from tidyline.operators.skew import skewed_join

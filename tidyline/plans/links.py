@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tidyline.operators.normalize import SplitSpec, run_split
 from tidyline.session import fresh_path
-from tidyline.sources.sinks import fan_out, publish, write_json_lines
+from tidyline.sources.sinks import fan_out, publish
 from tidyline.tables import read_table
 
 # The nine split jobs: link table name, source table, keys, list column, cleaning.
@@ -109,7 +109,3 @@ def split_trial_run(spark: SparkSession, data_dir: str, layer: str = "trial") ->
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
-
-
-__all__ = ["SPLIT_JOBS", "split_links", "write_links", "normalize_link_tables", "split_trial_run",
-           "write_json_lines"]

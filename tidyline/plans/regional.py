@@ -53,7 +53,9 @@ JOIN title_basics a ON m.Title = a.primaryTitle WHERE a.titleType = 'movie'
 def titles_in_both_catalogues(spark: SparkSession, data_dir: str, title_type: str = "movie") -> DataFrame:
     """Regional titles equal to the primary title of a catalogue title of ``title_type``."""
     t = Tables(spark, data_dir)
-    catalogue = t.title_basics.where(F.col("titleType") == title_type).select("primaryTitle")
+    # Deduplicated first: popular names repeat across many titles, and a semi join
+    # cannot split a hot key on its right side; map-side dedup collapses it.
+    catalogue = t.title_basics.where(F.col("titleType") == title_type).select("primaryTitle").distinct()
     films = t.bolly_movies.select("Title")
     return (films.join(catalogue, films["Title"] == catalogue["primaryTitle"], "left_semi").distinct()
             .select("Title", F.lit(title_type).alias("titleType")))
