@@ -12,6 +12,7 @@ from tidyline.session import fresh_path
 from tidyline.sources.delimited import (BadRecordBudgetExceeded, append_by_position, create_typed_table,
                                         legal_name, load_with_budget, read_csv, read_csv_inferred, write_csv)
 
+# Made-up raw episode lines covering the malformed cases.
 LINES = [
     (0, EPISODE_HEADER),
     (1, "tt1\ttt9\t1\t2"),

@@ -30,6 +30,13 @@ def test_ingest_keeps_each_distinct_row_once(spark):
     assert got == sorted(set(FIRST + SECOND), key=repr)
 
 
+def test_ingest_with_day_partitions_gives_the_same_rows(spark):
+    from functools import partial
+    out = _run(spark, partial(streams.start_review_ingest, grain="day"))
+    got = sorted(map(tuple, streams.read_reviews_table(spark, out).collect()), key=repr)
+    assert got == sorted(set(FIRST + SECOND), key=repr)
+
+
 def test_daily_counts_include_late_rows_and_copies(spark):
     out = _run(spark, streams.start_daily_review_counts)
     got = {(r.app_id, r.posted_at): (r.n_reviews, r.n_rated) for r in streams.daily_review_counts(spark, out).collect()}

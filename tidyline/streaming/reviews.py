@@ -7,8 +7,8 @@ it (after a failure between the write and the progress commit) changes
 nothing:
 
 * ingestion drops whole-row copies within the batch and against rows already
-  stored, looking only at the stored posting days the batch touches
-  (partition pruning), then appends;
+  stored, looking only at the stored posting periods (months by default)
+  the batch touches (partition pruning), then appends;
 * daily counts are written as per-batch partial counts, one partition per
   batch id, skipped when that batch's partition is already stored; the
   counts table is their sum, so a row arriving months late simply adds to
@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 
 REVIEWS_DDL = "app_id STRING, author STRING, rating INT, posted_at DATE"
 REVIEW_COLUMNS = ("app_id", "author", "rating", "posted_at")
-DAY = "posted_day"
+PERIOD = "posted_period"
 
 
 def review_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -39,36 +39,42 @@ def review_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger:
 
 
 def _stored_schema() -> StructType:
-    return StructType.fromDDL(REVIEWS_DDL + f", {DAY} DATE")
+    return StructType.fromDDL(REVIEWS_DDL + f", {PERIOD} DATE")
 
 
 def read_reviews_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The ingested reviews (without the day partition column)."""
+    """The ingested reviews (without the period partition column)."""
     return spark.read.schema(_stored_schema()).parquet(table_dir).select(*REVIEW_COLUMNS)
 
 
-def _append_new_rows(table_dir: str):
+def _append_new_rows(table_dir: str, grain: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.select(*REVIEW_COLUMNS).dropDuplicates().withColumn(DAY, F.col("posted_at"))
-        days = rows.select(DAY).distinct()
-        stored = spark.read.schema(_stored_schema()).parquet(table_dir).join(days, DAY, "left_semi")
-        same = reduce(lambda a, b: a & b, [rows[c].eqNullSafe(stored[c]) for c in (*REVIEW_COLUMNS, DAY)])
+        period = F.col("posted_at") if grain == "day" else F.trunc("posted_at", "month")
+        rows = batch.select(*REVIEW_COLUMNS).dropDuplicates().withColumn(PERIOD, period)
+        periods = rows.select(PERIOD).distinct()
+        stored = spark.read.schema(_stored_schema()).parquet(table_dir).join(periods, PERIOD, "left_semi")
+        same = reduce(lambda a, b: a & b, [rows[c].eqNullSafe(stored[c]) for c in (*REVIEW_COLUMNS, PERIOD)])
         fresh = rows.join(stored, same, "left_anti")
-        fresh.write.mode("append").partitionBy(DAY).parquet(table_dir)
+        fresh.write.mode("append").partitionBy(PERIOD).parquet(table_dir)
     return write
 
 
 def start_review_ingest(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str, *,
-                        max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+                        max_files_per_trigger: int | None = None, available_now: bool = True,
+                        grain: str = "month") -> StreamingQuery:
     """Start ingesting review files into the reviews table at ``table_dir``.
 
     With ``available_now`` the query processes every file present and stops;
-    otherwise it keeps polling the landing folder.
+    otherwise it keeps polling the landing folder. ``grain`` (``month`` or
+    ``day``) sets the partitioning of the stored table: finer periods make each
+    batch read less history but create more, smaller folders.
     """
-    spark.createDataFrame([], _stored_schema()).write.mode("append").partitionBy(DAY).parquet(table_dir)
+    if grain not in {"month", "day"}:
+        raise ValueError("grain must be 'month' or 'day'")
+    spark.createDataFrame([], _stored_schema()).write.mode("append").partitionBy(PERIOD).parquet(table_dir)
     writer = (review_stream(spark, landing_dir, max_files_per_trigger).writeStream
-              .foreachBatch(_append_new_rows(table_dir)).option("checkpointLocation", checkpoint_dir))
+              .foreachBatch(_append_new_rows(table_dir, grain)).option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
