@@ -245,7 +245,7 @@ def decompose_bolly_movies(spark: SparkSession, data_dir: str, layer: str = "ref
 
     Writes the four tables (the side tables feed the regional split jobs) and
     returns the film table. Year is not carried, so remakes sharing a title
-    become indistinguishable, as in the source design.
+    become indistinguishable in the film table.
     """
     pieces = decompose_table(Tables(spark, data_dir).bolly_movies, BOLLY_MOVIES_DECOMPOSITION)
     names = {"Cast": "title_cast_lists", "Director": "title_director_lists", "Genre": "title_genre_lists"}
