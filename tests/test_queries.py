@@ -80,6 +80,10 @@ CASES = [
     (appstore.app_documents_reviewed_by, appstore.APP_DOCUMENTS_REVIEWED_BY_SQL),
     (catalogue.alternate_title_key_violations, catalogue.ALTERNATE_TITLE_KEY_VIOLATIONS_SQL),
     (staging.episodes_per_series, staging.EPISODES_PER_SERIES_SQL),
+    (order_graph.graph_nation_degree_top_k, order_graph.GRAPH_NATION_DEGREE_TOP_K_SQL),
+    (catalogue.genre_link_duplicates, catalogue.GENRE_LINK_DUPLICATES_SQL),
+    (catalogue.director_links_with_people, catalogue.DIRECTOR_LINKS_WITH_PEOPLE_SQL),
+    (catalogue.titles_with_runtime_between, catalogue.TITLES_WITH_RUNTIME_BETWEEN_SQL),
 ]
 
 

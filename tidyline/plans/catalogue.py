@@ -341,3 +341,42 @@ WHERE titleId IS NOT NULL AND ordering IS NOT NULL GROUP BY titleId, ordering HA
 def alternate_title_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """(titleId, ordering) keys of alternate titles held by more than one row."""
     return quality.unique_violations(Tables(spark, data_dir).title_akas, ["titleId", "ordering"])
+
+
+GENRE_LINK_DUPLICATES_SQL = f"""
+WITH g AS ({SPLIT_GENRES_SQL})
+SELECT tconst, genres, count(*)::BIGINT AS copies FROM g GROUP BY tconst, genres HAVING count(*) > 1
+"""
+
+
+def genre_link_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genre link rows present more than once (staged title copies, repeated genres), with counts."""
+    return quality.duplicate_rows(links.split_links(spark, data_dir, links.GENRE), "copies")
+
+
+DIRECTOR_LINKS_WITH_PEOPLE_SQL = f"""
+WITH d AS ({SPLIT_DIRECTORS_SQL})
+SELECT d.tconst, d.directors, n.primaryName FROM d JOIN name_basics n ON n.nconst = d.directors
+"""
+
+
+def director_links_with_people(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Director links shown with the director's name: the parent-key check by inner join.
+
+    Links to unknown people drop out here; :func:`orphan_crew_links` lists them.
+    """
+    directors = links.split_links(spark, data_dir, links.DIRECTORS)
+    people = Tables(spark, data_dir).name_basics.select(F.col("nconst").alias("directors"), "primaryName")
+    return skewed_join(directors, people, ["directors"]).select("tconst", "directors", "primaryName")
+
+
+TITLES_WITH_RUNTIME_BETWEEN_SQL = f"""
+WITH refined AS ({REFINED_TITLES_SQL})
+SELECT DISTINCT tconst, primaryTitle, runtimeMin FROM refined WHERE runtimeMin BETWEEN 90 AND 120
+"""
+
+
+def titles_with_runtime_between(spark: SparkSession, data_dir: str, low: int = 90, high: int = 120) -> DataFrame:
+    """Distinct refined titles whose whole-number runtime lies in the closed range [low, high]."""
+    refined = refined_titles(spark, data_dir).select("tconst", "primaryTitle", "runtimeMin")
+    return refined.where(F.col("runtimeMin").between(low, high)).distinct()

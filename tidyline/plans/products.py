@@ -8,6 +8,8 @@ a DataFrame, so it runs the same on a stored collection or a derived one.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -70,6 +72,17 @@ def remove_where(docs: DataFrame, predicate) -> DataFrame:
     return changes.delete_where(docs, predicate)
 
 
+def remove_and_count(docs: DataFrame, predicate) -> tuple[DataFrame, int]:
+    """Documents left after removing those matching ``predicate``, and how many were removed.
+
+    The count is one aggregate (documents matching the predicate), logged as well.
+    """
+    remaining = remove_where(docs, predicate)
+    removed = docs.select(F.count_if(F.coalesce(predicate, F.lit(False)))).first()[0]
+    logging.getLogger("tidyline.products").info("removed %d product documents", removed)
+    return remaining, removed
+
+
 def removed_count(before: DataFrame, after: DataFrame) -> DataFrame:
     """One row: documents before minus documents after."""
     remaining = after.select(F.count(F.lit(1))).scalar()
