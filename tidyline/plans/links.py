@@ -95,11 +95,14 @@ def split_trial_run(spark: SparkSession, data_dir: str, layer: str = "trial") ->
 
     The sample is taken before splitting (``trial_limit`` source rows: 250,
     or 50 for cast), split, and logged as JSON-lines text next to a table.
-    Returns the split rows of every trial job with the job's name.
+    The sample is the first rows by key and list, a per-partition top-N, so a
+    recomputed partition yields the same sample. Returns the split rows of
+    every trial job with the job's name.
     """
     parts = []
     for spec in (DIRECTORS, TITLE_CAST):
-        sample = read_table(spark, data_dir, spec.source).limit(spec.trial_limit)
+        source = read_table(spark, data_dir, spec.source)
+        sample = source.orderBy(*spec.keys, spec.column).limit(spec.trial_limit)
         rows = run_split(sample, spec)
         stored = fan_out(rows, fresh_path(spark, layer, spec.name),
                          fresh_path(spark, layer + "_text", spec.name), ddl=spec.ddl)
