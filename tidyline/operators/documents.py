@@ -17,19 +17,24 @@ from tidyline.operators.skew import DEFAULT_HOT_THRESHOLD, DEFAULT_SALTS, collec
 
 
 def _children(child: DataFrame, child_key: str, parent_key: str, value: Column, name: str,
-              hot_threshold: int, salts: int) -> DataFrame:
+              hot_threshold: int, salts: int, hot: DataFrame | None = None) -> DataFrame:
     keyed = child.where(F.col(child_key).isNotNull())
     if child_key != parent_key:
         keyed = keyed.withColumnRenamed(child_key, parent_key)
-    return collect_by_key(keyed, [parent_key], value, name, hot_threshold=hot_threshold, salts=salts)
+    if hot is not None:
+        hot = hot.select(F.col(hot.columns[0]).alias(parent_key))
+    return collect_by_key(keyed, [parent_key], value, name, hot_threshold=hot_threshold, salts=salts, hot=hot)
 
 
 def embed_records(parent: DataFrame, parent_key: str, child: DataFrame, child_key: str,
                   fields: list[str], name: str, *, hot_threshold: int = DEFAULT_HOT_THRESHOLD,
-                  salts: int = DEFAULT_SALTS) -> DataFrame:
-    """Each parent row with ``name`` = array of its children's ``fields`` records (NULL if none)."""
+                  salts: int = DEFAULT_SALTS, hot: DataFrame | None = None) -> DataFrame:
+    """Each parent row with ``name`` = array of its children's ``fields`` records (NULL if none).
+
+    ``hot`` optionally gives the parent keys with very many children (one column).
+    """
     value = F.struct(*[F.col(f) for f in fields])
-    nested = _children(child, child_key, parent_key, value, name, hot_threshold, salts)
+    nested = _children(child, child_key, parent_key, value, name, hot_threshold, salts, hot)
     return parent.join(nested, parent_key, "left")
 
 

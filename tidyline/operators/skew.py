@@ -22,11 +22,11 @@ def hot_keys(df: DataFrame, keys: list[str], hot_threshold: int, max_hot_keys: i
     """Keys holding more than ``hot_threshold`` rows and more than rows/``max_hot_keys``.
 
     Each such key holds over 1/``max_hot_keys`` of all rows, so there are at
-    most ``max_hot_keys`` of them. The row total is a scalar subquery over the
-    same per-key counts.
+    most ``max_hot_keys`` of them. The row total is a scalar subquery (a plain
+    count, which Parquet answers from file footers).
     """
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
-    total = counts.select(F.sum("__n")).scalar()
+    total = df.select(F.count(F.lit(1))).scalar()
     limit = F.greatest(F.lit(hot_threshold).cast("double"), total.cast("double") / F.lit(max_hot_keys))
     return counts.where(F.col("__n") > limit).select(*keys)
 
@@ -58,14 +58,19 @@ def skewed_join(large: DataFrame, small: DataFrame, on: list[str], how: str = "i
 
 
 def collect_by_key(df: DataFrame, keys: list[str], value: Column, name: str, *,
-                   hot_threshold: int = DEFAULT_HOT_THRESHOLD, salts: int = DEFAULT_SALTS) -> DataFrame:
+                   hot_threshold: int = DEFAULT_HOT_THRESHOLD, salts: int = DEFAULT_SALTS,
+                   hot: DataFrame | None = None) -> DataFrame:
     """One row per key with ``name`` = every ``value`` of the key's rows (copies included).
 
     Values are first gathered per (key, salt) — salted only for hot keys — and
     the partial lists are then concatenated, so the gathering work of a hot key
-    is spread over ``salts`` tasks. NULL values are kept.
+    is spread over ``salts`` tasks. NULL values are kept. ``hot`` may give the
+    hot keys directly (e.g. counted on a cheaper table with at least as many
+    rows per key); it must respect the same size bound.
     """
-    hot = F.broadcast(hot_keys(df, keys, hot_threshold).withColumn("__hot", F.lit(True)))
+    if hot is None:
+        hot = hot_keys(df, keys, hot_threshold)
+    hot = F.broadcast(hot.select(*keys).withColumn("__hot", F.lit(True)))
     tagged = df.join(hot, keys, "left")
     tagged = tagged.withColumn(
         "__salt", F.when(F.col("__hot"), _row_salt(df, salts)).otherwise(F.lit(0)))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidyline.operators.documents import array_any, embed_records, embed_values
-from tidyline.operators.skew import skewed_join
+from tidyline.operators.skew import DEFAULT_HOT_THRESHOLD, hot_keys, skewed_join
 from tidyline.session import fresh_path
 from tidyline.sources.documents import read_collection, write_collection
 from tidyline.tables import Tables
@@ -59,9 +59,13 @@ def title_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """One document per title with its credited people and its alternate titles (not written)."""
     t = Tables(spark, data_dir)
     titles = t.title_basics.select("tconst", "primaryTitle", "titleType").dropDuplicates(["tconst"])
-    credits = skewed_join(t.title_principals.select("nconst", "tconst", "category"),
-                          t.name_basics.select("nconst", "primaryName"), ["nconst"])
-    with_cast = embed_records(titles, "tconst", credits, "tconst", ["nconst", "primaryName", "category"], "cast")
+    principals = t.title_principals.select("nconst", "tconst", "category")
+    credits = skewed_join(principals, t.name_basics.select("nconst", "primaryName"), ["nconst"])
+    # Titles with very many credits, counted on the credits themselves rather than
+    # on the joined rows (the join can only drop rows), so the join runs once.
+    busy_titles = hot_keys(principals, ["tconst"], DEFAULT_HOT_THRESHOLD)
+    with_cast = embed_records(titles, "tconst", credits, "tconst", ["nconst", "primaryName", "category"], "cast",
+                              hot=busy_titles)
     return embed_records(with_cast, "tconst", t.title_akas.select("titleId", "region", "title"), "titleId",
                          ["region", "title"], "akas")
 
