@@ -51,15 +51,16 @@ def test_episode_lines_rejects_have_reasons(spark):
 def test_budget_exceeded_fails_without_writing(spark):
     table = fresh_path(spark, "test", "episodes")
     with pytest.raises(BadRecordBudgetExceeded):
-        load_with_budget(parsed(spark), table, table + "_rejects", 4, ["line_no"], EPISODE_FIELDS)
+        load_with_budget(parsed(spark), table, 4, ["line_no"], EPISODE_FIELDS)
     assert not os.path.exists(table.replace("file:", ""))
 
 
 def test_budget_met_writes_table_and_rejects(spark):
     table = fresh_path(spark, "test", "episodes")
-    loaded = load_with_budget(parsed(spark), table, table + "_rejects", 5, ["line_no"], EPISODE_FIELDS)
-    assert loaded.count() == 5
-    assert spark.read.parquet(table + "_rejects").count() == 5
+    accepted, rejected = load_with_budget(parsed(spark), table, 5, ["line_no"], EPISODE_FIELDS)
+    assert accepted.columns == ["line_no", "tconst", "parentTconst", "seasonNumber", "episodeNumber"]
+    assert accepted.count() == 5
+    assert {r.line_no: r.line for r in rejected.collect()}[4] == "tt4\ttt9\t1\t2\textra"
 
 
 def test_csv_round_trip_keeps_nulls_empties_quotes_and_blanks(spark):
@@ -90,3 +91,13 @@ def test_inferred_csv_gets_types_and_identifier_names(spark):
     assert back.columns == ["Name", "Height_in_cm_", "x_y"]
     assert dict(back.dtypes)["Height_in_cm_"] == "int"
     assert legal_name("Debut(as lead role)") == "Debut_as_lead_role_"
+
+
+def test_a_clean_load_publishes_an_empty_reject_view(spark):
+    from tidyline.plans.staging import load_episode_lines
+    folder = fresh_path(spark, "test", "clean_lines")
+    # Made-up episode lines, all well formed.
+    spark.createDataFrame([(0, EPISODE_HEADER), (1, "tt1\ttt9\t1\t2")], "line_no BIGINT, line STRING") \
+        .write.parquet(folder + "/episode_lines.parquet")
+    assert load_episode_lines(spark, folder).count() == 1
+    assert spark.table("staging.title_episode_rejects").count() == 0

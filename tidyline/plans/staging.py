@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tidyline.operators.quality import key_multiplicity
 from tidyline.session import fresh_path
 from tidyline.sources.sinks import publish
-from tidyline.sources.delimited import (Field, append_by_position, create_typed_table, load_with_budget,
-                                        parse_delimited, read_csv)
+from tidyline.sources.delimited import (ACCEPTED, REJECTED, Field, append_by_position, create_typed_table,
+                                        load_with_budget, parse_delimited, read_csv)
 from tidyline.tables import Tables
 
 EPISODE_HEADER = "tconst\tparentTconst\tseasonNumber\tepisodeNumber"
@@ -29,10 +29,10 @@ def load_episode_lines(spark: SparkSession, data_dir: str, budget: int = BAD_REC
     ``budget`` rejects the load fails and writes nothing.
     """
     parsed = parse_episode_lines(Tables(spark, data_dir).episode_lines)
-    table, rejects = fresh_path(spark, "staging", "title_episode"), fresh_path(spark, "staging", "episode_rejects")
-    load_with_budget(parsed, table, rejects, budget, ["line_no"], EPISODE_FIELDS)
-    publish(spark, "staging", "title_episode_rejects", rejects)
-    return publish(spark, "staging", "title_episode", table)
+    path = fresh_path(spark, "staging", "title_episode")
+    accepted, rejected = load_with_budget(parsed, path, budget, ["line_no"], EPISODE_FIELDS)
+    publish(spark, "staging", "title_episode_rejects", path, rejected.columns, ("status", REJECTED))
+    return publish(spark, "staging", "title_episode", path, accepted.columns, ("status", ACCEPTED))
 
 
 APPS_DDL = ("id STRING, url STRING, title STRING, developer STRING, developer_link STRING, icon STRING, "

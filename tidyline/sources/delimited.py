@@ -70,22 +70,31 @@ def parse_delimited(lines: DataFrame, line_column: str, fields: list[Field], *,
                         F.coalesce(*problems).alias("reject_reason"))
 
 
-def load_with_budget(parsed: DataFrame, table_path: str, rejects_path: str, budget: int,
-                     keep: list[str], fields: list[Field]) -> DataFrame:
+ACCEPTED, REJECTED = "accepted", "rejected"
+
+
+def load_with_budget(parsed: DataFrame, path: str, budget: int, keep: list[str],
+                     fields: list[Field]) -> tuple[DataFrame, DataFrame]:
     """Write accepted rows and rejected lines, or fail without writing past ``budget`` rejects.
 
     The reject count is one aggregate over the parsed lines; only when it is
-    within the budget are the table and the reject log written.
+    within the budget is the load written, in one pass, as one table
+    partitioned by ``status``: accepted rows keep the typed fields, rejected
+    lines their text and reason. Returns (accepted rows, rejected lines).
     """
-    rejected = parsed.where(F.col("reject_reason").isNotNull())
-    n_rejected = rejected.count()
+    n_rejected = parsed.select(F.count_if(F.col("reject_reason").isNotNull())).first()[0]
     if n_rejected > budget:
         raise BadRecordBudgetExceeded(f"{n_rejected} rejected lines exceed the budget of {budget}")
-    rejected.select(*keep, F.col("__line").alias("line"), "reject_reason").write.mode("errorifexists").parquet(
-        rejects_path)
-    accepted = parsed.where(F.col("reject_reason").isNull()).select(*keep, *[f.name for f in fields])
-    accepted.write.mode("errorifexists").parquet(table_path)
-    return parsed.sparkSession.read.parquet(table_path)
+    bad = F.col("reject_reason").isNotNull()
+    out = parsed.select(
+        *keep, *[F.when(~bad, F.col(f.name)).alias(f.name) for f in fields],
+        F.when(bad, F.col("__line")).alias("line"), "reject_reason",
+        F.when(bad, F.lit(REJECTED)).otherwise(F.lit(ACCEPTED)).alias("status"))
+    out.write.mode("errorifexists").partitionBy("status").parquet(path)
+    stored = parsed.sparkSession.read.parquet(path)
+    accepted = stored.where(F.col("status") == ACCEPTED).select(*keep, *[f.name for f in fields])
+    rejected = stored.where(F.col("status") == REJECTED).select(*keep, "line", "reject_reason")
+    return accepted, rejected
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str, *, header: bool = True,

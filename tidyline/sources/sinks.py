@@ -66,14 +66,19 @@ def ensure_namespace(spark: SparkSession, namespace: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION '{catalog_location(spark, namespace)}'")
 
 
-def publish(spark: SparkSession, namespace: str, name: str, path: str) -> DataFrame:
+def publish(spark: SparkSession, namespace: str, name: str, path: str,
+            columns: list[str] | None = None, partition: tuple[str, str] | None = None) -> DataFrame:
     """Point the name ``namespace.name`` at the Parquet table stored at ``path``.
 
+    ``columns`` narrows the view; ``partition`` = (column, value) keeps one
+    partition (pruned at read time, and valid even when it holds no rows).
     The name is a view, replaced on every run; earlier folders stay untouched
     until an operator's retention job removes them.
     """
     ensure_namespace(spark, namespace)
-    spark.sql(f"CREATE OR REPLACE VIEW `{namespace}`.`{name}` AS SELECT * FROM parquet.`{path}`")
+    selected = ", ".join(f"`{c}`" for c in columns) if columns else "*"
+    where = f" WHERE `{partition[0]}` = '{partition[1]}'" if partition else ""
+    spark.sql(f"CREATE OR REPLACE VIEW `{namespace}`.`{name}` AS SELECT {selected} FROM parquet.`{path}`{where}")
     return spark.table(f"`{namespace}`.`{name}`")
 
 
