@@ -120,16 +120,21 @@ def region_votes(spark: SparkSession, data_dir: str, threshold: int = 1_000_000)
 
 RATING_SUMMARY_SQL = f"""
 WITH refined AS ({REFINED_TITLES_SQL})
-SELECT avg(averageRating) AS avg_rating, max(averageRating) AS max_rating,
+SELECT round(avg(averageRating), 10) AS avg_rating, max(averageRating) AS max_rating,
        count(averageRating)::BIGINT AS rated_rows
 FROM refined
 """
 
 
 def rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean and maximum average rating over the refined titles, and the rated row count."""
+    """Mean and maximum average rating over the refined titles, and the rated row count.
+
+    The mean is rounded to 10 decimals: a floating-point sum depends on the
+    order rows are added in, so unrounded last digits would change with the
+    partitioning of the data.
+    """
     refined = refined_titles(spark, data_dir)
-    return refined.agg(F.avg("averageRating").alias("avg_rating"),
+    return refined.agg(F.round(F.avg("averageRating"), 10).alias("avg_rating"),
                        F.max("averageRating").alias("max_rating"),
                        F.count("averageRating").alias("rated_rows"))
 
