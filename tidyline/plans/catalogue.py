@@ -35,14 +35,29 @@ def refined_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     titles and ratings without a title keep NULL title columns. The ratings
     join compares with the staged title's id only, so an orphan alternate
     title never meets a rating.
+
+    The two full outer joins are computed as three parts: titles left-joined
+    to their alternate titles and then to their ratings (both joins keep the
+    titles' partitioning by id, so the large intermediate result is never
+    shuffled again), plus the alternate titles and the ratings that match no
+    title (anti joins that reuse the same shuffles). The rows are exactly
+    those of the full joins.
     """
     t = Tables(spark, data_dir)
     b = t.title_basics.select("tconst", "titleType", "primaryTitle", "isAdult", "startYear",
                               "endYear", "runtimeMinutes")
     a = t.title_akas.select("titleId", "region", "language", "title")
     r = t.title_ratings.select(F.col("tconst").alias("r_tconst"), "averageRating", "numVotes")
-    joined = (b.join(a, b["tconst"] == a["titleId"], "full")
-              .join(r, F.col("tconst") == F.col("r_tconst"), "full"))
+    titled = (b.join(a, b["tconst"] == a["titleId"], "left")
+              .join(r, F.col("tconst") == F.col("r_tconst"), "left"))
+    orphan_akas = a.join(b, a["titleId"] == b["tconst"], "left_anti")
+    orphan_ratings = r.join(b, r["r_tconst"] == b["tconst"], "left_anti")
+    typed = {f.name: f.dataType for f in (*b.schema.fields, *a.schema.fields, *r.schema.fields)}
+
+    def fill(df: DataFrame) -> DataFrame:
+        return df.select(*[F.col(c) if c in df.columns else F.lit(None).cast(typed[c]).alias(c) for c in typed])
+
+    joined = fill(titled).unionByName(fill(orphan_akas)).unionByName(fill(orphan_ratings))
     return joined.select(
         "tconst", "titleType", "primaryTitle", "isAdult", "startYear", "endYear",
         parse_whole_number("runtimeMinutes", "bigint").alias("runtimeMin"),
