@@ -87,3 +87,15 @@ def test_collections_omit_unset_fields_and_read_them_back_as_null(spark):
     assert stored["p1"]["kids"] == [{"f": "a", "g": 1}]
     back = read_collection(spark, path, "id STRING, title STRING, kids ARRAY<STRUCT<f: STRING, g: INT>>")
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, docs.collect()), key=repr)
+
+
+def test_identical_copies_of_a_hot_row_are_spread_over_salts(spark):
+    from tidyline.operators.skew import _row_salt
+    copies = spark.createDataFrame([("hot", 1)] * 400, "k STRING, v INT").repartition(8)
+    salts = {r.s for r in copies.select(_row_salt(copies, 8).alias("s")).collect()}
+    assert len(salts) > 1
+    small = spark.createDataFrame([("hot", "H")], "k STRING, name STRING")
+    joined = skewed_join(copies, small, ["k"], hot_threshold=10, salts=8)
+    assert joined.count() == 400
+    gathered = collect_by_key(copies, ["k"], F.col("v"), "vs", hot_threshold=10, salts=8).first()
+    assert gathered.vs == [1] * 400

@@ -4,8 +4,10 @@ A *hot key* is one whose row count passes both ``hot_threshold`` and
 ``rows / max_hot_keys``. There can be at most ``max_hot_keys`` of them
 whatever the size of the data, so the hot-key list has a proven size bound
 and is safe to broadcast. Rows of hot keys are spread over ``salts``
-sub-keys on the large side, and the matching rows of the other side are
-repeated once per sub-key, so no single task receives a whole hot group.
+sub-keys on the large side (by their values and the partition they come
+from, so even a hot group of identical copies is split), and the matching
+rows of the other side are repeated once per sub-key, so no single task
+receives a whole hot group.
 """
 
 from __future__ import annotations
@@ -32,8 +34,14 @@ def hot_keys(df: DataFrame, keys: list[str], hot_threshold: int, max_hot_keys: i
 
 
 def _row_salt(df: DataFrame, salts: int) -> Column:
-    # Deterministic: the same row gets the same salt on every retry.
-    return F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(salts))
+    """A sub-key in [0, salts) from the row's values and the partition it is in.
+
+    The partition index spreads identical copies of a row (which share their
+    values) over several sub-keys. It is stable on retry: a row's partition
+    is fixed by the file split or hash partitioning that produced it, and only
+    the order of rows within a partition may change.
+    """
+    return F.pmod(F.xxhash64(*[F.col(c) for c in df.columns], F.spark_partition_id()), F.lit(salts))
 
 
 def skewed_join(large: DataFrame, small: DataFrame, on: list[str], how: str = "inner", *,
