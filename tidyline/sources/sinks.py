@@ -102,9 +102,15 @@ def cluster_for_lookup(df: DataFrame, path: str, columns: list[str], partitions:
     Rows are range-partitioned and sorted on the lookup columns, so each file
     and row group covers a narrow key range; Parquet min/max statistics then let
     a filter such as ``author = 'x'`` read only the row groups that can match.
-    This replaces a secondary index; the copy holds exactly the input rows.
+    A last range key spreads the rows of one lookup value (even identical
+    copies, through the partition index) over several ranges, so a very
+    common value does not end up in a single task. This replaces a secondary
+    index; the copy holds exactly the input rows.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = df.repartitionByRange(n, *[F.col(c) for c in columns]).sortWithinPartitions(*columns)
+    spread = F.xxhash64(*[F.col(c) for c in df.columns], F.spark_partition_id())
+    laid_out = (df.withColumn("__spread", spread)
+                .repartitionByRange(n, *[F.col(c) for c in columns], F.col("__spread"))
+                .sortWithinPartitions(*columns).drop("__spread"))
     laid_out.write.mode("errorifexists").option("maxRecordsPerFile", max_records_per_file).parquet(path)
     return df.sparkSession.read.parquet(path)
