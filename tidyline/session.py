@@ -14,7 +14,6 @@ re-pointed at the newest folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -95,11 +94,3 @@ def catalog_location(spark: SparkSession, namespace: str) -> str:
     """Folder of a catalog namespace (it holds view definitions only)."""
     return "/".join([workspace(spark), "catalog", f"{namespace}.db"])
 
-
-def local_path(path: str) -> str | None:
-    """The filesystem path of a ``file:`` or plain path, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)
