@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidyline.frames import union_all
+
 
 def key_multiplicity(df: DataFrame, key: str, key_name: str = "primary_key",
                      count_name: str = "n_rows") -> DataFrame:
@@ -67,10 +69,7 @@ def row_count(df: DataFrame, name: str, name_column: str = "table_name") -> Data
 def table_census(tables: dict[str, DataFrame], name_column: str = "table_name") -> DataFrame:
     """Row count of every table, as one result (a count needs no column reads)."""
     parts = [row_count(df, name, name_column) for name, df in tables.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all(parts)
 
 
 def duplicate_census(tables: dict[str, DataFrame]) -> DataFrame:
@@ -87,7 +86,4 @@ def duplicate_census(tables: dict[str, DataFrame]) -> DataFrame:
             F.count(F.lit(1)).alias("distinct_rows"),
         ).select(F.lit(name).alias("table_name"), "row_count", "distinct_rows",
                  (F.col("row_count") - F.col("distinct_rows")).alias("surplus_rows")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all(parts)

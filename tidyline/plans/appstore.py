@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidyline.frames import union_all
 from tidyline.functions.text import composite_key
 from tidyline.operators import changes, quality
 from tidyline.operators.documents import embed_records, keyed_documents
@@ -266,13 +267,6 @@ def approx_distinct_authors_per_app(spark: SparkSession, data_dir: str, rsd: flo
 
 # ---------------------------------------------------------------- change sets
 
-def _report(parts: list[DataFrame]) -> DataFrame:
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def _count_row(df: DataFrame, table: str, column: str) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias(column)).select(F.lit(table).alias("table_name"), column)
 
@@ -300,9 +294,10 @@ def insert_app_with_reviews(spark: SparkSession, data_dir: str, new_apps: DataFr
     new_state_apps = write_table(changes.insert_rows(apps, new_apps), fresh_path(spark, "changes", "apps"))
     new_state_reviews = write_table(changes.insert_rows(reviews, new_reviews),
                                     fresh_path(spark, "changes", "app_reviews"))
-    return _report([_change_row(new_state_apps, "apps", "inserted", new_apps.select(F.count(F.lit(1))).scalar()),
-                    _change_row(new_state_reviews, "app_reviews", "inserted",
-                                new_reviews.select(F.count(F.lit(1))).scalar())])
+    added_apps = new_apps.select(F.count(F.lit(1))).scalar()
+    added_reviews = new_reviews.select(F.count(F.lit(1))).scalar()
+    return union_all([_change_row(new_state_apps, "apps", "inserted", added_apps),
+                      _change_row(new_state_reviews, "app_reviews", "inserted", added_reviews)])
 
 
 UPDATE_APP_RATING_SQL = f"""
@@ -350,4 +345,4 @@ def delete_app_cascade(spark: SparkSession, data_dir: str, app_id: str = EXAMPLE
         before = states[name].select(F.count(F.lit(1))).scalar()
         parts.append(stored.agg(F.count(F.lit(1)).alias("rows_after")).select(
             F.lit(name).alias("table_name"), (before - F.col("rows_after")).alias("deleted"), "rows_after"))
-    return _report(parts)
+    return union_all(parts)

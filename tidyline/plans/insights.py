@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidyline.frames import union_all
 from tidyline.sources.sinks import ensure_namespace
 from tidyline.tables import table_path
 
@@ -74,10 +75,7 @@ def publish_insight_views(spark: SparkSession, data_dir: str, namespace: str = "
         view = full_name.split(".", 1)[1]
         parts.append(spark.table(full_name).agg(F.count(F.lit(1)).alias("row_count"))
                      .select(F.lit(view).alias("view_name"), "row_count"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all(parts)
 
 
 def _view_counts_sql() -> str:

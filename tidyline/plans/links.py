@@ -13,6 +13,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidyline.frames import union_all
 from tidyline.operators.normalize import SplitSpec, run_split
 from tidyline.session import fresh_path
 from tidyline.sources.sinks import fan_out, publish
@@ -84,10 +85,7 @@ def normalize_link_tables(spark: SparkSession, data_dir: str, layer: str = "refi
     parts = [table.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(spec.name).alias("link_table"),
                                                                      "row_count")
              for spec, table in zip(SPLIT_JOBS, stored)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all(parts)
 
 
 def split_trial_run(spark: SparkSession, data_dir: str, layer: str = "trial") -> DataFrame:
@@ -108,7 +106,4 @@ def split_trial_run(spark: SparkSession, data_dir: str, layer: str = "trial") ->
                          fresh_path(spark, layer + "_text", spec.name), ddl=spec.ddl)
         parts.append(stored.select(F.lit(spec.name).alias("link_table"),
                                    F.to_json(F.struct(*stored.columns)).alias("record")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all(parts)
