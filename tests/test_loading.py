@@ -85,7 +85,9 @@ def test_append_by_position_takes_columns_in_order(spark):
 
 def test_inferred_csv_gets_types_and_identifier_names(spark):
     path = fresh_path(spark, "test", "inferred")
-    df = spark.createDataFrame([("Ana Ko", 170, 1.5), ("Bo", None, 2.0)], "`Name` STRING, `Height(in cm)` INT, `x y` DOUBLE")
+    # Made-up actor rows for the test.
+    df = spark.createDataFrame([("Ana Ko", 170, 1.5), ("Bo", None, 2.0)],
+                               "`Name` STRING, `Height(in cm)` INT, `x y` DOUBLE")
     write_csv(df, path)
     back = read_csv_inferred(spark, path)
     assert back.columns == ["Name", "Height_in_cm_", "x_y"]
