@@ -20,17 +20,18 @@ def not_in(left: DataFrame, left_col: str, right: DataFrame, right_col: str) ->
     exclusion is a shuffle anti join and the two NULL rules are one scalar
     aggregate over the subquery, so neither side has to fit in memory.
     """
-    values = right.select(F.col(right_col).alias("__not_in_value"))
+    # Deduplicated map-side first, so a value repeated by many subquery rows does
+    # not land in one task; the NULL rules and the anti join then read the same
+    # deduplicated values, which lets the planner compute them once.
+    values = right.select(F.col(right_col).alias("__not_in_value")).distinct()
     # 0: subquery empty, 1: values without NULL, 2: holds a NULL.
     state = values.agg(
         F.when(F.count(F.lit(1)) == 0, F.lit(0))
         .when(F.max(F.col("__not_in_value").isNull().cast("int")) == 1, F.lit(2))
         .otherwise(F.lit(1))
     ).scalar()
-    # Deduplicating the excluded values (map-side first) keeps a value repeated by
-    # many subquery rows from landing in one task of the anti join.
-    kept = left.join(values.distinct(), left[left_col] == values["__not_in_value"], "left_anti")
-    return kept.where((state == 0) | ((state == 1) & F.col(left_col).isNotNull()))
+    candidates = left.where((state == 0) | ((state == 1) & F.col(left_col).isNotNull()))
+    return candidates.join(values, candidates[left_col] == values["__not_in_value"], "left_anti")
 
 
 def above_mean(df: DataFrame, column: str) -> DataFrame:
