@@ -107,10 +107,11 @@ def cluster_for_lookup(df: DataFrame, path: str, columns: list[str], partitions:
     common value does not end up in a single task. This replaces a secondary
     index; the copy holds exactly the input rows.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spread = F.xxhash64(*[F.col(c) for c in df.columns], F.spark_partition_id())
-    laid_out = (df.withColumn("__spread", spread)
-                .repartitionByRange(n, *[F.col(c) for c in columns], F.col("__spread"))
-                .sortWithinPartitions(*columns).drop("__spread"))
+    keys = [*[F.col(c) for c in columns], F.col("__spread")]
+    # Without an explicit count, adaptive execution sizes the ranges from the data.
+    ranged = df.withColumn("__spread", spread)
+    ranged = ranged.repartitionByRange(partitions, *keys) if partitions else ranged.repartitionByRange(*keys)
+    laid_out = ranged.sortWithinPartitions(*columns).drop("__spread")
     laid_out.write.mode("errorifexists").option("maxRecordsPerFile", max_records_per_file).parquet(path)
     return df.sparkSession.read.parquet(path)
