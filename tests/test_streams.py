@@ -41,3 +41,22 @@ def test_daily_counts_include_late_rows_and_copies(spark):
     out = _run(spark, streams.start_daily_review_counts)
     got = {(r.app_id, r.posted_at): (r.n_reviews, r.n_rated) for r in streams.daily_review_counts(spark, out).collect()}
     assert got == {("a", D(2021, 5, 1)): (4, 3), ("b", D(2021, 6, 1)): (2, 0), ("a", D(2019, 1, 1)): (1, 1)}
+
+
+def test_compaction_gives_the_same_counts(spark):
+    base = fresh_path(spark, "test", "stream")
+    landing, out, checkpoint = base + "/landing", base + "/out", base + "/cp"
+    compactions = []
+    for i, drop in enumerate((FIRST, SECOND)):
+        spark.createDataFrame(drop, DDL).repartition(2).write.mode("append").parquet(landing)
+        streams.start_daily_review_counts(spark, landing, out, checkpoint, max_files_per_trigger=1).awaitTermination()
+        previous = compactions[-1] if compactions else None
+        compactions.append(base + f"/compacted{i}")
+        streams.compact_daily_review_counts(spark, out, compactions[-1], previous)
+    # One more drop after the last compaction is read from its partials.
+    spark.createDataFrame([("c", "z", 4, D(2020, 2, 2))], DDL).write.mode("append").parquet(landing)
+    streams.start_daily_review_counts(spark, landing, out, checkpoint).awaitTermination()
+    plain = sorted(map(tuple, streams.daily_review_counts(spark, out).collect()))
+    compacted = sorted(map(tuple, streams.daily_review_counts(spark, out, compactions[-1]).collect()))
+    assert compacted == plain
+    assert ("c", D(2020, 2, 2), 1, 1) in plain

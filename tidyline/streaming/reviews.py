@@ -107,8 +107,53 @@ def start_daily_review_counts(spark: SparkSession, landing_dir: str, partials_di
 PARTIALS_DDL = "app_id STRING, posted_at DATE, n_reviews BIGINT, n_rated BIGINT, batch_id BIGINT"
 
 
-def daily_review_counts(spark: SparkSession, partials_dir: str) -> DataFrame:
-    """Review rows and rated rows per (app, day): the sum of all partial counts."""
-    partials = spark.read.schema(StructType.fromDDL(PARTIALS_DDL)).parquet(partials_dir)
-    return partials.groupBy("app_id", "posted_at").agg(
+COMPACTED_DDL = "app_id STRING, posted_at DATE, n_reviews BIGINT, n_rated BIGINT, upto_batch BIGINT"
+
+
+def _totals(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("app_id", "posted_at").agg(
         F.sum("n_reviews").cast("bigint").alias("n_reviews"), F.sum("n_rated").cast("bigint").alias("n_rated"))
+
+
+def daily_review_counts(spark: SparkSession, partials_dir: str, compacted_dir: str | None = None) -> DataFrame:
+    """Review rows and rated rows per (app, day): the sum of all partial counts.
+
+    With ``compacted_dir`` (written by :func:`compact_daily_review_counts`),
+    the totals stored there are combined with only the partials of later
+    batches; the batch-id filter prunes the older partitions at read time.
+    """
+    partials = spark.read.schema(StructType.fromDDL(PARTIALS_DDL)).parquet(partials_dir)
+    counts = partials.select("app_id", "posted_at", "n_reviews", "n_rated")
+    if compacted_dir:
+        compacted = spark.read.schema(StructType.fromDDL(COMPACTED_DDL)).parquet(compacted_dir)
+        upto = compacted.select(F.max("upto_batch")).scalar()
+        newer = partials.where(F.col("batch_id") > F.coalesce(upto, F.lit(-1)))
+        counts = compacted.select("app_id", "posted_at", "n_reviews", "n_rated").unionByName(
+            newer.select("app_id", "posted_at", "n_reviews", "n_rated"))
+    return _totals(counts)
+
+
+def compact_daily_review_counts(spark: SparkSession, partials_dir: str, compacted_dir: str,
+                                previous_dir: str | None = None) -> DataFrame:
+    """Fold the partial counts into one totals table written to the new folder ``compacted_dir``.
+
+    The last stored batch id is read once, and only batches up to it are
+    folded in, so a batch the stream commits meanwhile is left for the next
+    compaction. The totals record that id, so readers add only newer
+    partials. ``previous_dir`` continues from an earlier compaction. Nothing
+    is deleted: older folders stay until a retention job removes them.
+    """
+    partials = spark.read.schema(StructType.fromDDL(PARTIALS_DDL)).parquet(partials_dir)
+    upto = partials.select(F.max("batch_id")).first()[0]
+    upto = -1 if upto is None else upto
+    included = partials.where(F.col("batch_id") <= upto)
+    counts = included.select("app_id", "posted_at", "n_reviews", "n_rated")
+    if previous_dir:
+        previous = spark.read.schema(StructType.fromDDL(COMPACTED_DDL)).parquet(previous_dir)
+        done = previous.select(F.max("upto_batch")).scalar()
+        counts = previous.select("app_id", "posted_at", "n_reviews", "n_rated").unionByName(
+            included.where(F.col("batch_id") > F.coalesce(done, F.lit(-1)))
+            .select("app_id", "posted_at", "n_reviews", "n_rated"))
+    (_totals(counts).withColumn("upto_batch", F.lit(upto).cast("bigint"))
+     .write.mode("errorifexists").parquet(compacted_dir))
+    return spark.read.schema(StructType.fromDDL(COMPACTED_DDL)).parquet(compacted_dir)
