@@ -99,3 +99,16 @@ def test_identical_copies_of_a_hot_row_are_spread_over_salts(spark):
     assert joined.count() == 400
     gathered = collect_by_key(copies, ["k"], F.col("v"), "vs", hot_threshold=10, salts=8).first()
     assert gathered.vs == [1] * 400
+
+
+def test_parts_bound_each_document_and_assemble_back(spark):
+    from tidyline.operators.skew import assemble_parts, collect_in_parts
+    rows = [("hot", i) for i in range(500)] + [("hot", 7)] * 100 + [("cold", 1), ("cold", None)]
+    df = spark.createDataFrame(rows, "k STRING, v INT").repartition(6)
+    parts = collect_in_parts(df, ["k"], F.col("v"), "vs", max_elements=100, hot_threshold=50).collect()
+    hot_parts = [p for p in parts if p.k == "hot"]
+    assert len(hot_parts) == 6 and max(len(p.vs) for p in hot_parts) < 200
+    whole = {r.k: sorted(r.vs, key=lambda x: (x is None, x))
+             for r in assemble_parts(spark.createDataFrame(parts), ["k"], "vs").collect()}
+    assert whole["hot"] == sorted(list(range(500)) + [7] * 100)
+    assert whole["cold"] == [1, None]

@@ -176,3 +176,14 @@ def test_lookup_on_the_clustered_copy_gives_the_same_rows(spark, sf_dir):
         on_copy = appstore.reviews_by_author_of_top_apps(t.apps, copy, author).collect()
         on_original = appstore.reviews_by_author_of_top_apps(t.apps, t.app_reviews, author).collect()
         assert sorted(map(tuple, on_copy)) == sorted(map(tuple, on_original))
+
+
+def test_person_document_parts_hold_every_credit_once(spark, odd_dir):
+    from pyspark.sql import functions as F
+    parts = film_documents.person_document_parts(spark, odd_dir, max_titles=50)
+    got = parts.select("nconst", F.explode("titles").alias("t")).groupBy("nconst", "t").count()
+    want = dict(((n, t), c) for n, t, c in duck_rows(odd_dir, """
+        SELECT p.nconst, p.tconst, count(*) FROM title_principals p
+        WHERE p.nconst IN (SELECT nconst FROM name_basics) GROUP BY ALL"""))
+    assert {(r.nconst, r.t): r["count"] for r in got.collect()} == want
+    assert parts.select(F.max(F.size("titles"))).first()[0] < 200

@@ -86,3 +86,30 @@ def collect_by_key(df: DataFrame, keys: list[str], value: Column, name: str, *,
     parts = tagged.groupBy(*keys, "__salt").agg(F.collect_list(F.struct(value.alias("v"))).alias("__part"))
     merged = parts.groupBy(*keys).agg(F.flatten(F.collect_list("__part")).alias("__all"))
     return merged.select(*keys, F.transform("__all", lambda s: s["v"]).alias(name))
+
+
+def collect_in_parts(df: DataFrame, keys: list[str], value: Column, name: str, max_elements: int, *,
+                     hot_threshold: int = DEFAULT_HOT_THRESHOLD) -> DataFrame:
+    """Values per key split into parts of about ``max_elements``: rows (keys..., part, name).
+
+    A hot key with ``n`` rows gets ``ceil(n / max_elements)`` parts, spread by
+    the same deterministic salt as :func:`collect_by_key`; every other key is
+    one part (it holds at most ``max(hot_threshold, rows / 10,000)`` values).
+    Nothing is merged afterwards, so no task builds a hot key's whole list.
+    """
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
+    total = df.select(F.count(F.lit(1))).scalar()
+    limit = F.greatest(F.lit(hot_threshold).cast("double"), total.cast("double") / F.lit(MAX_HOT_KEYS))
+    hot = counts.where(F.col("__n") > limit).select(
+        *keys, F.ceil(F.col("__n") / F.lit(max_elements)).cast("bigint").alias("__parts"))
+    tagged = df.join(F.broadcast(hot), keys, "left")
+    part = F.when(F.col("__parts").isNotNull(), F.pmod(
+        F.xxhash64(*[F.col(c) for c in df.columns], F.spark_partition_id()), F.col("__parts"))).otherwise(F.lit(0))
+    grouped = tagged.withColumn("part", part).groupBy(*keys, "part").agg(
+        F.collect_list(F.struct(value.alias("v"))).alias("__vals"))
+    return grouped.select(*keys, "part", F.transform("__vals", lambda s: s["v"]).alias(name))
+
+
+def assemble_parts(parts: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """Whole lists per key from :func:`collect_in_parts` output (one task per key)."""
+    return parts.groupBy(*keys).agg(F.flatten(F.collect_list(name)).alias(name))

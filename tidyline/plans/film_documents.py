@@ -8,14 +8,17 @@ split hot keys over several tasks before assembling a document.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidyline.operators.documents import array_any, embed_records, embed_values
-from tidyline.operators.skew import DEFAULT_HOT_THRESHOLD, hot_keys, skewed_join
+from tidyline.operators.skew import DEFAULT_HOT_THRESHOLD, collect_in_parts, hot_keys, skewed_join
 from tidyline.session import fresh_path
 from tidyline.sources.documents import read_collection, write_collection
 from tidyline.tables import Tables
 
 PERSON_DOCUMENT_DDL = "nconst STRING, primaryName STRING, titles ARRAY<STRING>"
+# Largest number of title ids stored in one person document part.
+MAX_TITLES_PER_PART = 100_000
 TITLE_DOCUMENT_DDL = ("tconst STRING, primaryTitle STRING, titleType STRING, "
                       "cast ARRAY<STRUCT<nconst: STRING, primaryName: STRING, category: STRING>>, "
                       "akas ARRAY<STRUCT<region: STRING, title: STRING>>")
@@ -37,8 +40,32 @@ def person_documents(spark: SparkSession, data_dir: str) -> DataFrame:
                         "tconst", "titles")
 
 
+def person_document_parts(spark: SparkSession, data_dir: str,
+                          max_titles: int = MAX_TITLES_PER_PART) -> DataFrame:
+    """Person documents split so that no document holds more than about ``max_titles`` ids.
+
+    One row per (nconst, part); a person without credits is one part with
+    NULL titles. Only people with very many credits have several parts. Use
+    this form for a collection whose store limits document size: no task
+    ever gathers a prolific person's whole list. Parts stay near
+    ``max_titles`` while credits number at most 10,000 × ``max_titles``; past
+    that, a part holds up to credits / 10,000 ids (the bound on split keys).
+    """
+    t = Tables(spark, data_dir)
+    credits = t.title_principals.select("nconst", "tconst").where(F.col("nconst").isNotNull())
+    parts = collect_in_parts(credits, ["nconst"], F.col("tconst"), "titles", max_titles, hot_threshold=max_titles)
+    people = t.name_basics.select("nconst", "primaryName")
+    return people.join(parts, "nconst", "left").select(
+        "nconst", F.coalesce(F.col("part"), F.lit(0)).cast("bigint").alias("part"), "primaryName", "titles")
+
+
 def build_person_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and write the person collection, one document per nconst."""
+    """Build and write the person collection, one whole document per nconst.
+
+    Gathering is salted for prolific people, but each stored document holds
+    the person's whole list; :func:`person_document_parts` stores bounded parts
+    instead.
+    """
     path = fresh_path(spark, "collections", "people")
     write_collection(person_documents(spark, data_dir), path)
     return read_collection(spark, path, PERSON_DOCUMENT_DDL)
