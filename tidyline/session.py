@@ -73,18 +73,6 @@ def workspace(spark: SparkSession) -> str:
     return base
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure DataFrame.checkpoint() has a shared folder to write to."""
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = workspace(spark) + "/checkpoints"
-    spark.sparkContext.setCheckpointDir(configured)
-    return spark.sparkContext.getCheckpointDir()
-
-
 def fresh_path(spark: SparkSession, *parts: str) -> str:
     """A new, never-used folder below the workspace for one run of one job."""
     return "/".join([workspace(spark), *parts, uuid.uuid4().hex])
