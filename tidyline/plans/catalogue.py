@@ -40,7 +40,8 @@ def refined_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     to their alternate titles and then to their ratings (both joins keep the
     titles' partitioning by id, so the large intermediate result is never
     shuffled again), plus the alternate titles and the ratings that match no
-    title (anti joins that reuse the same shuffles). The rows are exactly
+    title (anti joins against the title ids alone, which shuffle a second time
+    only the narrow alternate-title and rating rows). The rows are exactly
     those of the full joins.
     """
     t = Tables(spark, data_dir)
