@@ -112,3 +112,15 @@ def test_parts_bound_each_document_and_assemble_back(spark):
              for r in assemble_parts(spark.createDataFrame(parts), ["k"], "vs").collect()}
     assert whole["hot"] == sorted(list(range(500)) + [7] * 100)
     assert whole["cold"] == [1, None]
+
+
+def test_skew_helpers_reject_bad_settings(spark):
+    import pytest
+    from tidyline.operators.skew import collect_in_parts
+    df = spark.createDataFrame([("k", 1)], "k STRING, v INT")
+    with pytest.raises(ValueError):
+        skewed_join(df, df, ["k"], salts=0)
+    with pytest.raises(ValueError):
+        skewed_join(df, df, ["k"], how="full")
+    with pytest.raises(ValueError):
+        collect_in_parts(df, ["k"], F.col("v"), "vs", max_elements=0)

@@ -53,6 +53,8 @@ def skewed_join(large: DataFrame, small: DataFrame, on: list[str], how: str = "i
     """
     if how not in {"inner", "left"}:
         raise ValueError("skewed_join supports inner and left joins")
+    if salts < 1:
+        raise ValueError("salts must be at least 1")
     hot = F.broadcast(hot_keys(large, on, hot_threshold).withColumn("__hot", F.lit(True)))
     big = large.join(hot, on, "left")
     big = big.withColumn("__salt", F.when(F.col("__hot"), _row_salt(large, salts)).otherwise(F.lit(0))) \
@@ -76,6 +78,8 @@ def collect_by_key(df: DataFrame, keys: list[str], value: Column, name: str, *,
     hot keys directly (e.g. counted on a cheaper table with at least as many
     rows per key); it must respect the same size bound.
     """
+    if salts < 1:
+        raise ValueError("salts must be at least 1")
     if hot is None:
         hot = hot_keys(df, keys, hot_threshold)
     hot = F.broadcast(hot.select(*keys).withColumn("__hot", F.lit(True)))
@@ -97,6 +101,8 @@ def collect_in_parts(df: DataFrame, keys: list[str], value: Column, name: str, m
     one part (it holds at most ``max(hot_threshold, rows / 10,000)`` values).
     Nothing is merged afterwards, so no task builds a hot key's whole list.
     """
+    if max_elements < 1:
+        raise ValueError("max_elements must be at least 1")
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
     total = df.select(F.count(F.lit(1))).scalar()
     limit = F.greatest(F.lit(hot_threshold).cast("double"), total.cast("double") / F.lit(MAX_HOT_KEYS))
