@@ -82,19 +82,29 @@ FROM b LEFT JOIN c ON c.tconst = b.tconst LEFT JOIN a ON a.titleId = b.tconst
 """
 
 
-def title_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One document per title with its credited people and its alternate titles (not written)."""
+def title_documents(spark: SparkSession, data_dir: str, only: DataFrame | None = None) -> DataFrame:
+    """One document per title with its credited people and its alternate titles (not written).
+
+    ``only`` (one column of title ids) restricts the build to those titles;
+    titles, credits and alternate titles are all narrowed before gathering.
+    """
     t = Tables(spark, data_dir)
-    titles = t.title_basics.select("tconst", "primaryTitle", "titleType").dropDuplicates(["tconst"])
+    titles = t.title_basics.select("tconst", "primaryTitle", "titleType")
     principals = t.title_principals.select("nconst", "tconst", "category")
+    akas = t.title_akas.select("titleId", "region", "title")
+    if only is not None:
+        ids = only.select(F.col(only.columns[0]).alias("tconst")).distinct()
+        titles = titles.join(ids, "tconst", "left_semi")
+        principals = principals.join(ids, "tconst", "left_semi")
+        akas = akas.join(ids, akas["titleId"] == ids["tconst"], "left_semi")
+    titles = titles.dropDuplicates(["tconst"])
     credits = skewed_join(principals, t.name_basics.select("nconst", "primaryName"), ["nconst"])
     # Titles with very many credits, counted on the credits themselves rather than
     # on the joined rows (the join can only drop rows), so the join runs once.
     busy_titles = hot_keys(principals, ["tconst"], DEFAULT_HOT_THRESHOLD)
     with_cast = embed_records(titles, "tconst", credits, "tconst", ["nconst", "primaryName", "category"], "cast",
                               hot=busy_titles)
-    return embed_records(with_cast, "tconst", t.title_akas.select("titleId", "region", "title"), "titleId",
-                         ["region", "title"], "akas")
+    return embed_records(with_cast, "tconst", akas, "titleId", ["region", "title"], "akas")
 
 
 def build_title_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,5 +128,12 @@ def documents_with_cast_member(documents: DataFrame, name: str) -> DataFrame:
 
 
 def titles_with_person_named(spark: SparkSession, data_dir: str, name: str = EXAMPLE_PERSON) -> DataFrame:
-    """Titles whose document embeds a credited person named ``name``."""
-    return documents_with_cast_member(title_documents(spark, data_dir), name)
+    """Titles whose document embeds a credited person named ``name``.
+
+    Only titles with a credit for someone of that name can match, so the
+    documents are built for those titles alone, then tested as documents.
+    """
+    t = Tables(spark, data_dir)
+    named = t.name_basics.where(F.col("primaryName") == name).select("nconst")
+    candidates = t.title_principals.select("nconst", "tconst").join(named, "nconst", "left_semi").select("tconst")
+    return documents_with_cast_member(title_documents(spark, data_dir, only=candidates), name)
