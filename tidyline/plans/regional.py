@@ -233,6 +233,22 @@ def regional_titles_by_genre_string(spark: SparkSession, data_dir: str,
             .select("Director", "Title", "Genre").distinct())
 
 
+REGIONAL_TITLES_OF_DIRECTOR_SQL = """
+SELECT DISTINCT Director, Title FROM bolly_movies WHERE Director = 'Belmi Ramar'
+"""
+
+
+def regional_titles_of_director(spark: SparkSession, data_dir: str, director: str = "Belmi Ramar") -> DataFrame:
+    """Distinct regional films whose unsplit director text equals ``director`` exactly.
+
+    A film with several directors lists them in one text, so it matches only
+    when the whole text equals the name; split_bolly_directors gives the
+    per-director view.
+    """
+    return (Tables(spark, data_dir).bolly_movies.where(F.col("Director") == director)
+            .select("Director", "Title").distinct())
+
+
 DECOMPOSE_BOLLY_MOVIES_SQL = "SELECT Title, Release_Month, Release_Date FROM bolly_movies"
 
 BOLLY_MOVIES_DECOMPOSITION = DecomposeSpec(
