@@ -85,6 +85,7 @@ CASES = [
     (catalogue.director_links_with_people, catalogue.DIRECTOR_LINKS_WITH_PEOPLE_SQL),
     (catalogue.titles_with_runtime_between, catalogue.TITLES_WITH_RUNTIME_BETWEEN_SQL),
     (regional.regional_titles_of_director, regional.REGIONAL_TITLES_OF_DIRECTOR_SQL),
+    (staging.episode_parent_orphans, staging.EPISODE_PARENT_ORPHANS_SQL),
 ]
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidyline.operators.quality import key_multiplicity
+from tidyline.operators.quality import fk_violations, key_multiplicity
 from tidyline.session import fresh_path
 from tidyline.sources.sinks import publish
 from tidyline.sources.delimited import (ACCEPTED, REJECTED, Field, append_by_position, create_typed_table,
@@ -77,3 +77,14 @@ EPISODES_PER_SERIES_SQL = ("SELECT parentTconst AS primary_key, count(*)::BIGINT
 def episodes_per_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit of the loaded episode table: episode rows per parent series (NULL parent included)."""
     return key_multiplicity(load_episode_lines(spark, data_dir), "parentTconst")
+
+
+EPISODE_PARENT_ORPHANS_SQL = (f"SELECT e.* FROM ({LOAD_EPISODE_LINES_SQL}) e "
+                              "WHERE e.parentTconst IS NOT NULL "
+                              "AND NOT EXISTS (SELECT 1 FROM title_basics b WHERE b.tconst = e.parentTconst)")
+
+
+def episode_parent_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loaded episodes whose parent series id names no staged title (the load's foreign-key check)."""
+    episodes = load_episode_lines(spark, data_dir)
+    return fk_violations(episodes, "parentTconst", Tables(spark, data_dir).title_basics, "tconst")
