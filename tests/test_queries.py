@@ -189,3 +189,14 @@ def test_person_document_parts_hold_every_credit_once(spark, odd_dir):
         WHERE p.nconst IN (SELECT nconst FROM name_basics) GROUP BY ALL"""))
     assert {(r.nconst, r.t): r["count"] for r in got.collect()} == want
     assert parts.select(F.max(F.size("titles"))).first()[0] < 200
+
+
+def test_name_lookup_equals_filtering_all_title_documents(spark, odd_dir):
+    all_docs = film_documents.title_documents(spark, odd_dir)
+    names = [r[0] for r in duck_rows(odd_dir, """
+        SELECT n.primaryName FROM title_principals p JOIN name_basics n USING (nconst)
+        GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 3""")] + ["Nobody Of That Name"]
+    for name in names:
+        narrowed = film_documents.titles_with_person_named(spark, odd_dir, name).collect()
+        full = film_documents.documents_with_cast_member(all_docs, name).collect()
+        assert sorted(map(tuple, narrowed)) == sorted(map(tuple, full))
