@@ -86,6 +86,7 @@ CASES = [
     (catalogue.titles_with_runtime_between, catalogue.TITLES_WITH_RUNTIME_BETWEEN_SQL),
     (regional.regional_titles_of_director, regional.REGIONAL_TITLES_OF_DIRECTOR_SQL),
     (staging.episode_parent_orphans, staging.EPISODE_PARENT_ORPHANS_SQL),
+    (order_graph.graph_large_parts, order_graph.GRAPH_LARGE_PARTS_SQL),
 ]
 
 
