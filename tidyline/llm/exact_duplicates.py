@@ -20,8 +20,12 @@ from tidyline.llm.storage import read_table, stored
 from tidyline.session import fresh_path
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
-STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State on disk; without preallocation, which would take megabytes for each of many small partitions.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def normalised(text: Column) -> Column:
@@ -56,14 +60,16 @@ def remember(feed: DataFrame, state_dir: str, out_dir: str) -> None:
     def write(batch: DataFrame, number: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out_dir}/batch={number}")
 
-    before = spark.conf.get(STATE_PROVIDER)
-    spark.conf.set(STATE_PROVIDER, ROCKSDB)
+    before = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
+    for name, value in STATE_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         query = (entries.writeStream.outputMode("update").option("checkpointLocation", state_dir)
                  .trigger(availableNow=True).foreachBatch(write).start())
         query.awaitTermination()
     finally:
-        spark.conf.set(STATE_PROVIDER, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
 def latest_entries(spark: SparkSession, out_dir: str) -> DataFrame:
