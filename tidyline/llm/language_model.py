@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tidyline.llm.storage import read_table, remainder_of_id, stored
 
-BLOCK_CHARS = 16_000_000
+BLOCK_CHARS = 10_000_000
 # Words of text, at the least, for each range of hashes whose counts one task adds up.
 RANGE_WORDS = 1_000_000
 # Weight of a failure arc: after an ordinary arc, and after one this many times likelier than chance.
