@@ -49,7 +49,7 @@ def test_insert_validation_accepts_children_listed_before_parents(spark):
     assert changes.insert_rows(apps, new_apps).where(F.col("id") == "a3").first().rating is None
 
 
-@pytest.mark.parametrize("new_app, review_app", [("a1", "a1"), ("a3", "a9")])
+@pytest.mark.parametrize("new_app, review_app", [("a1", "a1"), ("a3", "a9"), ("a3", None)])
 def test_insert_validation_rejects_duplicate_ids_and_orphans(spark, new_app, review_app):
     apps, reviews = _app_tables(spark)
     new_apps = spark.createDataFrame([(new_app,)], "id STRING")

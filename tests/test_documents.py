@@ -1,12 +1,11 @@
-"""Nesting, keyed documents, document predicates, and hot-key handling."""
+"""Nesting, documents in parts, keyed documents and document predicates."""
 
 import datetime
 
 from pyspark.sql import functions as F
 
-from tidyline.operators.documents import (array_any, embed_records, embed_values, in_mixed, keyed_documents,
-                                          not_equal_null_safe)
-from tidyline.operators.skew import collect_by_key, skewed_join
+from tidyline.operators.documents import (array_any, embed_records, embed_values, gather, gather_in_parts,
+                                          in_mixed, keyed_documents, not_equal_null_safe)
 
 
 def test_childless_parent_gets_null_not_empty_array(spark):
@@ -26,24 +25,9 @@ def test_embed_then_explode_restores_children(spark):
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, children.collect()))
 
 
-def test_salted_gathering_equals_plain_gathering_for_hot_keys(spark):
-    rows = [("hot", i) for i in range(300)] + [("cold", 1), ("cold", None)]
-    df = spark.createDataFrame(rows, "k STRING, v INT")
-    salted = {r.k: sorted(r.vs, key=lambda x: (x is None, x))
-              for r in collect_by_key(df, ["k"], F.col("v"), "vs", hot_threshold=10, salts=8).collect()}
-    assert salted["hot"] == list(range(300))
-    assert salted["cold"] == [1, None]
-
-
-def test_skewed_join_equals_plain_join(spark):
-    big = spark.createDataFrame([("hot", i) for i in range(200)] + [("a", 1), ("b", 2), (None, 3)],
-                                "k STRING, v INT")
-    small = spark.createDataFrame([("hot", "H"), ("a", "A"), (None, "N")], "k STRING, name STRING")
-    for how in ("inner", "left"):
-        got = sorted(map(tuple, skewed_join(big, small, ["k"], how, hot_threshold=5, salts=4).collect()),
-                     key=repr)
-        want = sorted(map(tuple, big.join(small, ["k"], how).collect()), key=repr)
-        assert got == want
+def test_gathering_keeps_copies_and_nulls(spark):
+    df = spark.createDataFrame([("a", 1), ("a", 1), ("a", None)], "k STRING, v INT")
+    assert sorted(gather(df, ["k"], F.col("v"), "vs").first().vs, key=repr) == [1, 1, None]
 
 
 def test_keyed_documents_collapse_ids_and_latest_wins(spark):
@@ -89,38 +73,15 @@ def test_collections_omit_unset_fields_and_read_them_back_as_null(spark):
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, docs.collect()), key=repr)
 
 
-def test_identical_copies_of_a_hot_row_are_spread_over_salts(spark):
-    from tidyline.operators.skew import _row_salt
-    copies = spark.createDataFrame([("hot", 1)] * 400, "k STRING, v INT").repartition(8)
-    salts = {r.s for r in copies.select(_row_salt(copies, 8).alias("s")).collect()}
-    assert len(salts) > 1
-    small = spark.createDataFrame([("hot", "H")], "k STRING, name STRING")
-    joined = skewed_join(copies, small, ["k"], hot_threshold=10, salts=8)
-    assert joined.count() == 400
-    gathered = collect_by_key(copies, ["k"], F.col("v"), "vs", hot_threshold=10, salts=8).first()
-    assert gathered.vs == [1] * 400
-
-
-def test_parts_bound_each_document_and_assemble_back(spark):
-    from tidyline.operators.skew import assemble_parts, collect_in_parts
-    rows = [("hot", i) for i in range(500)] + [("hot", 7)] * 100 + [("cold", 1), ("cold", None)]
-    df = spark.createDataFrame(rows, "k STRING, v INT").repartition(6)
-    parts = collect_in_parts(df, ["k"], F.col("v"), "vs", max_elements=100, hot_threshold=50).collect()
-    hot_parts = [p for p in parts if p.k == "hot"]
-    assert len(hot_parts) == 6 and max(len(p.vs) for p in hot_parts) < 200
-    whole = {r.k: sorted(r.vs, key=lambda x: (x is None, x))
-             for r in assemble_parts(spark.createDataFrame(parts), ["k"], "vs").collect()}
-    assert whole["hot"] == sorted(list(range(500)) + [7] * 100)
-    assert whole["cold"] == [1, None]
-
-
-def test_skew_helpers_reject_bad_settings(spark):
-    import pytest
-    from tidyline.operators.skew import collect_in_parts
-    df = spark.createDataFrame([("k", 1)], "k STRING, v INT")
-    with pytest.raises(ValueError):
-        skewed_join(df, df, ["k"], salts=0)
-    with pytest.raises(ValueError):
-        skewed_join(df, df, ["k"], how="full")
-    with pytest.raises(ValueError):
-        collect_in_parts(df, ["k"], F.col("v"), "vs", max_elements=0)
+def test_parts_are_as_few_as_their_size_allows_and_hold_everything(spark):
+    rows = [("hot", str(i)) for i in range(500)] + [("hot", "7")] * 100 + [("cold", "1"), ("cold", None)]
+    df = spark.createDataFrame(rows, "k STRING, v STRING").repartition(6)
+    parts = gather_in_parts(df, "k", "v", "vs", most=250).collect()
+    assert sorted((p.k, p.part_no, p.n_parts, len(p.vs)) for p in parts) == [
+        ("cold", 1, 1, 2), ("hot", 1, 3, 250), ("hot", 2, 3, 250), ("hot", 3, 3, 100)]
+    assert sorted((p.k, v) for p in parts for v in p.vs if v) == sorted((k, v) for k, v in rows if v)
+
+
+def test_documents_whose_order_is_null_keep_their_fields(spark):
+    df = spark.createDataFrame([("x", 1, None)], "k STRING, v INT, o INT")
+    assert keyed_documents(df, F.col("k"), "o").first().v == 1

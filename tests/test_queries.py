@@ -87,6 +87,10 @@ CASES = [
     (regional.regional_titles_of_director, regional.REGIONAL_TITLES_OF_DIRECTOR_SQL),
     (staging.episode_parent_orphans, staging.EPISODE_PARENT_ORPHANS_SQL),
     (order_graph.graph_large_parts, order_graph.GRAPH_LARGE_PARTS_SQL),
+    (audits.missing_parent_keys, audits.MISSING_PARENT_KEYS_SQL),
+    (regional.people_in_both_catalogues, regional.PEOPLE_IN_BOTH_CATALOGUES_SQL),
+    (appstore.apps_in_category, appstore.APPS_IN_CATEGORY_SQL),
+    (appstore.apps_with_cheap_premium_plan, appstore.APPS_WITH_CHEAP_PREMIUM_PLAN_SQL),
 ]
 
 
@@ -201,3 +205,29 @@ def test_name_lookup_equals_filtering_all_title_documents(spark, odd_dir):
         narrowed = film_documents.titles_with_person_named(spark, odd_dir, name).collect()
         full = film_documents.documents_with_cast_member(all_docs, name).collect()
         assert sorted(map(tuple, narrowed)) == sorted(map(tuple, full))
+
+
+def test_published_text_copies_hold_the_rows_of_their_table_after_a_rerun(spark, odd_dir):
+    for _ in range(2):
+        table = links.split_directors(spark, odd_dir)
+        lines = spark.table("refined_text.directors")
+        assert sorted(r[0] for r in table.toJSON().collect() if "directors" in r[0]) == sorted(
+            r.value for r in lines.collect() if '"directors":null' not in r.value)
+
+
+def test_views_hold_the_rows_of_their_jobs(spark, odd_dir):
+    insights.publish_views(spark, odd_dir)
+    for view, job in (("higher_than_avg_rating", catalogue.titles_above_average), ("region_votes", catalogue.region_votes)):
+        assert sorted(map(repr, spark.table(f"insights.{view}").collect())) == sorted(
+            map(repr, job(spark, odd_dir).collect()))
+
+
+def test_updating_an_app_publishes_the_affected_rows(spark, odd_dir):
+    appstore.update_app_rating(spark, odd_dir)
+    hits = duck_rows(odd_dir, f"SELECT count(*) FROM apps WHERE id = '{appstore.EXAMPLE_APP_ID}'")[0][0]
+    assert spark.table("changes.apps_affected").first().affected == hits
+
+
+def test_trial_run_samples_source_rows(spark, sf_dir):
+    rows = links.split_trial_run(spark, sf_dir).where("link_table = 'directors'").collect()
+    assert len(rows) >= links.DIRECTORS.trial_limit

@@ -50,3 +50,8 @@ def test_plans_use_no_python_and_no_cartesian_product(spark):
     right = spark.createDataFrame([("b",)], "w STRING")
     plan = not_in(left, "v", right, "w").withColumn("x", F.lit(1))._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BatchEvalPython" not in plan
+
+
+def test_equal_values_are_not_above_their_mean(spark):
+    from tidyline.operators.relational import above_mean
+    assert above_mean(spark.createDataFrame([(1.1,)] * 6, "v DOUBLE"), "v").isEmpty()

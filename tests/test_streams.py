@@ -60,3 +60,14 @@ def test_compaction_gives_the_same_counts(spark):
     compacted = sorted(map(tuple, streams.daily_review_counts(spark, out, compactions[-1]).collect()))
     assert compacted == plain
     assert ("c", D(2020, 2, 2), 1, 1) in plain
+
+
+def test_what_a_stopped_attempt_left_behind_does_not_count(spark):
+    base = fresh_path(spark, "test", "stream")
+    landing, out = base + "/landing", base + "/out"
+    spark.createDataFrame(FIRST, DDL).write.parquet(landing)
+    half = spark.createDataFrame([("a", D(2021, 5, 1), 1, 1, 0, "stopped")], streams.PARTIALS_DDL)
+    half.write.partitionBy("batch_id", "attempt").parquet(out + "/counts")
+    streams.start_daily_review_counts(spark, landing, out, base + "/cp").awaitTermination()
+    got = sorted(map(tuple, streams.daily_review_counts(spark, out).collect()))
+    assert got == [("a", D(2021, 5, 1), 2, 2), ("b", D(2021, 6, 1), 1, 0)]

@@ -14,6 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidyline.operators.documents import null_first
+
 
 class ChangeRejected(ValueError):
     """A change set failed validation; nothing was written."""
@@ -59,7 +61,7 @@ def replace_by_key(target: DataFrame, replacements: DataFrame, key: str) -> Data
 def latest_per_key(changes: DataFrame, key: str, order: str) -> DataFrame:
     """The change with the greatest ``order`` value for each key (one row per key)."""
     cols = [c for c in changes.columns if c != key]
-    best = changes.groupBy(key).agg(F.max_by(F.struct(*cols), F.col(order)).alias("__row"))
+    best = changes.groupBy(key).agg(F.max_by(F.struct(*cols), null_first(order)).alias("__row"))
     return best.select(key, *[F.col("__row")[c].alias(c) for c in cols])
 
 
@@ -89,7 +91,7 @@ def validate_insert(states: dict[str, DataFrame], additions: dict[str, DataFrame
     """Check a change set on its final state, raising :class:`ChangeRejected` on any violation.
 
     * every added key of a unique column is new and appears once among the additions;
-    * every added child row names a parent present in the final state.
+    * every added child row names a parent present in the final state; a NULL key names none.
 
     Only the added rows are probed against the (already valid) existing tables,
     so the cost grows with the change set, not with the tables.
@@ -113,8 +115,7 @@ def validate_insert(states: dict[str, DataFrame], additions: dict[str, DataFrame
         parents = states[ref.parent].select(F.col(ref.parent_column).alias("__p"))
         if ref.parent in additions:
             parents = parents.unionByName(additions[ref.parent].select(F.col(ref.parent_column).alias("__p")))
-        orphans = added.where(F.col(ref.child_column).isNotNull()).join(
-            parents, F.col(ref.child_column) == F.col("__p"), "left_anti").count()
+        orphans = added.join(parents, F.col(ref.child_column) == F.col("__p"), "left_anti").count()
         if orphans:
             problems.append(f"{ref.child}.{ref.child_column}: {orphans} rows name no {ref.parent}")
     if problems:

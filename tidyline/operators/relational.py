@@ -34,13 +34,19 @@ def not_in(left: DataFrame, left_col: str, right: DataFrame, right_col: str) ->
     return candidates.join(values, candidates[left_col] == values["__not_in_value"], "left_anti")
 
 
+def exact(column: str) -> Column:
+    """A number as a decimal, whose mean doesn't depend on the order of the rows."""
+    return F.col(column).cast("decimal(28,14)")
+
+
 def above_mean(df: DataFrame, column: str) -> DataFrame:
     """Rows whose ``column`` is strictly above the table-wide mean (NULL ignored).
 
     The mean is an uncorrelated scalar subquery: computed once, then used as a
     literal in the filter, with no join.
     """
-    return df.where(F.col(column) > df.select(F.avg(column)).scalar())
+    value = exact(column)
+    return df.where(value > df.select(F.avg(value)).scalar())
 
 
 def rows_at_max(df: DataFrame, column: str) -> DataFrame:

@@ -17,7 +17,7 @@ from tidyline.operators.documents import embed_records, keyed_documents
 from tidyline.operators.relational import top_k
 from tidyline.session import fresh_path
 from tidyline.sources.documents import read_collection, write_collection
-from tidyline.sources.sinks import cluster_for_lookup, publish, write_table
+from tidyline.sources.sinks import cluster_for_lookup, publish, write_and_publish
 from tidyline.tables import Tables
 
 APP_COLUMNS = ("id", "url", "title", "developer", "developer_link", "icon", "rating", "reviews_count")
@@ -106,6 +106,34 @@ def review_document_id() -> F.Column:
     return composite_key("app_id", "author")
 
 
+APPS_IN_CATEGORY_SQL = """
+SELECT DISTINCT a.id, a.title FROM apps a JOIN app_categories l ON l.app_id = a.id
+JOIN categories c ON c.id = l.category_id WHERE c.title = 'Trust and security'
+"""
+
+
+def apps_in_category(spark: SparkSession, data_dir: str, title: str = "Trust and security") -> DataFrame:
+    """Apps linked to any category with exactly this title, each once."""
+    t = Tables(spark, data_dir)
+    wanted = t.categories.where(F.col("title") == title).select(F.col("id").alias("category_id"))
+    listed = t.app_categories.join(wanted, "category_id", "left_semi").select(F.col("app_id").alias("id"))
+    return t.apps.select("id", "title").join(listed, "id", "left_semi")
+
+
+APPS_WITH_CHEAP_PREMIUM_PLAN_SQL = """
+SELECT a.id, a.title, min(p.price) AS lowest_price FROM apps a JOIN pricing_plans p ON p.app_id = a.id
+WHERE p.title = 'Premium Plan' AND p.price < 12.99::DOUBLE GROUP BY a.id, a.title
+"""
+
+
+def apps_with_cheap_premium_plan(spark: SparkSession, data_dir: str, below: float = 12.99) -> DataFrame:
+    """Apps offering a 'Premium Plan' for less than ``below``, with their lowest such price."""
+    t = Tables(spark, data_dir)
+    plans = t.pricing_plans.where((F.col("title") == "Premium Plan") & (F.col("price") < below))
+    lowest = plans.groupBy(F.col("app_id").alias("id")).agg(F.min("price").alias("lowest_price"))
+    return t.apps.select("id", "title").join(lowest, "id")
+
+
 def build_review_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews as keyed documents (latest posting wins), written as a collection."""
     reviews = Tables(spark, data_dir).app_reviews.select(*REVIEW_COLUMNS)
@@ -242,27 +270,17 @@ def review_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
             .where(F.col("n_rows") >= 2))
 
 
-def approx_distinct_authors_per_app(spark: SparkSession, data_dir: str, rsd: float = 0.02,
-                                    exact_below: int = 1000) -> DataFrame:
+def approx_distinct_authors_per_app(spark: SparkSession, data_dir: str, lg_k: int = 13) -> DataFrame:
     """Review rows and an estimate of distinct non-NULL authors per app.
 
-    A HyperLogLog++ sketch per app (fixed size, merged map-side) estimates
-    the distinct count. Sketches of small sets can still collide, so apps
-    whose estimate is under ``exact_below`` get an exact count from a
-    two-level aggregation restricted to those apps; large apps keep the
-    sketch, with relative standard error ``rsd``.
+    One HyperLogLog sketch per app, merged map-side. Sketches of a few hundred
+    authors are exact; larger ones err by about one percent.
     """
-    reviews = Tables(spark, data_dir).app_reviews.select("app_id", "author")
-    est = reviews.groupBy("app_id").agg(
+    reviews = Tables(spark, data_dir).app_reviews
+    return reviews.groupBy("app_id").agg(
         F.count(F.lit(1)).alias("exact_rows"),
-        F.approx_count_distinct("author", rsd).alias("estimate"))
-    small = est.where(F.col("estimate") < exact_below).select("app_id")
-    exact = (reviews.where(F.col("author").isNotNull()).join(small, "app_id", "left_semi")
-             .select("app_id", "author").distinct().groupBy("app_id").agg(F.count(F.lit(1)).alias("exact")))
-    return est.join(exact, "app_id", "left").select(
-        "app_id", "exact_rows",
-        F.when(F.col("estimate") < exact_below, F.coalesce(F.col("exact"), F.lit(0)))
-        .otherwise(F.col("estimate")).cast("bigint").alias("approx_authors"))
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("author", F.lit(lg_k))), F.lit(0))
+        .cast("bigint").alias("approx_authors"))
 
 
 # ---------------------------------------------------------------- change sets
@@ -291,9 +309,8 @@ def insert_app_with_reviews(spark: SparkSession, data_dir: str, new_apps: DataFr
     changes.validate_insert({"apps": apps, "app_reviews": reviews},
                             {"apps": new_apps, "app_reviews": new_reviews},
                             unique_keys={"apps": "id"}, references=[REVIEWS_TO_APP])
-    new_state_apps = write_table(changes.insert_rows(apps, new_apps), fresh_path(spark, "changes", "apps"))
-    new_state_reviews = write_table(changes.insert_rows(reviews, new_reviews),
-                                    fresh_path(spark, "changes", "app_reviews"))
+    new_state_apps = write_and_publish(changes.insert_rows(apps, new_apps), "changes", "apps")
+    new_state_reviews = write_and_publish(changes.insert_rows(reviews, new_reviews), "changes", "app_reviews")
     added_apps = new_apps.select(F.count(F.lit(1))).scalar()
     added_reviews = new_reviews.select(F.count(F.lit(1))).scalar()
     return union_all([_change_row(new_state_apps, "apps", "inserted", added_apps),
@@ -311,17 +328,15 @@ FROM apps
 def update_app_rating(spark: SparkSession, data_dir: str, app_id: str = EXAMPLE_APP_ID) -> DataFrame:
     """Halve one app's rating and set its review count to 2; returns the new apps state.
 
-    The new state is written to a new location; the affected-row count is
-    stored beside it as a one-row report table (``<state>_affected``).
+    The new state is published as ``changes.apps`` and the number of affected
+    rows, a one-row table, as ``changes.apps_affected``.
     """
     apps = Tables(spark, data_dir).apps
     hit = F.col("id") == app_id
     new_state = changes.update_where(apps, hit, {"rating": F.col("rating") / 2,
                                                  "reviews_count": F.lit(2)})
-    path = fresh_path(spark, "changes", "apps")
-    stored = write_table(new_state, path)
-    write_table(_count_row(apps.where(hit), "apps", "affected"), path + "_affected")
-    return stored
+    write_and_publish(_count_row(apps.where(hit), "apps", "affected"), "changes", "apps_affected")
+    return write_and_publish(new_state, "changes", "apps")
 
 
 DELETE_APP_CASCADE_SQL = f"""
@@ -341,7 +356,7 @@ def delete_app_cascade(spark: SparkSession, data_dir: str, app_id: str = EXAMPLE
     new_states = changes.delete_cascade(states, "apps", "id", keys, [REVIEWS_TO_APP])
     parts = []
     for name in ("apps", "app_reviews"):
-        stored = write_table(new_states[name], fresh_path(spark, "changes", name))
+        stored = write_and_publish(new_states[name], "changes", name)
         before = states[name].select(F.count(F.lit(1))).scalar()
         parts.append(stored.agg(F.count(F.lit(1)).alias("rows_after")).select(
             F.lit(name).alias("table_name"), (before - F.col("rows_after")).alias("deleted"), "rows_after"))

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from tidyline.functions.casting import parse_whole_number
 from tidyline.functions.fingerprint import with_fingerprint
 from tidyline.operators import quality
-from tidyline.operators.relational import above_mean, not_in, top_k, top_k_frequent
-from tidyline.operators.skew import skewed_join
+from tidyline.operators.normalize import split_explode
+from tidyline.operators.relational import above_mean, exact, not_in, top_k, top_k_frequent
 from tidyline.plans import links
 from tidyline.plans.sql_links import (REFINED_TITLES_SQL, SPLIT_DIRECTORS_SQL, SPLIT_GENRES_SQL,
                                       SPLIT_PROFESSIONS_SQL, SPLIT_WRITERS_SQL)
@@ -110,7 +110,7 @@ def top_rated_titles(spark: SparkSession, data_dir: str, k: int = 10) -> DataFra
 TITLES_ABOVE_AVERAGE_SQL = f"""
 WITH refined AS ({REFINED_TITLES_SQL})
 SELECT tconst, primaryTitle, averageRating FROM refined
-WHERE averageRating > (SELECT avg(averageRating) FROM refined)
+WHERE averageRating::DECIMAL(28,14) > (SELECT avg(averageRating::DECIMAL(28,14)) FROM refined)
 """
 
 
@@ -136,7 +136,7 @@ def region_votes(spark: SparkSession, data_dir: str, threshold: int = 1_000_000)
 
 RATING_SUMMARY_SQL = f"""
 WITH refined AS ({REFINED_TITLES_SQL})
-SELECT round(avg(averageRating), 10) AS avg_rating, max(averageRating) AS max_rating,
+SELECT avg(averageRating::DECIMAL(28,14)) AS avg_rating, max(averageRating) AS max_rating,
        count(averageRating)::BIGINT AS rated_rows
 FROM refined
 """
@@ -145,12 +145,11 @@ FROM refined
 def rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and maximum average rating over the refined titles, and the rated row count.
 
-    The mean is rounded to 10 decimals: a floating-point sum depends on the
-    order rows are added in, so unrounded last digits would change with the
-    partitioning of the data.
+    The mean is that of decimals: a floating-point sum would depend on the
+    order rows are added in, and so on the partitioning of the data.
     """
     refined = refined_titles(spark, data_dir)
-    return refined.agg(F.round(F.avg("averageRating"), 10).alias("avg_rating"),
+    return refined.agg(F.avg(exact("averageRating")).cast("double").alias("avg_rating"),
                        F.max("averageRating").alias("max_rating"),
                        F.count("averageRating").alias("rated_rows"))
 
@@ -182,9 +181,8 @@ def names_not_pure_actors(spark: SparkSession, data_dir: str, profession: str =
     :func:`tidyline.operators.relational.not_in`).
     """
     people = Tables(spark, data_dir).name_basics
-    professions = links.split_links(spark, data_dir, links.PRIMARY_PROFESSIONS)
-    holders = (professions.where(F.col("primaryProfession") == profession).select("nconst")
-               .join(people.select("nconst", "primaryName"), "nconst").select("primaryName"))
+    professions = split_explode(people, ["primaryName"], "primaryProfession")
+    holders = professions.where(F.col("primaryProfession") == profession).select("primaryName")
     return not_in(people.select("primaryName"), "primaryName", holders, "primaryName")
 
 
@@ -310,13 +308,13 @@ FROM title_principals p JOIN name_basics n ON p.nconst = n.nconst
 def credits_with_people(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every credit with its person's name (inner join: orphan credits are absent).
 
-    A few people hold a large share of all credits, so the join spreads the
-    rows of those hot people over several tasks.
+    A few people hold a large share of all credits; adaptive execution splits
+    their partitions.
     """
     t = Tables(spark, data_dir)
     credits = t.title_principals.select("tconst", "ordering", "nconst", "category")
     people = t.name_basics.select("nconst", "primaryName")
-    return skewed_join(credits, people, ["nconst"]).select(
+    return credits.join(people, "nconst").select(
         "tconst", "ordering", "nconst", "category", "primaryName")
 
 
@@ -388,7 +386,7 @@ def director_links_with_people(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     directors = links.split_links(spark, data_dir, links.DIRECTORS)
     people = Tables(spark, data_dir).name_basics.select(F.col("nconst").alias("directors"), "primaryName")
-    return skewed_join(directors, people, ["directors"]).select("tconst", "directors", "primaryName")
+    return directors.join(people, "directors").select("tconst", "directors", "primaryName")
 
 
 TITLES_WITH_RUNTIME_BETWEEN_SQL = f"""

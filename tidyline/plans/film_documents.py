@@ -1,8 +1,8 @@
 """Film documents: people with their credited titles, titles with cast and alternate titles.
 
-Credits are very unevenly spread (one archive-footage regular can hold a
-tenth of them), so the credit bridge join and the per-person gathering both
-split hot keys over several tasks before assembling a document.
+Credits are very unevenly spread: one archive-footage regular can hold a tenth
+of them. Adaptive execution splits such a person's rows in joins; a whole
+document is still put together in one task, which ``person_document_parts`` avoids.
 """
 
 from __future__ import annotations
@@ -10,15 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyline.operators.documents import array_any, embed_records, embed_values
-from tidyline.operators.skew import DEFAULT_HOT_THRESHOLD, collect_in_parts, hot_keys, skewed_join
+from tidyline.operators.documents import array_any, embed_records, embed_values, gather_in_parts
 from tidyline.session import fresh_path
 from tidyline.sources.documents import read_collection, write_collection
 from tidyline.tables import Tables
 
 PERSON_DOCUMENT_DDL = "nconst STRING, primaryName STRING, titles ARRAY<STRING>"
 # Largest number of title ids stored in one person document part.
-MAX_TITLES_PER_PART = 100_000
+MAX_TITLES_PER_PART = 1000
 TITLE_DOCUMENT_DDL = ("tconst STRING, primaryTitle STRING, titleType STRING, "
                       "cast ARRAY<STRUCT<nconst: STRING, primaryName: STRING, category: STRING>>, "
                       "akas ARRAY<STRUCT<region: STRING, title: STRING>>")
@@ -40,31 +39,30 @@ def person_documents(spark: SparkSession, data_dir: str) -> DataFrame:
                         "tconst", "titles")
 
 
-def person_document_parts(spark: SparkSession, data_dir: str,
-                          max_titles: int = MAX_TITLES_PER_PART) -> DataFrame:
-    """Person documents split so that no document holds more than about ``max_titles`` ids.
+PERSON_PART_DDL = "nconst STRING, part_no BIGINT, n_parts BIGINT, primaryName STRING, titles ARRAY<STRING>"
 
-    One row per (nconst, part); a person without credits is one part with
-    NULL titles. Only people with very many credits have several parts. Use
-    this form for a collection whose store limits document size: no task
-    ever gathers a prolific person's whole list. Parts stay near
-    ``max_titles`` while credits number at most 10,000 × ``max_titles``; past
-    that, a part holds up to credits / 10,000 ids (the bound on split keys).
+
+def person_document_parts(spark: SparkSession, data_dir: str, max_titles: int = MAX_TITLES_PER_PART) -> DataFrame:
+    """Write person documents in parts of at most ``max_titles`` titles, for stores that cap a document's size.
+
+    A person without credits is one part with NULL titles.
     """
     t = Tables(spark, data_dir)
-    credits = t.title_principals.select("nconst", "tconst").where(F.col("nconst").isNotNull())
-    parts = collect_in_parts(credits, ["nconst"], F.col("tconst"), "titles", max_titles, hot_threshold=max_titles)
-    people = t.name_basics.select("nconst", "primaryName")
-    return people.join(parts, "nconst", "left").select(
-        "nconst", F.coalesce(F.col("part"), F.lit(0)).cast("bigint").alias("part"), "primaryName", "titles")
+    parts = gather_in_parts(t.title_principals.where(F.col("nconst").isNotNull()), "nconst", "tconst", "titles",
+                            max_titles)
+    documents = t.name_basics.select("nconst", "primaryName").join(parts, "nconst", "left").select(
+        "nconst", F.coalesce("part_no", F.lit(1)).alias("part_no"), F.coalesce("n_parts", F.lit(1)).alias("n_parts"),
+        "primaryName", "titles")
+    path = fresh_path(spark, "collections", "people_in_parts")
+    write_collection(documents, path)
+    return read_collection(spark, path, PERSON_PART_DDL)
 
 
 def build_person_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and write the person collection, one whole document per nconst.
 
-    Gathering is salted for prolific people, but each stored document holds
-    the person's whole list; :func:`person_document_parts` stores bounded parts
-    instead.
+    Each stored document holds the person's whole list;
+    :func:`person_document_parts` stores bounded parts instead.
     """
     path = fresh_path(spark, "collections", "people")
     write_collection(person_documents(spark, data_dir), path)
@@ -98,12 +96,8 @@ def title_documents(spark: SparkSession, data_dir: str, only: DataFrame | None =
         principals = principals.join(ids, "tconst", "left_semi")
         akas = akas.join(ids, akas["titleId"] == ids["tconst"], "left_semi")
     titles = titles.dropDuplicates(["tconst"])
-    credits = skewed_join(principals, t.name_basics.select("nconst", "primaryName"), ["nconst"])
-    # Titles with very many credits, counted on the credits themselves rather than
-    # on the joined rows (the join can only drop rows), so the join runs once.
-    busy_titles = hot_keys(principals, ["tconst"], DEFAULT_HOT_THRESHOLD)
-    with_cast = embed_records(titles, "tconst", credits, "tconst", ["nconst", "primaryName", "category"], "cast",
-                              hot=busy_titles)
+    credits = principals.join(t.name_basics.select("nconst", "primaryName"), "nconst")
+    with_cast = embed_records(titles, "tconst", credits, "tconst", ["nconst", "primaryName", "category"], "cast")
     return embed_records(with_cast, "tconst", akas, "titleId", ["region", "title"], "akas")
 
 

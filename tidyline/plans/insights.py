@@ -15,22 +15,23 @@ from tidyline.frames import union_all
 from tidyline.sources.sinks import ensure_namespace
 from tidyline.tables import table_path
 
-_REFINED = """
-SELECT b.tconst, b.primaryTitle, r.averageRating, r.numVotes, a.region
-FROM parquet.`{title_basics}` b
-FULL OUTER JOIN parquet.`{title_akas}` a ON b.tconst = a.titleId
-FULL OUTER JOIN parquet.`{title_ratings}` r ON r.tconst = b.tconst
+# Titles with a rating, once for each alternate title; ratings of unknown titles too.
+_RATED = """
+SELECT t.tconst, t.primaryTitle, r.averageRating, r.numVotes, t.region
+FROM parquet.`{title_ratings}` r
+LEFT JOIN (SELECT b.tconst, b.primaryTitle, a.region FROM parquet.`{title_basics}` b
+           LEFT JOIN parquet.`{title_akas}` a ON b.tconst = a.titleId) t ON r.tconst = t.tconst
 """
 
 # View name and its Spark SQL, with {table} placeholders for staged table locations.
 INSIGHT_VIEWS = {
     "higher_than_avg_rating": f"""
-WITH refined AS ({_REFINED})
-SELECT tconst, primaryTitle, averageRating FROM refined
-WHERE averageRating > (SELECT avg(averageRating) FROM refined)""",
+WITH rated AS ({_RATED})
+SELECT tconst, primaryTitle, averageRating FROM rated
+WHERE CAST(averageRating AS DECIMAL(28, 14)) > (SELECT avg(CAST(averageRating AS DECIMAL(28, 14))) FROM rated)""",
     "region_votes": f"""
-WITH refined AS ({_REFINED})
-SELECT region, CAST(sum(numVotes) AS BIGINT) AS total_votes FROM refined
+WITH rated AS ({_RATED})
+SELECT region, CAST(sum(numVotes) AS BIGINT) AS total_votes FROM rated
 GROUP BY region HAVING sum(numVotes) > 1000000""",
     "regional_primary_prof": """
 SELECT DISTINCT a.Name, p.primaryProfession

@@ -40,7 +40,7 @@ def split_links(spark: SparkSession, data_dir: str, spec: SplitSpec) -> DataFram
 
 
 def write_links(spark: SparkSession, data_dir: str, spec: SplitSpec, layer: str = "refined") -> DataFrame:
-    """Run one split job, write its link table and its JSON-lines copy, publish ``layer.name``.
+    """Run one split job; publish its link table as ``layer.name``, its JSON lines as ``layer_text.name``.
 
     Every run writes new folders and then re-points the published name, so a
     rerun after an interrupted run never mixes in rows of the earlier attempt.
@@ -48,6 +48,7 @@ def write_links(spark: SparkSession, data_dir: str, spec: SplitSpec, layer: str
     table = fresh_path(spark, layer, spec.name)
     text = fresh_path(spark, layer + "_text", spec.name)
     fan_out(split_links(spark, data_dir, spec), table, text, ddl=spec.ddl)
+    publish(spark, layer + "_text", spec.name, text, kind="text")
     return publish(spark, layer, spec.name, table)
 
 
@@ -93,14 +94,13 @@ def split_trial_run(spark: SparkSession, data_dir: str, layer: str = "trial") ->
 
     The sample is taken before splitting (``trial_limit`` source rows: 250,
     or 50 for cast), split, and logged as JSON-lines text next to a table.
-    The sample is the first rows by key and list, a per-partition top-N, so a
-    recomputed partition yields the same sample. Returns the split rows of
+    The text copy is made from the stored table, so both hold one sample. Returns the split rows of
     every trial job with the job's name.
     """
     parts = []
     for spec in (DIRECTORS, TITLE_CAST):
         source = read_table(spark, data_dir, spec.source)
-        sample = source.orderBy(*spec.keys, spec.column).limit(spec.trial_limit)
+        sample = source.limit(spec.trial_limit)
         rows = run_split(sample, spec)
         stored = fan_out(rows, fresh_path(spark, layer, spec.name),
                          fresh_path(spark, layer + "_text", spec.name), ddl=spec.ddl)

@@ -8,14 +8,13 @@ a DataFrame, so it runs the same on a stored collection or a derived one.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidyline.operators import changes
 from tidyline.operators.documents import array_has, in_mixed, not_equal_null_safe
 from tidyline.operators.relational import top_k
+from tidyline.sources.sinks import write_and_publish
 
 PRODUCT_DDL = "_id BIGINT, name STRING, brand STRING, kind STRING, tags ARRAY<STRING>, modified_t BIGINT"
 
@@ -75,12 +74,11 @@ def remove_where(docs: DataFrame, predicate) -> DataFrame:
 def remove_and_count(docs: DataFrame, predicate) -> tuple[DataFrame, int]:
     """Documents left after removing those matching ``predicate``, and how many were removed.
 
-    The count is one aggregate (documents matching the predicate), logged as well.
+    The count is also published, as the one-row table ``changes.products_removed``.
     """
-    remaining = remove_where(docs, predicate)
-    removed = docs.select(F.count_if(F.coalesce(predicate, F.lit(False)))).first()[0]
-    logging.getLogger("tidyline.products").info("removed %d product documents", removed)
-    return remaining, removed
+    report = docs.agg(F.count_if(F.coalesce(predicate, F.lit(False))).alias("removed"))
+    removed = write_and_publish(report, "changes", "products_removed").first()["removed"]
+    return remove_where(docs, predicate), removed
 
 
 def removed_count(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -268,3 +268,16 @@ def decompose_bolly_movies(spark: SparkSession, data_dir: str, layer: str = "ref
     for column, table in names.items():
         write_and_publish(pieces[column], layer, table)
     return write_and_publish(pieces["entity"], layer, "bolly_movies")
+
+
+PEOPLE_IN_BOTH_CATALOGUES_SQL = """
+SELECT DISTINCT n.primaryName, n.primaryProfession FROM name_basics n JOIN bolly_actors a ON a.Name = n.primaryName
+WHERE n.primaryProfession = 'actor'
+"""
+
+
+def people_in_both_catalogues(spark: SparkSession, data_dir: str, profession: str = "actor") -> DataFrame:
+    """Regional actors who are catalogue people with ``profession`` as their only one, each name once."""
+    t = Tables(spark, data_dir)
+    people = t.name_basics.where(F.col("primaryProfession") == profession).select("primaryName", "primaryProfession")
+    return people.join(t.bolly_actors.select(F.col("Name").alias("primaryName")), "primaryName", "left_semi").distinct()

@@ -67,8 +67,9 @@ def ensure_namespace(spark: SparkSession, namespace: str) -> None:
 
 
 def publish(spark: SparkSession, namespace: str, name: str, path: str,
-            columns: list[str] | None = None, partition: tuple[str, str] | None = None) -> DataFrame:
-    """Point the name ``namespace.name`` at the Parquet table stored at ``path``.
+            columns: list[str] | None = None, partition: tuple[str, str] | None = None,
+            kind: str = "parquet") -> DataFrame:
+    """Point the name ``namespace.name`` at the table stored at ``path`` as ``kind`` (parquet or text).
 
     ``columns`` narrows the view; ``partition`` = (column, value) keeps one
     partition (pruned at read time, and valid even when it holds no rows).
@@ -78,7 +79,7 @@ def publish(spark: SparkSession, namespace: str, name: str, path: str,
     ensure_namespace(spark, namespace)
     selected = ", ".join(f"`{c}`" for c in columns) if columns else "*"
     where = f" WHERE `{partition[0]}` = '{partition[1]}'" if partition else ""
-    spark.sql(f"CREATE OR REPLACE VIEW `{namespace}`.`{name}` AS SELECT {selected} FROM parquet.`{path}`{where}")
+    spark.sql(f"CREATE OR REPLACE VIEW `{namespace}`.`{name}` AS SELECT {selected} FROM {kind}.`{path}`{where}")
     return spark.table(f"`{namespace}`.`{name}`")
 
 

@@ -9,15 +9,17 @@ nothing:
 * ingestion drops whole-row copies within the batch and against rows already
   stored, looking only at the stored posting periods (months by default)
   the batch touches (partition pruning), then appends;
-* daily counts are written as per-batch partial counts, one partition per
-  batch id, skipped when that batch's partition is already stored; the
-  counts table is their sum, so a row arriving months late simply adds to
-  its day. No unbounded streaming state is kept in either job, and no
-  stored file is ever rewritten.
+* daily counts are written as partial counts of each batch. Every attempt at
+  a batch writes a partition of its own, and one small file then commits it;
+  readers see committed attempts only, so what a stopped attempt left behind
+  doesn't count. The counts table is the partials' sum, so a row arriving
+  months late simply adds to its day. No unbounded streaming state is kept in
+  either job, and no stored file is ever rewritten.
 """
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,8 +54,10 @@ def _append_new_rows(table_dir: str, grain: str):
         spark = batch.sparkSession
         period = F.col("posted_at") if grain == "day" else F.trunc("posted_at", "month")
         rows = batch.select(*REVIEW_COLUMNS).dropDuplicates().withColumn(PERIOD, period)
-        periods = rows.select(PERIOD).distinct()
-        stored = spark.read.schema(_stored_schema()).parquet(table_dir).join(periods, PERIOD, "left_semi")
+        # A few hundred periods at most; as a list of values they choose the folders to read.
+        periods = [row[PERIOD] for row in rows.select(PERIOD).distinct().collect()]
+        touched = F.col(PERIOD).isin([p for p in periods if p]) | (F.lit(None in periods) & F.col(PERIOD).isNull())
+        stored = spark.read.schema(_stored_schema()).parquet(table_dir).where(touched)
         same = reduce(lambda a, b: a & b, [rows[c].eqNullSafe(stored[c]) for c in (*REVIEW_COLUMNS, PERIOD)])
         fresh = rows.join(stored, same, "left_anti")
         fresh.write.mode("append").partitionBy(PERIOD).parquet(table_dir)
@@ -82,29 +86,43 @@ def start_review_ingest(spark: SparkSession, landing_dir: str, table_dir: str, c
 def _write_partials(partials_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        stored = spark.read.schema(StructType.fromDDL(PARTIALS_DDL)).parquet(partials_dir)
-        if stored.where(F.col("batch_id") == batch_id).limit(1).count():
+        if not _commits(spark, partials_dir).where(F.col("batch_id") == batch_id).isEmpty():
             return
+        attempt = uuid.uuid4().hex
         counts = batch.groupBy("app_id", "posted_at").agg(
             F.count(F.lit(1)).alias("n_reviews"), F.count("rating").alias("n_rated"))
-        (counts.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append")
-         .partitionBy("batch_id").parquet(partials_dir))
+        (counts.withColumns({"batch_id": F.lit(batch_id).cast("bigint"), "attempt": F.lit(attempt)})
+         .write.mode("append").partitionBy("batch_id", "attempt").parquet(f"{partials_dir}/counts"))
+        spark.createDataFrame([(batch_id, attempt)], COMMITS_DDL).coalesce(1).write.mode("append").parquet(
+            f"{partials_dir}/commits")
     return write
 
 
+def _commits(spark: SparkSession, partials_dir: str) -> DataFrame:
+    return spark.read.schema(StructType.fromDDL(COMMITS_DDL)).parquet(f"{partials_dir}/commits")
+
+
+def committed_partials(spark: SparkSession, partials_dir: str) -> DataFrame:
+    """The partial counts of every finished batch."""
+    partials = spark.read.schema(StructType.fromDDL(PARTIALS_DDL)).parquet(f"{partials_dir}/counts")
+    return partials.join(_commits(spark, partials_dir), ["batch_id", "attempt"], "left_semi")
+
+
 def start_daily_review_counts(spark: SparkSession, landing_dir: str, partials_dir: str, checkpoint_dir: str, *,
                               max_files_per_trigger: int | None = None,
                               available_now: bool = True) -> StreamingQuery:
     """Start maintaining per-batch partial review counts per (app, day)."""
     spark.createDataFrame([], StructType.fromDDL(PARTIALS_DDL)).write.mode("append") \
-        .partitionBy("batch_id").parquet(partials_dir)
+        .partitionBy("batch_id", "attempt").parquet(f"{partials_dir}/counts")
+    spark.createDataFrame([], StructType.fromDDL(COMMITS_DDL)).write.mode("append").parquet(f"{partials_dir}/commits")
     writer = (review_stream(spark, landing_dir, max_files_per_trigger).writeStream
               .foreachBatch(_write_partials(partials_dir)).option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-PARTIALS_DDL = "app_id STRING, posted_at DATE, n_reviews BIGINT, n_rated BIGINT, batch_id BIGINT"
+PARTIALS_DDL = "app_id STRING, posted_at DATE, n_reviews BIGINT, n_rated BIGINT, batch_id BIGINT, attempt STRING"
+COMMITS_DDL = "batch_id BIGINT, attempt STRING"
 
 
 COMPACTED_DDL = "app_id STRING, posted_at DATE, n_reviews BIGINT, n_rated BIGINT, upto_batch BIGINT"
@@ -122,7 +140,7 @@ def daily_review_counts(spark: SparkSession, partials_dir: str, compacted_dir: s
     the totals stored there are combined with only the partials of later
     batches; the batch-id filter prunes the older partitions at read time.
     """
-    partials = spark.read.schema(StructType.fromDDL(PARTIALS_DDL)).parquet(partials_dir)
+    partials = committed_partials(spark, partials_dir)
     counts = partials.select("app_id", "posted_at", "n_reviews", "n_rated")
     if compacted_dir:
         compacted = spark.read.schema(StructType.fromDDL(COMPACTED_DDL)).parquet(compacted_dir)
@@ -143,7 +161,7 @@ def compact_daily_review_counts(spark: SparkSession, partials_dir: str, compacte
     partials. ``previous_dir`` continues from an earlier compaction. Nothing
     is deleted: older folders stay until a retention job removes them.
     """
-    partials = spark.read.schema(StructType.fromDDL(PARTIALS_DDL)).parquet(partials_dir)
+    partials = committed_partials(spark, partials_dir)
     upto = partials.select(F.max("batch_id")).first()[0]
     upto = -1 if upto is None else upto
     included = partials.where(F.col("batch_id") <= upto)
