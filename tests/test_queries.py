@@ -1,5 +1,7 @@
 """Library queries over the staged tables, compared with their reference SQL on DuckDB."""
 
+import json
+
 import pytest
 
 from tests.oracle import assert_matches_sql, duck_rows
@@ -210,9 +212,9 @@ def test_name_lookup_equals_filtering_all_title_documents(spark, odd_dir):
 def test_published_text_copies_hold_the_rows_of_their_table_after_a_rerun(spark, odd_dir):
     for _ in range(2):
         table = links.split_directors(spark, odd_dir)
-        lines = spark.table("refined_text.directors")
-        assert sorted(r[0] for r in table.toJSON().collect() if "directors" in r[0]) == sorted(
-            r.value for r in lines.collect() if '"directors":null' not in r.value)
+        lines = [json.loads(r.value) for r in spark.table("refined_text.directors").collect()]
+        assert sorted(map(repr, ((x.get("tconst"), x.get("directors")) for x in lines))) == sorted(
+            repr(tuple(r)) for r in table.collect())
 
 
 def test_views_hold_the_rows_of_their_jobs(spark, odd_dir):
