@@ -103,7 +103,12 @@ class Discriminant:
 
 def learn(labelled: DataFrame) -> Discriminant | None:
     """Fit to documents (text, quality 0 or 1), all of them; None unless both labels occur."""
-    rows = with_statistics(labelled.where("quality in (0, 1)").select("quality", "text"))
+    return fit(with_statistics(labelled.select("quality", "text")))
+
+
+def fit(rows: DataFrame) -> Discriminant | None:
+    """Fit to rows of (statistics, quality 0 or 1); None unless both labels occur."""
+    rows = rows.where("quality in (0, 1)")
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -147,7 +152,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document, with a model that learns from four fifths of the labels."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, data_dir, "labels").groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    model = learn(docs.where(remainder_of_id("doc_id", 5) != 0).join(labels, "doc_id"))
+    # Joined by their statistics, so that no text is shuffled.
+    model = fit(with_statistics(docs.where(remainder_of_id("doc_id", 5) != 0)).join(labels, "doc_id"))
     held_out = F.coalesce(remainder_of_id("doc_id", 5) == 0, F.lit(False)).alias("held_out")
     return score(docs.select("doc_id", held_out, "text"), model).withColumn(
         "predicted", (F.col("score") >= THRESHOLD).cast("int"))
