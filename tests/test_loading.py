@@ -91,7 +91,7 @@ def test_inferred_csv_gets_types_and_identifier_names(spark):
     write_csv(df, path)
     back = read_csv_inferred(spark, path)
     assert back.columns == ["Name", "Height_in_cm_", "x_y"]
-    assert dict(back.dtypes)["Height_in_cm_"] == "int"
+    assert dict(back.dtypes)["Height_in_cm_"] == "bigint"
     assert legal_name("Debut(as lead role)") == "Debut_as_lead_role_"
 
 
@@ -103,3 +103,17 @@ def test_a_clean_load_publishes_an_empty_reject_view(spark):
         .write.parquet(folder + "/episode_lines.parquet")
     assert load_episode_lines(spark, folder).count() == 1
     assert spark.table("staging.title_episode_rejects").count() == 0
+
+
+def test_types_are_inferred_from_every_field(spark):
+    from tidyline.plans.staging import load_inferred_csv
+    path = fresh_path(spark, "test", "typed")
+    # Made-up fields: each column but the first has one that decides its type.
+    rows = [("7", "1", "1", "9223372036854775807", None, "2020-01-01")] * 3 + [
+        ("-7", "1.5", "x", "9223372036854775808", None, None), (None, "NaN", None, None, None, None)]
+    write_csv(spark.createDataFrame(rows, "`a b` STRING, c STRING, d STRING, e STRING, f STRING, g STRING"), path)
+    report = load_inferred_csv(spark, {"made_up": path}).collect()
+    assert sorted(map(tuple, report)) == [
+        ("made_up", 1, "a_b", "BIGINT", 4), ("made_up", 2, "c", "DOUBLE", 5), ("made_up", 3, "d", "STRING", 4),
+        ("made_up", 4, "e", "DOUBLE", 4), ("made_up", 5, "f", "STRING", 0), ("made_up", 6, "g", "STRING", 3)]
+    assert spark.table("staging.made_up").count() == 5

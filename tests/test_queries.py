@@ -93,6 +93,9 @@ CASES = [
     (regional.people_in_both_catalogues, regional.PEOPLE_IN_BOTH_CATALOGUES_SQL),
     (appstore.apps_in_category, appstore.APPS_IN_CATEGORY_SQL),
     (appstore.apps_with_cheap_premium_plan, appstore.APPS_WITH_CHEAP_PREMIUM_PLAN_SQL),
+    (appstore.build_listing_documents, appstore.BUILD_LISTING_DOCUMENTS_SQL),
+    (regional.enrich_regional_films, regional.ENRICH_REGIONAL_FILMS_SQL),
+    (staging.season_ratings, staging.SEASON_RATINGS_SQL),
 ]
 
 
@@ -233,3 +236,43 @@ def test_updating_an_app_publishes_the_affected_rows(spark, odd_dir):
 def test_trial_run_samples_source_rows(spark, sf_dir):
     rows = links.split_trial_run(spark, sf_dir).where("link_table = 'directors'").collect()
     assert len(rows) >= links.DIRECTORS.trial_limit
+
+
+def _edits(a: str, b: str) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        above, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            above, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, above + (x != y))
+    return row[-1]
+
+
+def test_similar_names_are_those_one_edit_apart(spark, tmp_path):
+    # Made-up names around one-character differences.
+    regional_names = ["Ana Ko", "Bo", "", "Éla Ruiz", "Bo"]
+    catalogue_names = ["anako", "Ana Koo", "An Ko", "Ana Ka", "Aan Ko", "B", "Bob", "Bobb", "x", "", "Ela Ruiz", "éla ruíz"]
+    people = [(f"nm{i}", name) for i, name in enumerate(catalogue_names)]
+    spark.createDataFrame([(n,) for n in regional_names], "Name STRING").write.parquet(f"{tmp_path}/bolly_actors.parquet")
+    spark.createDataFrame([("Bo",)], "Name STRING").write.parquet(f"{tmp_path}/bolly_actresses.parquet")
+    spark.createDataFrame(people, "nconst STRING, primaryName STRING").write.parquet(f"{tmp_path}/name_basics.parquet")
+
+    def plain(name):
+        return name.lower().replace(" ", "")
+
+    want = sorted((r, i, n, _edits(plain(r), plain(n))) for r in set(regional_names) for i, n in people
+                  if _edits(plain(r), plain(n)) <= 1)
+    assert sorted(map(tuple, regional.match_people_by_similar_name(spark, str(tmp_path)).collect())) == want
+
+
+def test_degrees_of_separation_equal_a_breadth_first_search(spark, odd_dir):
+    cast, films = {}, {}
+    for person, title in duck_rows(odd_dir, "SELECT DISTINCT nconst, tconst FROM title_principals"):
+        cast.setdefault(title, set()).add(person)
+        films.setdefault(person, set()).add(title)
+    want, last = {max(films): 0}, {max(films)}
+    while last:
+        near = {p for q in last for t in films[q] for p in cast[t]} - want.keys()
+        want |= dict.fromkeys(near, max(want.values()) + 1)
+        last = near
+    got = {r.nconst: r.distance for r in catalogue.degrees_of_separation(spark, odd_dir).collect()}
+    assert got == {person: want.get(person) for person in films}

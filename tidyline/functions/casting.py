@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
 MINUS_DIGITS = r"^-?[0-9]+\z"
+ANY_NUMBER = r"^([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|[+-]?Infinity)\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -23,16 +24,3 @@ def parse_whole_number(col: Column | str, type_name: str = "bigint",
     """The value as a whole number when it is an optional sign and ASCII digits, else NULL."""
     c = _col(col)
     return F.when(c.rlike(pattern), c.try_cast(type_name))
-
-
-def is_valid_int_field(col: Column | str, null_marker: str = "\\N") -> Column:
-    """True when a raw integer field is the NULL marker, empty, or a 32-bit integer."""
-    c = _col(col)
-    parsed = F.when(c.rlike(MINUS_DIGITS), c.try_cast("int"))
-    return c.isNull() | (c == F.lit(null_marker)) | (c == F.lit("")) | parsed.isNotNull()
-
-
-def parse_int_field(col: Column | str, null_marker: str = "\\N") -> Column:
-    """A raw integer field as INT: the NULL marker and '' are NULL."""
-    c = _col(col)
-    return F.when(c.rlike(MINUS_DIGITS), c.try_cast("int"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tidyline.frames import union_all
 from tidyline.functions.text import composite_key
 from tidyline.operators import changes, quality
-from tidyline.operators.documents import embed_records, keyed_documents
+from tidyline.operators.documents import embed_records, embed_values, keyed_documents
 from tidyline.operators.relational import top_k
 from tidyline.session import fresh_path
 from tidyline.sources.documents import read_collection, write_collection
@@ -175,7 +175,62 @@ def document_store_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_collection(spark, path, APP_DOCUMENT_DDL)
 
 
-REVIEWS_WITH_OPTIONAL_APPS_SQL = """
+LISTING_DOCUMENT_DDL = APPS_DDL + (
+    ", key_benefits ARRAY<STRUCT<title: STRING, description: STRING>>"
+    ", categories ARRAY<STRUCT<id: BIGINT, title: STRING>>"
+    ", pricing_plans ARRAY<STRUCT<id: BIGINT, title: STRING, price: DOUBLE, features: ARRAY<STRING>>>"
+    ", reviews ARRAY<STRUCT<author: STRING, rating: INT, posted_at: DATE>>")
+
+BUILD_LISTING_DOCUMENTS_SQL = """
+WITH b AS (SELECT app_id, list(struct_pack(title := title, description := description)) AS key_benefits
+           FROM key_benefits GROUP BY app_id),
+c AS (SELECT l.app_id, list(struct_pack(id := c.id, title := c.title)) AS categories
+      FROM app_categories l JOIN categories c ON c.id = l.category_id GROUP BY l.app_id),
+p AS (SELECT app_id, list(struct_pack(id := id, title := title, price := price,
+                                      features := CASE WHEN len(features) > 0 THEN features END)) AS pricing_plans
+      FROM pricing_plans GROUP BY app_id),
+r AS (SELECT app_id, list(struct_pack(author := author, rating := rating, posted_at := posted_at)) AS reviews
+      FROM app_reviews GROUP BY app_id)
+SELECT a.id, a.url, a.title, a.developer, a.developer_link, a.icon, a.rating, a.reviews_count,
+       b.key_benefits, c.categories, p.pricing_plans, r.reviews
+FROM apps a LEFT JOIN b ON b.app_id = a.id LEFT JOIN c ON c.app_id = a.id
+LEFT JOIN p ON p.app_id = a.id LEFT JOIN r ON r.app_id = a.id
+"""
+
+
+def build_listing_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and write one complete document per app: benefits, categories, plans and reviews.
+
+    Also writes the category collection (with the ids of its apps) and the
+    plan collection, published as ``documents.categories`` and
+    ``documents.pricing_plans``. Children of unknown apps appear in none of them.
+    """
+    t = Tables(spark, data_dir)
+    apps = t.apps.select(*APP_COLUMNS)
+    plans = t.pricing_plans.select("id", "app_id", "title", "price",
+                                   F.when(F.size("features") > 0, F.col("features")).alias("features"))
+    listed = t.app_categories.join(t.categories.select(F.col("id").alias("category_id"), "title"), "category_id")
+    children = {
+        "key_benefits": t.key_benefits.select("app_id", F.struct("title", "description").alias("record")),
+        "categories": listed.select("app_id", F.struct(F.col("category_id").alias("id"), "title").alias("record")),
+        "pricing_plans": plans.select("app_id", F.struct("id", "title", "price", "features").alias("record")),
+        "reviews": t.app_reviews.select("app_id", F.struct("author", "rating", "posted_at").alias("record")),
+    }
+    documents = apps
+    for name, records in children.items():
+        documents = embed_values(documents, "id", records, "app_id", "record", name)
+    known = apps.select(F.col("id").alias("app_id"))
+    links = t.app_categories.select("app_id", "category_id").join(known, "app_id", "left_semi")
+    write_and_publish(embed_values(t.categories.select("id", "title"), "id", links, "category_id", "app_id", "app_ids"),
+                      "documents", "categories")
+    write_and_publish(plans.join(known, "app_id", "left_semi").select("id", "app_id", "title", "price", "features"),
+                      "documents", "pricing_plans")
+    path = fresh_path(spark, "collections", "listings")
+    write_collection(documents, path)
+    return read_collection(spark, path, LISTING_DOCUMENT_DDL)
+
+
+REVIEWS_WITH_OPTIONAL_APPS_SQL = """""
 SELECT r.app_id, r.author, r.rating, r.posted_at, a.title
 FROM apps a RIGHT OUTER JOIN app_reviews r ON a.id = r.app_id
 """

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tidyline.functions.casting import parse_whole_number
 from tidyline.functions.fingerprint import with_fingerprint
 from tidyline.operators import quality
+from tidyline.operators.graph import separation
 from tidyline.operators.normalize import split_explode
 from tidyline.operators.relational import above_mean, exact, not_in, top_k, top_k_frequent
 from tidyline.plans import links
@@ -399,3 +400,10 @@ def titles_with_runtime_between(spark: SparkSession, data_dir: str, low: int = 9
     """Distinct refined titles whose whole-number runtime lies in the closed range [low, high]."""
     refined = refined_titles(spark, data_dir).select("tconst", "primaryTitle", "runtimeMin")
     return refined.where(F.col("runtimeMin").between(low, high)).distinct()
+
+
+def degrees_of_separation(spark: SparkSession, data_dir: str, start: str | None = None) -> DataFrame:
+    """How many shared titles separate every credited person from ``start`` (by default the last id)."""
+    credits = Tables(spark, data_dir).title_principals.select("nconst", "tconst")
+    start = start or credits.select(F.max("nconst")).first()[0]
+    return separation(credits, "nconst", "tconst", start)

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidyline.functions.text import remove_spaces, split_pieces
+from tidyline.operators.documents import embed_records
 from tidyline.operators.normalize import DecomposeSpec, decompose_table, split_explode
 from tidyline.operators.relational import rows_at_max, top_k, top_k_frequent
 from tidyline.plans import links
@@ -281,3 +283,64 @@ def people_in_both_catalogues(spark: SparkSession, data_dir: str, profession: st
     t = Tables(spark, data_dir)
     people = t.name_basics.where(F.col("primaryProfession") == profession).select("primaryName", "primaryProfession")
     return people.join(t.bolly_actors.select(F.col("Name").alias("primaryName")), "primaryName", "left_semi").distinct()
+
+
+ENRICH_REGIONAL_FILMS_SQL = """
+WITH f AS (SELECT DISTINCT Title FROM bolly_movies),
+m AS (SELECT DISTINCT title AS film, titleId AS tconst FROM title_akas WHERE region = 'IN'),
+k AS (SELECT DISTINCT nconst, primaryName, birthYear, deathYear, unnest(string_split(knownForTitles, ',')) AS tconst
+      FROM name_basics),
+p AS (SELECT tconst, list(struct_pack(nconst := nconst, primaryName := primaryName, birthYear := birthYear,
+                                      deathYear := deathYear)) AS people FROM k GROUP BY tconst)
+SELECT f.Title, m.tconst, r.averageRating, r.numVotes, p.people
+FROM f LEFT JOIN m ON m.film = f.Title LEFT JOIN title_ratings r ON r.tconst = m.tconst
+LEFT JOIN p ON p.tconst = m.tconst
+"""
+
+
+def enrich_regional_films(spark: SparkSession, data_dir: str, region: str = "IN") -> DataFrame:
+    """Every regional film with the rating of, and the people known for, the titles called so in ``region``.
+
+    A film that matches no title has one row of NULLs. People are narrowed to
+    the matched titles before they are gathered, and films without a match are
+    joined last, so that they don't share one NULL key.
+    """
+    t = Tables(spark, data_dir)
+    films = t.bolly_movies.select("Title").distinct()
+    named = t.title_akas.where(F.col("region") == region).select(
+        F.col("title").alias("Title"), F.col("titleId").alias("tconst"))
+    matched = named.join(films, "Title", "left_semi").distinct()
+    ratings = t.title_ratings.select("tconst", "averageRating", "numVotes")
+    person = ["nconst", "primaryName", "birthYear", "deathYear"]
+    known = t.name_basics.select(*person, F.explode(F.array_distinct(split_pieces("knownForTitles"))).alias("tconst"))
+    known = known.join(matched.select("tconst").distinct(), "tconst", "left_semi")
+    enriched = embed_records(matched.join(ratings, "tconst", "left"), "tconst", known, "tconst", person, "people")
+    return films.join(enriched, "Title", "left").select("Title", "tconst", "averageRating", "numVotes", "people")
+
+
+def _with_deletions(name: F.Column) -> F.Column:
+    """``name`` and every text made by leaving out one of its characters."""
+    shorter = F.transform(F.sequence(F.lit(1), F.length(name)), lambda i: F.concat(
+        F.substring(name, F.lit(1), i - 1), F.substring(name, i + 1, F.length(name))))
+    return F.array_distinct(F.concat(F.array(name), shorter))
+
+
+def match_people_by_similar_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogue people whose name differs from a regional actor's or actress's by one character at most.
+
+    Case and blanks don't count. Names one edit apart always share a text
+    that each gives by leaving out one character at most, so candidates come from an
+    equality join on those texts, and the edit distance then decides.
+    """
+    t = Tables(spark, data_dir)
+
+    def plain(column: str) -> F.Column:
+        return remove_spaces(F.lower(column))
+
+    regional = t.bolly_actors.select("Name").union(t.bolly_actresses.select("Name")).distinct().select(
+        F.col("Name").alias("regional_name"), plain("Name").alias("wanted"),
+        F.explode(_with_deletions(plain("Name"))).alias("part"))
+    people = t.name_basics.select("nconst", "primaryName", plain("primaryName").alias("found"),
+                                  F.explode(_with_deletions(plain("primaryName"))).alias("part"))
+    return (people.join(regional, "part").withColumn("distance", F.levenshtein("wanted", "found"))
+            .where(F.col("distance") <= 1).select("regional_name", "nconst", "primaryName", "distance").distinct())

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tidyline.frames import union_all
 from tidyline.operators.quality import fk_violations, key_multiplicity
+from tidyline.operators.relational import exact
 from tidyline.session import fresh_path
-from tidyline.sources.sinks import publish
+from tidyline.sources.sinks import publish, write_and_publish
 from tidyline.sources.delimited import (ACCEPTED, REJECTED, Field, append_by_position, create_typed_table,
-                                        load_with_budget, parse_delimited, read_csv)
+                                        load_with_budget, parse_delimited, read_csv, read_csv_inferred)
 from tidyline.tables import Tables
 
 EPISODE_HEADER = "tconst\tparentTconst\tseasonNumber\tepisodeNumber"
@@ -88,3 +91,52 @@ def episode_parent_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loaded episodes whose parent series id names no staged title (the load's foreign-key check)."""
     episodes = load_episode_lines(spark, data_dir)
     return fk_violations(episodes, "parentTconst", Tables(spark, data_dir).title_basics, "tconst")
+
+
+SEASON_RATINGS_SQL = f"""
+WITH e AS (SELECT DISTINCT parentTconst, seasonNumber, tconst FROM ({LOAD_EPISODE_LINES_SQL})
+           WHERE tconst IS NOT NULL AND parentTconst IS NOT NULL),
+s AS (SELECT e.parentTconst, e.seasonNumber, count(*)::BIGINT AS n_episodes, count(r.tconst)::BIGINT AS n_rated,
+             avg(r.averageRating) AS mean_rating
+      FROM e LEFT JOIN title_ratings r ON r.tconst = e.tconst GROUP BY ALL)
+SELECT s.parentTconst, s.seasonNumber, b.primaryTitle AS series_title, s.n_episodes, s.n_rated, s.mean_rating
+FROM s LEFT JOIN (SELECT tconst, any_value(primaryTitle) AS primaryTitle FROM title_basics GROUP BY tconst) b
+ON b.tconst = s.parentTconst
+"""
+
+
+def season_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Episodes, rated episodes and their mean rating for every season of every series.
+
+    Reads the accepted episode lines, however many are rejected. An episode
+    listed twice in a season counts once; episodes without a season form a
+    group of their own. Seasons are added up before the series title is joined.
+    """
+    t = Tables(spark, data_dir)
+    episodes = parse_episode_lines(t.episode_lines).where(
+        F.col("reject_reason").isNull() & F.col("tconst").isNotNull() & F.col("parentTconst").isNotNull()
+    ).select("parentTconst", "seasonNumber", "tconst").distinct()
+    ratings = t.title_ratings.select("tconst", exact("averageRating").alias("rating"), F.lit(1).alias("rated"))
+    seasons = episodes.join(ratings, "tconst", "left").groupBy("parentTconst", "seasonNumber").agg(
+        F.count(F.lit(1)).alias("n_episodes"), F.count("rated").alias("n_rated"),
+        F.avg("rating").cast("double").alias("mean_rating"))
+    series = t.title_basics.select(F.col("tconst").alias("parentTconst"), F.col("primaryTitle").alias("series_title"))
+    return seasons.join(series.dropDuplicates(["parentTconst"]), "parentTconst", "left").select(
+        "parentTconst", "seasonNumber", "series_title", "n_episodes", "n_rated", "mean_rating")
+
+
+def load_inferred_csv(spark: SparkSession, files: dict[str, str], layer: str = "staging") -> DataFrame:
+    """Load CSV files (table name to path) under inferred types and report the columns found.
+
+    Each table is published as ``layer.<name>``. The report has one row per
+    column: its table, position from 1, name, type and number of values.
+    """
+    reports = []
+    for table, path in files.items():
+        loaded = write_and_publish(read_csv_inferred(spark, path), layer, table)
+        columns = [F.struct(F.lit(i).alias("position"), F.lit(name).alias("column_name"),
+                            F.lit(loaded.schema[name].dataType.simpleString().upper()).alias("data_type"),
+                            F.count(name).alias("n_values")) for i, name in enumerate(loaded.columns, 1)]
+        reports.append(loaded.agg(F.array(*columns).alias("columns")).select(
+            F.lit(table).alias("table_name"), F.inline("columns")))
+    return union_all(reports)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidyline.functions.casting import MINUS_DIGITS
+from tidyline.functions.casting import ANY_NUMBER, MINUS_DIGITS, parse_whole_number
 from tidyline.functions.text import split_pieces
 
 NULL_MARKER = "\\N"
@@ -126,14 +126,27 @@ def legal_name(header: str) -> str:
 def read_csv_inferred(spark: SparkSession, path: str, *, multiline: bool = True) -> DataFrame:
     """Read CSV files with a header, inferring column types and making header names identifiers.
 
-    Type inference takes an extra pass over the files; prefer :func:`read_csv`
-    with a declared schema for large or recurring loads.
+    A column gets the first type of BIGINT, DOUBLE and STRING that fits every
+    non-empty field of all files, STRING if there is none. Empty fields are NULL.
+    Inference takes an extra pass over the files; prefer :func:`read_csv` with
+    a declared schema for large or recurring loads.
     """
-    df = (spark.read.option("header", True).option("inferSchema", True)
+    df = (spark.read.option("header", True)
           .option("quote", '"').option("escape", '"').option("multiLine", multiline)
           .option("nullValue", CSV_NULL_SENTINEL)
           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
-    return df.toDF(*[legal_name(c) for c in df.columns])
+    df = df.toDF(*[legal_name(c) for c in df.columns])
+    fields = df.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) for c in df.columns])
+    readings = {c: {"bigint": parse_whole_number(c, pattern=MINUS_DIGITS),
+                    "double": F.when(F.col(c).rlike(ANY_NUMBER), F.col(c).try_cast("double"))} for c in df.columns}
+    fits = fields.agg(*[(F.count(c) == F.count(value)).alias(f"{c} {kind}")
+                        for c, kinds in readings.items() for kind, value in kinds.items()],
+                      *[(F.count(c) == 0).alias(f"{c} empty") for c in df.columns]).first()
+    typed = []
+    for c, kinds in readings.items():
+        kind = None if fits[f"{c} empty"] else next((kind for kind in kinds if fits[f"{c} {kind}"]), None)
+        typed.append(kinds[kind].alias(c) if kind else F.col(c))
+    return fields.select(*typed)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
