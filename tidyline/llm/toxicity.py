@@ -169,14 +169,19 @@ class ToxicityModel:
         return docs.mapInArrow(scores, schema_with(docs.drop("text"), "score double"))
 
 
+def sampled(labelled: DataFrame, most: int = MAX_TRAINING_DOCUMENTS) -> DataFrame:
+    """About ``most`` of the rows labelled 0 or 1, chosen by a hash of doc_id; all if there are fewer."""
+    labelled = labelled.where("toxic in (0, 1)")
+    share = most / max(labelled.count(), most)
+    return labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+
+
 def learn(labelled: DataFrame, most: int = MAX_TRAINING_DOCUMENTS) -> ToxicityModel:
     """Fit a model to labelled documents (doc_id, text, toxic 0 or 1); rows without a label are left out.
 
     Without documents of both labels, only the starting words count.
     """
-    labelled = labelled.where("toxic in (0, 1)").select("doc_id", "text", F.col("toxic").cast("long").alias("toxic"))
-    share = most / max(labelled.count(), most)
-    sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    sample = sampled(labelled.select("doc_id", "text", F.col("toxic").cast("long").alias("toxic")), most)
     sample = stored(without_near_copies(sample), "labelled")
     sizes = {row["toxic"]: row["count"] for row in sample.groupBy("toxic").count().collect()}
     clean, toxic = sizes.get(0, 0), sizes.get(1, 0)
@@ -210,8 +215,9 @@ def learn(labelled: DataFrame, most: int = MAX_TRAINING_DOCUMENTS) -> ToxicityMo
 
 
 def _learn_from_labels(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    known = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return learn(docs.select("doc_id", "text").where(remainder_of_id("doc_id", 3) != 1).join(known, "doc_id"))
+    known = labels.where(remainder_of_id("doc_id", 3) != 1).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    # The sample has about MAX_TRAINING_DOCUMENTS rows at any size, so it is sent to the texts.
+    return learn(docs.select("doc_id", "text").join(F.broadcast(sampled(known)), "doc_id"))
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
