@@ -33,7 +33,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place all tokenised documents in sequences of one length."""
+    """Tokenise all documents and return the token ids in sequences of one length."""
     return packing.pack_table(docs)
 
 

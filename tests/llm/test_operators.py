@@ -2,12 +2,14 @@
 
 import math
 import os
+import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tidyline.llm import (exact_duplicates, language_model, mixing, neighbours, packing, quality, simhash, surrogates,
                           toxicity, warc)
 from tidyline.llm.components import connected_components
@@ -105,6 +107,27 @@ def test_packing_places_every_token_once(docs, none):
     assert packing.pack_table(none).count() == 0
 
 
+def test_the_last_pipeline_stage_returns_the_tokens_of_every_document(spark, docs):
+    last = corpus_pipeline.STAGES[-1][1]
+    tokens = Counter()
+    for row in last(spark, docs, "").collect():
+        assert len(row.ids) == 4 * sum(part.length for part in row.parts) <= 4 * 2048
+        tokens.update(np.frombuffer(row.ids, "<u4").tolist())
+    wanted = Counter()
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    for row in packing.tokenize(docs, path).collect():
+        wanted.update(np.frombuffer(row.ids, "<u4").tolist())
+    assert tokens == wanted
+
+
+def test_packed_places_lead_to_the_tokens_of_their_piece(spark, tiny_dir):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    pieces = packing.tokenize(spark.read.parquet(f"{tiny_dir}/documents.parquet"), path)
+    wanted = Counter((r.doc_id, r.piece, r.start, r.length, zlib.crc32(r.ids)) for r in pieces.collect())
+    found = packing.pack_documents(spark, tiny_dir).collect()
+    assert Counter((r.doc_id, r.piece, r.start, r.length, r.ids_crc32) for r in found) == wanted
+
+
 def test_mixing_meets_targets_within_the_repeat_limit(spark, docs, none):
     rows = [(i, "w " * (1 + i % 50), "abc"[min(i % 10, 2)]) for i in range(600)]
     many = spark.createDataFrame(rows, "doc_id long, text string, source string")

@@ -5,7 +5,8 @@ or three lengths that fill a sequence exactly get repeat counts by non-negative
 least squares against the histogram; the counts are rounded down, and what
 they leave over is packed best-fit, still by length. The result is a short list of slots
 (length, range of ranks, first sequence, offset), bounded by the sequence
-length and not by the corpus, with which every task places its own pieces.
+length and not by the corpus, with which every task places its own pieces. Only
+then are token ids shuffled, once, to the sequence they belong to.
 """
 
 from __future__ import annotations
@@ -13,20 +14,22 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyline.llm.storage import read_table, schema_with, stored
 
 SEQUENCE_TOKENS = 2048
 SEPARATOR_ID = 0
-# Hot lengths (thousands of copies have one length) are ranked in this many parts.
-RANK_PARTS = 64
+# Pieces are numbered by length in each task, and in this many tasks at most.
+RANK_PARTS = 1024
 # How byte-level BPE of this family splits a text before merging, and its one special token.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 END_OF_TEXT = "<|endoftext|>"
@@ -191,58 +194,75 @@ def slots(plan: list[tuple[list[int], int]], limit: int) -> tuple[np.ndarray, ..
     return tuple(np.array(sorted(rows), dtype=np.int64).reshape(-1, 3).T)
 
 
+def _numbered(pieces: DataFrame) -> DataFrame:
+    """Add ``_part``, the task that read a piece, and ``_rank``, its number among those of its length there."""
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, seen = TaskContext.get().partitionId(), Counter()
+        for batch in batches:
+            ranks = []
+            for length in batch.column("length").to_pylist():
+                ranks.append(seen[length])
+                seen[length] += 1
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array([part] * len(ranks), pa.int32()), pa.array(ranks, pa.int64())],
+                names=[*batch.schema.names, "_part", "_rank"])
+
+    return pieces.coalesce(RANK_PARTS).mapInArrow(number, schema_with(pieces, "_part int, _rank long"))
+
+
 def pack(pieces: DataFrame, limit: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to a stored table of pieces (``length`` from 1 to ``limit``).
+    """Add ``sequence_id`` and ``offset`` to a table of pieces (``length`` from 1 to ``limit``).
 
-    Other columns stay as they are. Repeated rows are packed once each. The
-    table is read twice, so it must not change in between.
+    Other columns stay as they are. Repeated rows are packed once each.
     """
-    spark = pieces.sparkSession
-    order = ["doc_id", "piece", "start"]
-    parts = pieces.withColumn("_part", F.pmod(F.xxhash64(*order), F.lit(RANK_PARTS)).cast("int"))
+    # Stored with their numbers, so that these are the same when the table is read again.
+    # Half the bytes of most token ids are zero, which zstd makes use of and the default doesn't.
+    numbered = stored(_numbered(pieces), "pieces", compression="zstd")
     # At most limit x RANK_PARTS rows, however large the corpus.
+    counts = numbered.groupBy("length", "_part").count().toArrow()
     sizes = np.zeros((limit + 1, RANK_PARTS), dtype=np.int64)
-    for length, part, count in parts.groupBy("length", "_part").count().collect():
-        sizes[length, part] = count
-    lookup = spark.sparkContext.broadcast(
+    sizes[counts["length"].to_numpy(), counts["_part"].to_numpy()] = counts["count"].to_numpy()
+    lookup = pieces.sparkSession.sparkContext.broadcast(
         (np.cumsum(sizes, axis=1) - sizes, slots(plan_sequences(sizes.sum(axis=1), limit), limit)))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before, (keys, sequences, offsets) = lookup.value
         for batch in batches:
             length, part, rank = (batch.column(name).to_numpy() for name in ("length", "_part", "_rank"))
-            key = length << 44 | (before[length, part] + rank - 1)
+            key = length << 44 | (before[length, part] + rank)
             slot = np.searchsorted(keys, key, side="right") - 1
             kept = batch.drop_columns(["_part", "_rank"])
             yield pa.RecordBatch.from_arrays(
                 [*kept.columns, pa.array(sequences[slot] + key - keys[slot]), pa.array(offsets[slot])],
                 names=[*kept.schema.names, "sequence_id", "offset"])
 
-    ranked = parts.withColumn("_rank", F.row_number().over(
-        Window.partitionBy("length", "_part").orderBy(*order)).cast("long"))
-    schema = schema_with(pieces, "sequence_id long, offset long")
-    return ranked.mapInArrow(place, schema)
+    return numbered.mapInArrow(place, schema_with(pieces, "sequence_id long, offset long"))
 
 
 def sequences(packed: DataFrame) -> DataFrame:
-    """The token ids of every sequence, from packed pieces that carry their ``ids``."""
-    parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
-    return packed.groupBy("sequence_id").agg(parts.alias("parts")).select(
-        "sequence_id", F.col("parts.doc_id").alias("doc_ids"),
+    """(sequence_id, parts, ids): the token ids of every sequence, and which piece stands where in it.
+
+    ``packed`` is what ``pack`` makes of pieces that carry their ``ids``.
+    """
+    piece = ["offset", "length", "doc_id", "piece", "start"]
+    parts = F.sort_array(F.collect_list(F.struct(*piece, "ids")))
+    # Hardly any pieces of a sequence meet before the shuffle, so nothing is gathered there.
+    return packed.repartition("sequence_id").groupBy("sequence_id").agg(parts.alias("parts")).select(
+        "sequence_id", F.transform("parts", lambda part: F.struct(*(part[x].alias(x) for x in piece))).alias("parts"),
         F.aggregate("parts", F.lit(b""), lambda ids, part: F.concat(ids, part["ids"])).alias("ids"))
 
 
 def pack_table(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
-    """Where every piece of every document goes, with a checksum of its token ids.
-
-    The ids themselves are not stored: ``tokenize`` and ``pack`` keep them where
-    sequences are to be written.
-    """
+    """All documents as packed sequences of token ids, as ``sequences`` returns them."""
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    pieces = tokenize(docs, path).select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return pack(stored(pieces, "pieces"))
+    return sequences(pack(tokenize(docs, path)))
 
 
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack all documents into sequences of at most 2048 tokens."""
-    return pack_table(read_table(spark, data_dir, "documents"))
+    """Where every piece of every document stands in the packed sequences, with a checksum of the ids found there."""
+    packed = pack_table(read_table(spark, data_dir, "documents"))
+    ids = F.substring("ids", 4 * F.col("part.offset").cast("int") + 1, 4 * F.col("part.length").cast("int"))
+    return packed.select("sequence_id", "ids", F.explode("parts").alias("part")).select(
+        "part.doc_id", "part.piece", "part.start", "part.length", F.crc32(ids).alias("ids_crc32"), "sequence_id",
+        "part.offset")

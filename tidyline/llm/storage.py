@@ -13,11 +13,11 @@ from pyspark.sql.types import StructType
 from tidyline.session import fresh_path
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, compression: str | None = None) -> DataFrame:
     """Write ``df`` into a new folder of the workspace and return the stored table."""
     spark = df.sparkSession
     path = fresh_path(spark, "llm", name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return spark.read.schema(df.schema).parquet(path)
 
 
