@@ -185,6 +185,17 @@ def test_toxic_words_are_found_under_disguise(spark, docs, none):
     assert toxicity.drop_toxic(none, labels).count() == 0
 
 
+def test_toxic_words_are_learnt_from_short_comments(spark):
+    # Made-up comments of one or two words, and of one word in a script without blanks.
+    rows = [(i, f"zorgling {i}" if i % 2 else f"thanks {i}", i % 2) for i in range(200)]
+    rows += [(1000 + i, "好" * (i + 1), 0) for i in range(5)] + [(2000 + i, "thanks 0", 0) for i in range(5)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    assert toxicity.without_near_copies(labelled).count() == 205
+    scores = {r.doc_id: r.score for r in toxicity.learn(labelled).score(spark.createDataFrame(
+        [(1, "zorgling"), (2, "thanks")], "doc_id long, text string")).collect()}
+    assert scores[1] > toxicity.THRESHOLD > scores[2]
+
+
 def test_quality_separates_prose_from_repeats(spark, docs, none):
     rows = [(f"Some words {i}, then others {i * 7} and {i * 3} follow.", 1) for i in range(60)]
     rows += [(f"spam{i} " * 40, 0) for i in range(60)]

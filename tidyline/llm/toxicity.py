@@ -66,13 +66,15 @@ def fold(text: str | None) -> str:
 def without_near_copies(docs: DataFrame) -> DataFrame:
     """Keep one of the documents that share their label and their least hash over three-word shingles.
 
+    A text of fewer words is one shingle, so that only its real copies share the hash.
     Copies of one toxic document would otherwise pass for evidence against every word in it.
     """
 
     def least(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words = [(text.as_py() or "").split() for text in batch.column("text")]
-            found = [min(map(xxhash.xxh32_intdigest, map(" ".join, zip(w, w[1:], w[2:]))), default=0) for w in words]
+            shingles = [zip(w, w[1:], w[2:]) if len(w) > 2 else [w] for w in words]
+            found = [min(map(xxhash.xxh32_intdigest, map(" ".join, s))) for s in shingles]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.int64())],
                                              names=[*batch.schema.names, "least"])
 
