@@ -270,3 +270,19 @@ def test_a_surrogate_that_is_a_real_entity_is_drawn_again(spark):
     docs = spark.createDataFrame([(1, "at 10.0.0.1 now"), (2, f"at {made} now")], "doc_id long, text string")
     texts = {r.doc_id: r.text for r in surrogates.replace(docs, "a key").collect()}
     assert made not in texts[1] and made not in texts[2] and texts[1] != texts[2]
+
+
+def test_secrets_and_names_are_replaced_to_their_end(spark):
+    # Secrets and people are made up for this test.
+    long, token = "Zq7" * 3000, "eyJhbGciOiJIUzI1.eyJzdWIiOiIxMjM0.SflKxwRJSMeKKF2QT4"
+    private = {f"api_key={long} end": [long[-200:]], f"token: {token}.": token.split("."),
+               "password: hunter2, then": ["hunter2"], 'the "password": "my d0g, Rex!" is': ["my d0g", "Rex"],
+               "saw Maria Garcia Lopez today": ["Garcia", "Lopez"], "by Ricardo de la Vega Ortiz.": ["Vega", "Ortiz"],
+               "My name is Xanthippe Quill.": ["Xanthippe", "Quill"], "Dr. Wenzel F. Brandt said": ["Wenzel", "Brandt"]}
+    plain = ["Press any key: the door opens.", "The secret: patience.", "Many a New York Times reader"]
+    rows = list(enumerate([*private, *plain]))
+    found = {r.doc_id: r.text for r in surrogates.replace(
+        spark.createDataFrame(rows, "doc_id long, text string"), "a key").collect()}
+    for i, (text, parts) in enumerate(private.items()):
+        assert not [part for part in parts if part in found[i]] and len(found[i]) >= len(text) - 9
+    assert [found[len(private) + i] for i in range(len(plain))] == plain

@@ -26,6 +26,7 @@ from tidyline.llm.exact_duplicates import located
 from tidyline.llm.storage import read_table, stored
 
 DEFAULT_KEY = "tidyline"  # replace by a secret of your own
+SECRET_BLOCK = 200  # characters of a secret that are permuted at once
 
 # Letters that may stand for each other: vowels and consonants of each script, and digits.
 CLASSES = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "àáâäèéêëìíîïòóôöùúûü", "çñ", "аеиоуыэюя",
@@ -42,12 +43,42 @@ GIVEN_NAMES = (
     ("Иван", "Сергей", "Алексей", "Дмитрий", "Андрей", "Николай", "Михаил", "Павел"),
 )
 _names_with = {name: names for names in GIVEN_NAMES for name in names}
+# Further given names by which people are found; their surrogates keep the form alone.
+MORE_GIVEN_NAMES = frozenset("""
+    Aaron Abdul Adam Adele Adrian Agnes Ahmed Aisha Alan Albert Alberto Alejandro Alessandro Alex Alexander Alexandra
+    Alexandre Alexis Alfonso Alfred Ali Alicia Alina Amanda Amelia Amir Amy Ana Anastasia Andrea Andreas Andrei Andrew
+    Andrés Angela Anita Ann Anne Annette Anthony Antoine Anton Antonio Arjun Arthur Astrid Barbara Beatriz Ben Benjamin
+    Bernard Bernd Bianca Björn Bogdan Boris Brandon Brenda Brian Bruno Carl Carla Carlo Carol Caroline Catherine Cecilia
+    Charles Charlotte Chiara Chloe Christian Christina Christine Christoph Christopher Claudia Claus Cristina Cynthia
+    Dana Daniela Danielle Deborah Denis Dennis Diana Dieter Dietmar Dmitri Dominik Donald Donna Dorothy Douglas Eduardo
+    Ekaterina Eleanor Elisa Elizabeth Ella Ellen Enrique Eric Erik Esther Eugene Eva Evelyn Fabian Fatima Felipe Felix
+    Fernando Florian Frances Francesca Francesco Francisco Frank Franz François Françoise Frederick Friedrich Gabriel
+    Gabriela Gary Georg Gerald Gerhard Giovanni Giulia Giuseppe Gloria Gonzalo Greg Gregory Guillermo Gustavo Hannah
+    Harold Harry Hassan Heather Heidi Heinrich Heinz Helena Helga Herbert Hiroshi Hugo Ibrahim Igor Ines Irene Irina
+    Isabel Isabella Ivan Jack Jacob Jakob Jan Jane Janet Jason Javier Jean Jeffrey Jennifer Jens Jeremy Jessica Joan
+    Joanna Johann Johannes Jonas Jonathan Jorge Josef Joseph Joshua José Joyce Juana Judith Julian Julie Julien Justin
+    Jürgen Karin Karl Katarina Katharina Katherine Kathleen Kenji Kenneth Kevin Kimberly Kristina Kurt Larry Lars Laurent
+    Lena Leon Leonardo Liam Lisa Lorenzo Louis Louise Luca Lucas Luis Luisa Lukas Magdalena Manuel Marco Marcus Margaret
+    Margarita Maria María Mariana Marina Mario Marta Martha Martina Mateo Matteo Matthew Matthias Maurice Max Mehmet
+    Melissa Mercedes Mia Michelle Miguel Mikhail Milan Mohamed Mohammed Monica Monika Muhammad Nadia Nancy Natalia Natalie
+    Nathalie Nathan Nicholas Nicolas Nicole Nikolai Nina Noah Nora Olaf Oleg Olga Oliver Olivia Omar Oscar Pablo Pamela
+    Patricia Patrick Paula Philip Philippe Pilar Priya Rachel Rafael Rahul Ralf Ralph Ramón Raymond Rebecca Renate Ricardo
+    Richard Roberto Roger Roland Ronald Rosa Rosario Ruth Ryan Samantha Samuel Sandra Santiago Scott Sebastian Sergei
+    Sergio Sharon Shirley Silvia Sofia Sonia Stephanie Stephen Steven Svetlana Sven Sylvie Tatiana Teresa Theodore Theresa
+    Thierry Timothy Tobias Tomás Ulrich Ursula Valentina Valeria Vera Veronica Victor Victoria Vincent Virginia Vladimir
+    Walter Werner William Wolfgang Yasmin Yuki Yusuf Yves Zoltan Zoe
+    Александр Александра Алина Анастасия Антон Борис Валентина Вера Виктор Виктория Виталий Владимир Галина Георгий Дарья
+    Денис Евгений Евгения Екатерина Игорь Кирилл Константин Ксения Людмила Максим Марина Надежда Олег Роман Юлия Юрий
+""".split())
+# Words after which a name stands, whatever name it is.
+CUES = ("name is ", "Name: ", "name: ", "egards, ", "egards,\n", "incerely, ", "incerely,\n", "From: ", "igned by ",
+        "Name ist ", "heiße ", "m'appelle ", "me llamo ", "Me llamo ", "меня зовут ", "Меня зовут ")
 TITLES = frozenset("Mr Mrs Ms Miss Dr Herr Frau Monsieur Madame Mme Señor Señora Sr Sra Господин Госпожа".split())
 
-# Every entity holds a sign, a digit or a name listed here, so texts are looked at closely only there.
+# Every entity holds a sign or a digit or begins at a word listed here, so texts are looked at closely only there.
 _sign = re.compile("[0-9@=:]")
 _listed = ahocorasick.Automaton()
-for _name in {*TITLES, *_names_with}:
+for _name in {*TITLES, *_names_with, *MORE_GIVEN_NAMES, *CUES}:
     _listed.add_word(_name, len(_name))
 _listed.make_automaton()
 _number = re.compile(r"""
@@ -59,10 +90,18 @@ _number = re.compile(r"""
   | (?P<iban>[A-Z]{2}\d{2}(?:[ ]?[A-Z0-9]{4}){2,7}(?:[ ]?[A-Z0-9]{1,3})?)(?!\w)
 """, re.VERBOSE)
 _before_number = re.compile(r"(?:\A|[^\w.])([+(]|[A-Z]{2})?\Z")
-_secret_name = re.compile(r"(?:token|key|secret|password)\w{0,20}[\"']?\s?\Z", re.IGNORECASE)
-_secret = re.compile(r"\s?[\"']?([\w+/-]{16,200})")
+_secret_name = re.compile(r"(?:token|key|secret|(passw(?:or)?d|passwort|passphrase|pwd))\w{0,20}[\"']?\s?\Z",
+                          re.IGNORECASE)
+_secret = re.compile(r"\s?[\"']?([\w+/.~-]*[\w+/~-])")
+# A password holds any signs: up to the closing quote, or to white space without the stops before it.
+_password = re.compile(r"\s?(?:\"(?P<a>[^\"\n]+)\"|'(?P<b>[^'\n]+)'|[\"']?(?P<c>[^\s\"'<>]*[^\s\"'<>.,;:!?)]))")
 _capital = r"[A-ZÀ-ÖØ-ÞА-ЯΑ-Ω][\w'’-]{1,40}"
-_person = re.compile(rf"({_capital})\.?[ ]({_capital})(?:[ ]({_capital}))?")
+_further = (r"[ ](?:(?:de|del|della|la|las|los|da|do|dos|di|du|van|von|der|den|ter|bin|ibn|al|el|y|e)[ ]){0,3}"
+            rf"(?:{_capital}|[A-ZА-Я]\.(?=[ ]))")
+_word = re.compile(_capital)
+_person = re.compile(rf"{_capital}(?:{_further}){{1,5}}")
+_titled = re.compile(rf"\.?[ ]({_capital}(?:{_further}){{0,5}})")
+_cue = re.compile("|".join(CUES))
 _before_at, _after_at = re.compile(r"[\w.%+-]{1,64}\Z"), re.compile(r"(?:[\w-]{1,63}\.){1,8}[^\W\d_]{2,24}")
 
 
@@ -74,18 +113,40 @@ def _entity_at(text: str, at: int) -> tuple[int, int, str] | None:
         local, domain = _before_at.search(before), _after_at.match(text, at + 1)
         return (at - len(local[0]), domain.end(), "email") if local and domain else None
     if sign in "=:":
-        value = _secret.match(text, at + 1)
-        return (value.start(1), value.end(1), "secret") if value and _secret_name.search(before) else None
+        return _secret_after(text, at + 1, named[1] is not None) if (named := _secret_name.search(before)) else None
     if sign.isdigit():
         start = _before_number.search(before)
         found = start and _number.match(text, at - len(start[1] or ""))
         if not found or found.lastgroup == "ip" and any(int(part) > 255 for part in found[0].split(".")):
             return None
         return found.start(), found.end(), found.lastgroup
-    words = None if before[-1:].isalnum() else _person.match(text, at)
-    if words and words[1] in TITLES:
-        return words.start(2), words.end(3) if words[3] else words.end(2), "person"
-    return (at, words.end(2), "person") if words and words[1] in _names_with else None
+    if cue := _cue.match(text, at):
+        name = _person.match(text, cue.end())
+        return (name.start(), name.end(), "person") if name and not _titled_at(text, name.start()) else None
+    if before[-1:].isalnum() or not (word := _word.match(text, at)):
+        return None
+    if name := _titled_at(text, at):
+        return name.start(1), name.end(1), "person"
+    known = word[0] in _names_with or word[0] in MORE_GIVEN_NAMES or word[0].partition("-")[0] in MORE_GIVEN_NAMES
+    name = _person.match(text, at) if known else None
+    return (at, name.end(), "person") if name else None
+
+
+def _titled_at(text: str, at: int) -> re.Match | None:
+    """The name after the title that stands here."""
+    word = _word.match(text, at)
+    return _titled.match(text, word.end()) if word and word[0] in TITLES else None
+
+
+def _secret_after(text: str, at: int, password: bool) -> tuple[int, int, str] | None:
+    """The whole secret that begins here; other than a password, a short one needs both letters and digits."""
+    value = (_password if password else _secret).match(text, at)
+    if not value:
+        return None
+    start, end = value.span(value.lastgroup or 1)
+    letters, digits = (any(map(test, text[start:end])) for test in (str.isalpha, str.isdigit))
+    found = letters or digits if password else end - start >= 16 or end - start >= 8 and letters and digits
+    return (start, end, "secret") if found else None
 
 
 def detect(text: str) -> list[tuple[int, int, str]]:
@@ -140,10 +201,14 @@ def _same_form(text: str, key: str) -> str:
 
 
 def _same_secret_form(text: str, key: str) -> str:
-    """Hexadecimal secrets stay hexadecimal."""
-    if not re.fullmatch("[0-9a-f]+", text):
-        return _same_form(text, key)
-    return f"{_permute(int(text, 16), 16 ** len(text), f'{len(text)} {key}'):0{len(text)}x}"
+    """Hexadecimal secrets stay hexadecimal. Each block's order depends on those before it, so no two secrets meet."""
+    hexadecimal, made, before = re.fullmatch("[0-9a-f]+", text), [], hashlib.sha256()
+    for at in range(0, len(text), SECRET_BLOCK):
+        block, own = text[at:at + SECRET_BLOCK], f"{key} {before.hexdigest()}" if at else key
+        made.append(f"{_permute(int(block, 16), 16 ** len(block), f'{len(block)} {own}'):0{len(block)}x}"
+                    if hexadecimal else _same_form(block, own))
+        before.update(block.encode())
+    return "".join(made)
 
 
 def _luhn(digits: str) -> int:
@@ -165,6 +230,8 @@ def _given_name(name: str, key: str) -> str | None:
 def surrogate(kind: str, entity: str, key: str, attempt: int = 0) -> str:
     """The replacement for an entity as ``identity`` gives it."""
     key = f"{key} {kind} {attempt}"
+    # Short forms can run out of free surrogates; later attempts are longer.
+    more = "".join("abcdefghij"[int(digit)] for digit in str(attempt)) if attempt > 2 else ""
     if kind == "email":
         local, _, domain = entity.rpartition("@")
         # The reserved ending makes sure that no mail reaches anyone.
@@ -180,8 +247,8 @@ def surrogate(kind: str, entity: str, key: str, attempt: int = 0) -> str:
     if kind == "iban":
         return entity[:2] + _same_form(entity[2:], key)
     if kind == "person":
-        return " ".join(_given_name(part, key) or _same_form(part, key) for part in entity.split(" "))
-    return _same_secret_form(entity, key) if kind == "secret" else _same_form(entity, key)
+        return " ".join(_given_name(part, key) or _same_form(part, key) for part in entity.split(" ")) + more
+    return _same_secret_form(entity, key) + more if kind == "secret" else _same_form(entity, key)
 
 
 def render(made: str, kind: str, mention: str) -> str:
@@ -190,7 +257,8 @@ def render(made: str, kind: str, mention: str) -> str:
         letters = iter(made)
         made = "".join(next(letters) if x.isalnum() else x for x in mention)
     if kind == "person" and not mention.isupper():
-        return " ".join(part[:1].upper() + part[1:] for part in made.split(" "))
+        return " ".join(part[:1].upper() + part[1:] if old[:1].isupper() else part
+                        for part, old in zip(made.split(" "), mention.split(" ")))
     return made.upper() if mention.isupper() else made
 
 
