@@ -249,6 +249,18 @@ def test_neighbours_reach_the_recall_asked_for(spark):
     assert neighbours.search(vectors.limit(0), vectors.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("spread", [0.0, 20.0])
+def test_neighbours_are_found_among_many_lists(spark, monkeypatch, spread):
+    monkeypatch.setattr(neighbours, "LIST_LENGTH", 4)  # some 1000 lists
+    random = np.random.default_rng(5)
+    points = random.normal(size=(4000, 32)) + spread * np.repeat(random.normal(size=(200, 32)), 20, axis=0)
+    vectors = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, vector array<double>")
+    found = {(r.query_id, r.vec_id) for r in neighbours.search(vectors, vectors.where("vec_id % 40 = 0")).collect()}
+    distance = np.sqrt(((points[::40, None] - points) ** 2).sum(axis=2))
+    best = {(40 * i, int(j)) for i, row in enumerate(np.argsort(distance)[:, 1:11]) for j in row}
+    assert len(found) == 1000 and len(found & best) >= 900
+
+
 def test_surrogates_are_consistent_distinct_and_of_the_same_form(spark, docs, none):
     text = "Mail ana.ko@mail.test, call +1 (843) 555-7672. Frau Petra Koch said {} to Ana: ANA.KO@MAIL.TEST"
     rows = [(i, text.format(f"4651 9712 1285 {i:04}")) for i in range(200)] + [(900, "Nothing private in 2024."),

@@ -3,9 +3,11 @@
 Centroids are fitted to a bounded sample, splitting groups until they are alike
 in size. Every vector goes to the list of its nearest centroid and, near a
 boundary, to those of the next ones too. Centroids are searched through a graph
-held in memory; a query then reads the lists whose centroids are not much
-farther than its nearest. Long lists are cut into cells, so a vector that a
-third of all rows repeat burdens no single task.
+held in memory; a query then reads the lists of its nearest ones. How many
+follows from the true neighbours of some queries, found by brute force over the
+whole table. Where vectors cluster so little that lists would save nothing, all
+are compared. Long lists are cut into cells, so a vector that a third of all
+rows repeat burdens no single task.
 """
 
 from __future__ import annotations
@@ -27,8 +29,10 @@ LIST_LENGTH = 200  # vectors a list is meant to hold, as long as MAX_LISTS allow
 MAX_LISTS = 4096
 REPLICAS = 4  # lists a vector may be in
 REPLICA_RATIO = 1.15  # of the distance to its nearest centroid
-PROBES = 48  # lists a query may read
-PROBE_RATIO = 1.6
+RECALL = 0.95  # part of the true neighbours that the lists read must hold
+LEAST_READ = 8  # lists, so that short ones still give enough neighbours
+CHECKED = 100  # queries whose true neighbours are looked up to measure that
+MOST_READ = 0.25  # of all lists; as vectors stand in up to REPLICAS of them, reading more costs more than comparing all
 CELL = 4000  # vectors, and queries, that meet in one cell
 
 
@@ -103,11 +107,14 @@ class CentroidGraph:
         return found[:want], np.sqrt(distances[:want])
 
 
-def assign_lists(vectors: DataFrame, centres: np.ndarray, least: int, want: int, ratio: float) -> DataFrame:
-    """Add ``list``: a row for each of the ``want`` nearest centroids within ``ratio`` of the least distance.
+def _own_lists(graph: CentroidGraph, vector: np.ndarray) -> np.ndarray:
+    """The lists that hold a vector: its nearest centroid's, and others hardly farther."""
+    found, distances = graph.search(vector, REPLICAS)
+    return found[distances <= REPLICA_RATIO * distances[0]]
 
-    The nearest ``least`` are taken in any case.
-    """
+
+def assign_lists(vectors: DataFrame, centres: np.ndarray, read: int | None = None) -> DataFrame:
+    """Add ``list``: a row for each list that holds a vector, or for the ``read`` nearest ones that a query reads."""
     shared = vectors.sparkSession.sparkContext.broadcast(centres)  # at most MAX_LISTS rows
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,8 +122,8 @@ def assign_lists(vectors: DataFrame, centres: np.ndarray, least: int, want: int,
         for batch in batches:
             rows, lists = [], []
             for row, vector in enumerate(batch.column("vector").to_pylist()):
-                found, distances = graph.search(np.array(vector), want)
-                kept = found[(distances <= ratio * distances[0]) | (np.arange(len(found)) < least)]
+                point = np.array(vector)
+                kept = graph.search(point, read)[0] if read else _own_lists(graph, point)
                 rows += [row] * len(kept)
                 lists += kept.tolist()
             yield pa.RecordBatch.from_arrays([*batch.take(pa.array(rows, pa.int64())).columns,
@@ -142,6 +149,37 @@ def _in_cell(key: tuple, vectors: pd.DataFrame, queries: pd.DataFrame) -> pd.Dat
         {"query_id": "int64", "vec_id": "int64", "score": "float64"})
 
 
+def _ranked(near: DataFrame) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
+    return near.withColumn("rank", rank).where(F.col("rank") <= NEIGHBOURS).select(
+        "query_id", "rank", "vec_id", "score")
+
+
+def lists_to_read(vectors: DataFrame, queries: DataFrame, centres: np.ndarray) -> int | None:
+    """How many lists a query must read for ``RECALL``; None if more than ``MOST_READ`` of them.
+
+    Measured on ``CHECKED`` queries, which are compared with every vector.
+    """
+    most = int(MOST_READ * len(centres))
+    checked = queries.select("vec_id", "vector").orderBy(F.xxhash64("vec_id"), "vec_id").limit(CHECKED).toPandas()
+    if most < LEAST_READ or checked.empty:
+        return None
+
+    def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            yield _in_cell((), frame, checked)
+
+    near = _ranked(vectors.select("vec_id", "vector").mapInPandas(compare, "query_id long, vec_id long, score double"))
+    graph = CentroidGraph(centres)
+    places = {}
+    for query_id, query in zip(checked["vec_id"], checked["vector"]):
+        places[query_id] = {int(x): place for place, x in enumerate(graph.search(np.array(query), most)[0], 1)}
+    needed = sorted(min(places[row["query_id"]].get(int(x), math.inf) for x in _own_lists(graph, np.array(row["vector"])))
+                    for row in vectors.join(F.broadcast(near), "vec_id").select("query_id", "vector").collect())
+    read = needed[math.ceil(RECALL * len(needed)) - 1] if needed else math.inf
+    return None if read == math.inf else max(read, LEAST_READ)
+
+
 def search(vectors: DataFrame, queries: DataFrame) -> DataFrame:
     """(query_id, rank, vec_id, score): the nearest vectors found for each query, by Euclidean distance.
 
@@ -158,8 +196,11 @@ def search(vectors: DataFrame, queries: DataFrame) -> DataFrame:
     sample = vectors.where(F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) < math.ceil(share * 1_000_000))
     points = np.array([row["vector"] for row in sample.select("vec_id", "vector").orderBy("vec_id").collect()])
     centres = fit_centroids(points, max(1, min(MAX_LISTS, len(points) // 4, common["count"] // LIST_LENGTH)))
-    postings = stored(assign_lists(vectors, centres, 1, REPLICAS, REPLICA_RATIO), "postings")
-    probes = stored(assign_lists(queries, centres, 8, PROBES, PROBE_RATIO), "probes")
+    if read := lists_to_read(vectors, queries, centres):
+        postings, probes = assign_lists(vectors, centres), assign_lists(queries, centres, read)
+    else:  # one list holds all
+        postings, probes = (x.withColumn("list", F.lit(0)) for x in (vectors, queries))
+    postings, probes = stored(postings, "postings"), stored(probes, "probes")
 
     def cells(table: DataFrame, name: str) -> DataFrame:
         """Into how many parts each list is cut: one row a list."""
@@ -180,9 +221,7 @@ def search(vectors: DataFrame, queries: DataFrame) -> DataFrame:
     cell = ["list", "x", "y"]
     near = left.groupBy(cell).cogroup(right.groupBy(cell)).applyInPandas(
         _in_cell, "query_id long, vec_id long, score double").groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-    return near.withColumn("rank", rank).where(F.col("rank") <= NEIGHBOURS).select(
-        "query_id", "rank", "vec_id", "score")
+    return _ranked(near)
 
 
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
