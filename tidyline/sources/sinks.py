@@ -8,6 +8,8 @@ recomputing the lineage, which also makes it survive executor loss.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -116,3 +118,35 @@ def cluster_for_lookup(df: DataFrame, path: str, columns: list[str], partitions:
     laid_out = ranged.sortWithinPartitions(*columns).drop("__spread")
     laid_out.write.mode("errorifexists").option("maxRecordsPerFile", max_records_per_file).parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def store_in_blocks(df: DataFrame, path: str, first: str, second: str, block_rows: int) -> DataFrame:
+    """Store a copy in blocks (files) of at most ``block_rows``, narrow in both columns, and return their index.
+
+    Rows are cut into strips by ``first``, and every strip into blocks by
+    ``second``; there are about as many strips as blocks in each. A value of
+    ``first`` then lies in the blocks of one strip and one of ``second`` in a
+    block or two of each strip: in both cases about the square root of all. The
+    index has ``block_id``, ``file``, ``n_rows`` and the smallest and largest
+    value of both columns; it is stored next to the blocks.
+    """
+    strips = max(1, math.ceil((df.count() / block_rows) ** 0.5))
+    # The last key spreads a very common value over several strips.
+    spread = F.xxhash64(*[F.col(c) for c in df.columns], F.spark_partition_id())
+    laid_out = df.withColumn("__spread", spread).repartitionByRange(strips, first, "__spread").drop("__spread")
+    (laid_out.sortWithinPartitions(second, first).write.mode("errorifexists")
+     .option("maxRecordsPerFile", block_rows).parquet(path + "/rows"))
+    ranges = [f(c).alias(f"{name}_{c}") for c in (first, second) for name, f in (("min", F.min), ("max", F.max))]
+    stored = df.sparkSession.read.schema(df.schema).parquet(path + "/rows")
+    index = stored.groupBy(F.col("_metadata.file_path").alias("file")).agg(F.count("*").alias("n_rows"), *ranges)
+    index = index.select(F.monotonically_increasing_id().alias("block_id"), "*")
+    return write_table(index, path + "/index")
+
+
+def look_up_in_blocks(spark: SparkSession, path: str, column: str, value) -> DataFrame:
+    """The rows with ``column`` = ``value`` of a copy stored by ``store_in_blocks``, from the blocks that may hold them."""
+    index = spark.read.parquet(path + "/index")
+    files = index.where(F.lit(value).between(F.col(f"min_{column}"), F.col(f"max_{column}"))).select("file").collect()
+    rows = spark.read.schema(spark.read.parquet(path + "/rows").schema)
+    return (rows.parquet(*[row["file"] for row in files]) if files else rows.parquet(path + "/rows").limit(0)).where(
+        F.col(column) == value)
