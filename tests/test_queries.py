@@ -94,6 +94,7 @@ CASES = [
     (appstore.apps_in_category, appstore.APPS_IN_CATEGORY_SQL),
     (appstore.apps_with_cheap_premium_plan, appstore.APPS_WITH_CHEAP_PREMIUM_PLAN_SQL),
     (appstore.build_listing_documents, appstore.BUILD_LISTING_DOCUMENTS_SQL),
+    (appstore.similar_apps_by_reviewers, appstore.SIMILAR_APPS_BY_REVIEWERS_SQL),
     (regional.enrich_regional_films, regional.ENRICH_REGIONAL_FILMS_SQL),
     (staging.season_ratings, staging.SEASON_RATINGS_SQL),
 ]
