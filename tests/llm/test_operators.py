@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tidyline.llm import (exact_duplicates, language_model, mixing, neighbours, packing, quality, simhash, surrogates,
-                          toxicity, warc)
+                          storage, toxicity, warc)
 from tidyline.llm.components import connected_components
 
 DOCS = "doc_id long, text string, source string, size string, _part int"
@@ -41,6 +41,23 @@ def test_exact_copies_keep_the_smallest_id(docs, none):
     assert exact_duplicates.find_copies(none).count() == 0
 
 
+def test_copies_are_dropped_whatever_the_columns_are_called(spark):
+    rows = [(i, text, i, "x") for i, text in enumerate(["a b c d", "a  b c d", "other words here now", None])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _at int, document string")
+    for drop in (exact_duplicates.drop_copies, simhash.drop_near_duplicates):
+        left = drop(docs)
+        assert left.columns == docs.columns and sorted(r._at for r in left.collect()) == [0, 2, 3]
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_joins_by_a_common_key_lose_and_double_no_row(spark, monkeypatch, how):
+    monkeypatch.setattr(storage, "COMMON_KEYS", 4)
+    rows = spark.createDataFrame([(7 if i % 2 else i, i) for i in range(200)] + [(None, 0)], "key int, n int")
+    entries = rows.where("key != 10").groupBy("key").agg(F.count("*").alias("copies"))
+    found = storage.join_by_common_key(rows, entries, "key", how)
+    assert sorted(map(repr, found.collect())) == sorted(map(repr, rows.join(entries, "key", how).collect()))
+
+
 def test_texts_that_share_a_digest_are_told_apart(spark):
     docs = spark.createDataFrame([(1, "a"), (2, "b"), (3, "a"), (4, "c")], "doc_id long, text string")
     found = exact_duplicates.find_copies(docs, digest=lambda text: F.length(text).cast("string")).collect()
@@ -153,9 +170,10 @@ def test_mixing_meets_targets_within_the_repeat_limit(spark, docs, none):
 
 
 def test_archives_give_back_every_payload(spark):
-    page = "<p>" + "x" * 200
+    page, other = "<p>" + "x" * 200, "<p>" + "y" * 150
     rows = [(1, "http://a.example/1", page), (2, "http://a.example/1", page), (3, None, page), (4, "not a url", "tiny"),
-            (5, "http://b.example/?q=1 2", "tiny"), (6, "http://c.example", None), (2, "http://a.example/1", page)]
+            (5, "http://b.example/?q=1 2", "tiny"), (6, "http://c.example", None), (2, "http://a.example/1", page),
+            (7, "http://d.example/a\r\nb", other), (8, "http://d.example/c", other)]
     lines, index, archives = warc.archive(spark.createDataFrame(rows, "page_id long, url string, html string"))
     wanted = lines.select(F.split("line", " ")[0], F.split("line", " ")[1])
     found = sorted((r.page_id, r.payload_bytes, r.record_type, r.refers_to)
@@ -163,7 +181,7 @@ def test_archives_give_back_every_payload(spark):
     size = len(page)
     assert found == [(1, size, "response", None), (2, size, "revisit", 1), (2, size, "revisit", 1),
                      (3, size, "revisit", 1), (4, 4, "response", None), (5, 4, "response", None),
-                     (6, 0, "response", None)]
+                     (6, 0, "response", None), (7, len(other), "response", None), (8, len(other), "revisit", 7)]
     captures = warc.CaptureIndex(index, archives)
     assert len(list(captures.find("example,a)/1"))) == 3 and not list(captures.find("example,a)/"))
     empty, index, archives = warc.archive(spark.createDataFrame([], "page_id long, url string, html string"))

@@ -16,7 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyline.llm.storage import read_table, stored
+from tidyline.llm.storage import join_by_common_key, read_table, stored
 from tidyline.session import fresh_path
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -101,11 +101,11 @@ def find_copies(docs: DataFrame, digest: Callable[[Column], Column] = sha256) ->
     state = fresh_path(spark, "llm", "digest-state")
     remember(spark.readStream.schema(feed.schema).parquet(feed.inputFiles()[0].rpartition("/")[0])
              if feed.inputFiles() else feed, f"{state}/progress", f"{state}/entries")
-    entries = latest_entries(spark, f"{state}/entries")
+    entries = stored(latest_entries(spark, f"{state}/entries"), "digest-entries")
     hits = entries.where("copies > 1").select("digest")
     texts = stored(texts_behind(content, hits).drop("text"), "checked-texts")
     clashes = texts.groupBy("digest").count().where("count > 1").select("digest")
-    found = feed.join(entries, "digest")
+    found = join_by_common_key(feed, entries, "digest")
     if clashes.isEmpty():
         return found
     rows = content.join(clashes, "digest", "left_semi")
@@ -113,11 +113,16 @@ def find_copies(docs: DataFrame, digest: Callable[[Column], Column] = sha256) ->
     return found.join(clashes, "digest", "left_anti").unionByName(apart)
 
 
+def without_copies(docs: DataFrame, find: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The documents but for those whose place (``_at``) ``find`` returns; columns, whatever their names, unchanged."""
+    held = located(docs.select(F.struct("*").alias("document")))
+    copies = find(held.select("document.doc_id", "document.text"))
+    return held.join(copies, "_at", "left_anti").select("document.*")
+
+
 def drop_copies(docs: DataFrame) -> DataFrame:
     """The documents without their exact copies, columns unchanged."""
-    docs = located(docs)
-    copies = find_copies(docs).where("_at != keeper._at").select("_at")
-    return docs.join(copies, "_at", "left_anti").drop("_at")
+    return without_copies(docs, lambda held: find_copies(held).where("_at != keeper._at").select("_at"))
 
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

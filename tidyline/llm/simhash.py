@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyline.llm.components import connected_components
-from tidyline.llm.exact_duplicates import located
+from tidyline.llm.exact_duplicates import located, without_copies
 from tidyline.llm.storage import read_table, schema_with, stored
 
 SHINGLE_WORDS = 3
@@ -182,9 +182,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """One document of each group of near duplicates, columns unchanged."""
-    docs = located(docs)
-    copies = near_duplicates(docs).where("_at != component._at").select("_at")
-    return docs.join(copies, "_at", "left_anti").drop("_at")
+    return without_copies(docs, lambda held: near_duplicates(held).where("_at != component._at").select("_at"))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

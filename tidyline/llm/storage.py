@@ -33,3 +33,21 @@ def schema_with(df: DataFrame, more: str) -> StructType:
 def remainder_of_id(id_column: str, divisor: int):
     """CRC-32 of an id written as text, modulo ``divisor``: a stable way to hold rows out."""
     return F.crc32(F.col(id_column).cast("string").cast("binary")) % divisor
+
+
+# A key counts as common if it holds more than one in this many rows, so there can't be more common keys than this.
+COMMON_KEYS = 10_000
+
+
+def join_by_common_key(rows: DataFrame, entries: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join ``rows`` with the one entry of their key, however many rows share it.
+
+    ``entries`` is a stored table whose ``copies`` says how many rows a key has.
+    The few entries of common keys are sent to all tasks, so that their rows stay
+    where they are; the others are joined by a shuffle. ``how`` is inner or left.
+    """
+    total = entries.agg(F.sum("copies")).first()[0] or 0
+    is_common = F.col("copies") > total / COMMON_KEYS
+    common = F.broadcast(entries.where(is_common))
+    others = rows.join(common.select(key), key, "left_anti").join(entries.where(~is_common), key, how)
+    return rows.join(common, key).unionByName(others)

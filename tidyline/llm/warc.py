@@ -45,9 +45,14 @@ RECORD_SCHEMA = ("page_id long, payload_bytes long, payload_digest string, recor
                  "url string")
 
 
+def address(url: str | None) -> str:
+    """A page's address as it stands in a header: in one line."""
+    return (url or "").replace("\r", "%0D").replace("\n", "%0A")
+
+
 def reversed_host_key(url: str | None) -> str:
     """``http://www.example.com/a?b`` becomes ``com,example,www)/a?b``; what is no URL stays as it is."""
-    url = (url or "").replace(" ", "%20").replace("\n", "%0A")
+    url = address(url).replace(" ", "%20")
     try:
         parts = urlsplit(url)
         host = parts.hostname or ""
@@ -71,14 +76,14 @@ def record_bytes(page: dict) -> bytes:
     """A WARC record as a gzip member: response, or revisit if the page refers to another."""
     payload, digest = (page["html"] or "").encode(), page["digest"]
     head = {"WARC-Type": "response", "WARC-Record-ID": f"<{record_name(page['page_id'], digest)}>",
-            "WARC-Target-URI": (page["url"] or "").replace("\r", "%0D").replace("\n", "%0A"),
+            "WARC-Target-URI": address(page["url"]),
             "WARC-Date": CAPTURED_AT, "WARC-Payload-Digest": f"sha256:{digest}",
             "Content-Type": "application/http;msgtype=response"}
     block = HTTP_HEAD + payload
     if page["first_id"] is not None and page["first_id"] != page["page_id"]:
         head |= {"WARC-Type": "revisit", "WARC-Profile": REVISIT_PROFILE,
                  "WARC-Refers-To": f"<{record_name(page['first_id'], digest)}>",
-                 "WARC-Refers-To-Target-URI": page["first_url"] or ""}
+                 "WARC-Refers-To-Target-URI": address(page["first_url"])}
         block = HTTP_HEAD
     head["Content-Length"] = str(len(block))
     lines = "".join(f"{name}: {value}\r\n" for name, value in head.items())
