@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidyline.llm.storage import stored
+from tidyline.llm.storage import join_by_common_key, stored
 
 
 def _smallest_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("a").agg(F.min("b").alias("low"))
+    """The smallest ``b`` of every ``a``, and how many links it has."""
+    return stored(links.groupBy("a").agg(F.min("b").alias("low"), F.count("*").alias("copies")), "smallest-neighbours")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -25,12 +26,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     before = None
     while True:
         both = links.union(links.select("b", "a"))
-        lows = _smallest_neighbours(both).select("a", F.least("a", "low").alias("low"))
-        larger = both.where("b > a").join(lows, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        larger = larger.where("a != b").distinct()
+        larger = join_by_common_key(both.where("b > a"), _smallest_neighbours(both), "a").select(
+            F.col("b").alias("a"), F.least("a", "low").alias("b"))
+        larger = stored(larger.where("a != b").distinct(), "larger-neighbours")
         lows = _smallest_neighbours(larger)
-        smaller = larger.join(lows, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).where("a != b")
-        links = stored(smaller.union(lows).distinct(), "links")
+        smaller = join_by_common_key(larger, lows, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).where("a != b")
+        links = stored(smaller.union(lows.select("a", "low")).distinct(), "links")
         # Once every link leads to a root, both steps leave the table as it is.
         now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:

@@ -29,7 +29,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyline.llm.storage import read_table, stored
+from tidyline.llm.storage import join_by_common_key, read_table, stored
 from tidyline.session import fresh_path
 
 LEAST_SHARED = 100  # bytes of a payload from which on copies become revisits
@@ -250,9 +250,10 @@ def archive(pages: DataFrame) -> tuple[DataFrame, list[tuple[str, str]], str]:
         "digest"), (F.octet_length(payload) >= LEAST_SHARED).alias("shared"))
     first = F.min(F.when(F.col("page_id").isNotNull(), F.struct("page_id", F.coalesce("url", F.lit("")).alias("url"))))
     firsts = pages.where("shared").groupBy("digest").agg(F.count("*").alias("copies"), first.alias("first")).where(
-        "copies > 1 and first is not null").select("digest", F.col("first.page_id").alias("first_id"),
+        "copies > 1 and first is not null").select("digest", "copies", F.col("first.page_id").alias("first_id"),
                                                    F.col("first.url").alias("first_url"))
-    lines = stored(write_archives(pages.join(firsts, "digest", "left").drop("shared"), f"{folder}/archives"), "captures")
+    pages = join_by_common_key(pages.drop("shared"), stored(firsts, "first-captures"), "digest", "left").drop("copies")
+    lines = stored(write_archives(pages, f"{folder}/archives"), "captures")
     files = write_index(lines, f"{folder}/index").collect()
     return lines, sorted((row["first"], row["path"]) for row in files), f"{folder}/archives"
 
