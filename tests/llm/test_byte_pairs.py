@@ -39,6 +39,13 @@ def test_ids_and_texts_equal_those_of_the_library(spark, path):
     assert byte_pairs.encode(docs.limit(0), path).count() == 0
 
 
+def test_frequent_words_are_those_above_one_frequency(spark):
+    docs = spark.createDataFrame([("the " * 9 + "a b a b c",), ("the a",), (None,), ("x" * 50 + " x" * 50,)], "text string")
+    assert set(byte_pairs.frequent_words(docs, 10)) == {"the", " the", " a", " b", " x"}
+    assert set(byte_pairs.frequent_words(docs, 2)) == {" the", " x"}
+    assert byte_pairs.frequent_words(docs, 0) == byte_pairs.frequent_words(docs.limit(0)) == []
+
+
 def test_parts_merged_together_equal_those_merged_alone(path):
     with open(path, "rb") as file:
         vocabulary = byte_pairs.ByteLevelVocabulary(file.read())

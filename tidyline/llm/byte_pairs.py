@@ -13,6 +13,7 @@ from __future__ import annotations
 import bisect
 import heapq
 import json
+import math
 import os
 import re
 import uuid
@@ -29,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import pre_tokenizers
 
-from tidyline.llm.storage import read_table
+from tidyline.llm.storage import read_table, stored
 from tidyline.session import fresh_path
 
 LEXICON_WORDS = 200_000  # frequent words to compile; any number gives the same ids
@@ -293,7 +294,12 @@ class WordAutomaton:
 
 
 def frequent_words(docs: DataFrame, limit: int = LEXICON_WORDS) -> list[str]:
-    """The most frequent words of all texts, ties by code point; those of over ``LONGEST_WORD`` bytes are left out."""
+    """At most ``limit`` words, the most frequent of all texts: those above one frequency, and twice at least.
+
+    Words of over ``LONGEST_WORD`` bytes are left out. The frequency follows
+    from how many words fall into each class of frequencies, sixteen to every
+    doubling, so that no task has to sort the words of all others.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter[str] = Counter()
@@ -312,8 +318,15 @@ def frequent_words(docs: DataFrame, limit: int = LEXICON_WORDS) -> list[str]:
         yield rows()
 
     counted = docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    top = counted.where("word != ''").orderBy(F.desc("n"), "word").limit(limit).select("word").toArrow()
-    return top["word"].to_pylist()
+    repeated = stored(counted.where("n > 1 AND word != ''").select(
+        "word", F.floor(16 * F.log2("n")).cast("int").alias("class")), "repeated-words")
+    taken, lowest = 0, math.inf
+    for frequency, words in sorted(repeated.groupBy("class").count().collect(), reverse=True):
+        taken += words
+        if taken > limit:
+            break
+        lowest = frequency
+    return repeated.where(F.col("class") >= lowest).select("word").toArrow()["word"].to_pylist()
 
 
 def share_automaton(spark: SparkSession, numbers: np.ndarray) -> str:
