@@ -156,7 +156,7 @@ class ToxicityModel:
     def __init__(self, lexicon: dict[str, float], beta: Sequence[float]):
         self.lexicon, self.beta = lexicon, [float(b) for b in beta]
 
-    def score(self, docs: DataFrame) -> DataFrame:
+    def score(self, docs: DataFrame, keep_text: bool = False) -> DataFrame:
         """``docs`` with the column ``text`` replaced by ``score``, from 0 to 1. Null texts count as empty."""
         entries, (bias, total, density) = self.lexicon, self.beta
 
@@ -164,11 +164,11 @@ class ToxicityModel:
             lexicon = Lexicon(entries)
             for batch in batches:
                 found = np.array([lexicon.features(text.as_py()) for text in batch.column("text")]).reshape(-1, 2)
-                kept = batch.drop_columns(["text"])
+                kept = batch if keep_text else batch.drop_columns(["text"])
                 score = 1 / (1 + np.exp(-(bias + found @ [total, density])))
                 yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(score)], names=[*kept.schema.names, "score"])
 
-        return docs.mapInArrow(scores, schema_with(docs.drop("text"), "score double"))
+        return docs.mapInArrow(scores, schema_with(docs if keep_text else docs.drop("text"), "score double"))
 
 
 def sampled(labelled: DataFrame, most: int = MAX_TRAINING_DOCUMENTS) -> DataFrame:
@@ -225,8 +225,11 @@ def _learn_from_labels(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The documents that score below ``threshold``, columns unchanged."""
     model = _learn_from_labels(docs, labels)
-    scored = model.score(docs.select(F.struct("*").alias("doc"), "text"))
-    return scored.where(F.col("score") < threshold).select("doc.*")
+    # The other columns travel in a struct, so that their names can't clash, and the text only once.
+    others = F.struct(*[F.col(f"`{name}`") for name in docs.columns if name != "text"]).alias("doc")
+    scored = model.score(docs.select(others, "text"), keep_text=True)
+    return scored.where(F.col("score") < threshold).select(
+        *[F.col("text") if name == "text" else F.col(f"doc.`{name}`") for name in docs.columns])
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
