@@ -226,7 +226,61 @@ def test_quality_separates_prose_from_repeats(spark, docs, none):
     assert quality.learn(none.select("text", F.lit(1).alias("quality"))) is None
 
 
-def test_language_model_is_a_distribution(spark, docs, none):
+class PlainAutomaton:
+    """States, arcs and failure arcs in dictionaries, walked word by word; what the operator must agree with."""
+
+    def __init__(self, texts):
+        self.arcs = {}
+        for text in texts:
+            history = ["START"]
+            for word in [*(text or "").lower().split(), "END"]:
+                for state in {(), (history[-1],), tuple(history[-2:])}:
+                    self.arcs.setdefault(state, Counter())[word] += 1
+                history.append(word)
+        self.start = ("START",)
+        self.seen, self.once = Counter(), Counter()
+        for state, arcs in self.arcs.items():
+            # The history START alone has one word, START and a word have two.
+            self.seen[self.pool(state)] += arcs.total()
+            self.once[self.pool(state)] += sum(1 for times in arcs.values() if times == 1)
+
+    def pool(self, state):
+        return len(state), self.arcs[state].total().bit_length()
+
+    def chance(self, state, word):
+        arcs = self.arcs.get(state, Counter())
+        if not state:
+            return (arcs[word] + 1) / (arcs.total() + len(arcs) + 1)
+        failure = (self.once[self.pool(state)] + 1) / (self.seen[self.pool(state)] + 1)
+        return (1 - failure) * arcs[word] / arcs.total() + failure * self.chance(state[1:], word)
+
+    def score(self, text):
+        state, total = self.start, 0.0
+        for word in [*(text or "").lower().split(), "END"]:
+            total += math.log10(self.chance(state, word))
+            state = (*state, word)[-2:]
+            while state not in self.arcs:
+                state = state[1:]
+        return total
+
+
+def test_language_model_scores_as_a_plain_automaton_does(spark, monkeypatch):
+    # Blocks of a few texts each, so that counts have to come from other blocks.
+    monkeypatch.setattr(language_model, "BLOCK_CHARS", 400)
+    draw = np.random.default_rng(5)
+    texts = [" ".join(draw.choice(list("abcdeFG"), draw.integers(0, 12), p=[.4, .2, .1, .1, .1, .05, .05]))
+             for _ in range(150)] + ["x y z x y z"] * 3 + ["once only here", None, ""]
+    rows = [(i, text, i % 5 == 0) for i, text in enumerate([*texts, "unseen words a b x y z"])]
+    model = PlainAutomaton([text for _, text, held_out in rows if not held_out])
+    found = {r.doc_id: r.score for r in language_model.score_texts(
+        spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")).collect()}
+    assert len(found) == len(rows)
+    assert all(math.isclose(found[i], model.score(text), rel_tol=1e-9) for i, text, _ in rows)
+    for state in model.arcs:  # an unknown word included, every state's chances add up to one
+        assert math.isclose(sum(model.chance(state, word) for word in [*model.arcs[()], "unknown"]), 1)
+
+
+def test_language_model_counts_words(spark, docs, none):
     texts = ["a b a c", "a b", "c", "", None]
     rows = [(i, text, False) for i, text in enumerate(texts)] + [(9, "A b new", True)]
     found = {r.doc_id: r for r in language_model.score_texts(
@@ -236,12 +290,8 @@ def test_language_model_is_a_distribution(spark, docs, none):
     assert found[9].train_tokens == total and found[9].n_known == 3 and found[9].n_tokens == 4
     assert math.isclose(found[9].base_score, sum(math.log10((counts[w] + 1) / (total + distinct + 1))
                                                  for w in ("a", "b", "new", "END")))
-    # After the start, the shares of all first words, an unknown one included, add up to one.
-    first = [(i, word, True) for i, word in enumerate(["a", "b", "c", "new", ""])]
-    scored = language_model.score_texts(spark.createDataFrame(
-        [(100 + i, text, False) for i, text in enumerate(texts)] + first, "doc_id long, text string, held_out boolean"))
-    assert scored.count() == 10 and all(r.score <= 0 for r in scored.collect())
     assert language_model.score_texts(docs.select("doc_id", "text", F.lit(False).alias("held_out"))).count() == len(ROWS)
+    assert language_model.score_texts(docs.select("doc_id", "text", F.lit(True).alias("held_out"))).count() == len(ROWS)
     assert language_model.score_texts(none.select("doc_id", "text", F.lit(False).alias("held_out"))).count() == 0
 
 

@@ -1,16 +1,17 @@
-"""Log-probabilities of texts under a backoff automaton of word pairs.
+"""Log-probabilities of texts under a backoff automaton.
 
-The automaton's states are the words of the training texts. Every word pair
-seen there is an arc weighted by its share of the state's followers, and a
-failure arc leads to the root, where any word has its smoothed frequency. What
-the failure arc takes depends on how a state was reached: little when the last
-arc was a pair far likelier than chance, as inside a copied passage, and most of
-the weight otherwise. A text is scored in one pass that carries the state.
+The automaton's states are the histories of up to two words that the training
+texts continue. A state has an arc for every word seen after it, and a failure
+arc to the state of the shorter history, down to the root, where any word has
+its smoothed frequency. The weight of a failure arc is Good and Turing's
+estimate of what a state hasn't seen yet: the share of words that were seen
+once only, taken over all states with about as many words after them. Arcs are
+smoothed by what the failure arc leads to, so every state is a distribution.
 
 The model grows with the corpus, so no task holds all of it. Documents are dealt
-into blocks; each block asks for the counts of its own words and pairs, which
-are added up over all blocks by ranges of their hashes, and gets the part of the
-automaton that its texts can reach.
+into blocks; each block asks for the counts of its own words, pairs and triples,
+which are added up over all blocks by ranges of their hashes, and gets the part
+of the automaton that its texts can reach.
 """
 
 from __future__ import annotations
@@ -21,7 +22,9 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,23 +33,29 @@ from tidyline.llm.storage import read_table, remainder_of_id, stored
 BLOCK_CHARS = 10_000_000
 # Words of text, at the least, for each range of hashes whose counts one task adds up.
 RANGE_WORDS = 1_000_000
-# Weight of a failure arc: after an ordinary arc, and after one this many times likelier than chance.
-FAILURE, FAILURE_IN_PASSAGE, PASSAGE_RATIO = 0.97, 0.1, 100.0
+ORDERS = (1, 2, 3)
+# Hashes of pairs and triples have this many bits more than the number of characters has. With four
+# characters a word, one unseen triple in a million is then taken for a seen one, at any corpus size.
+SPARE_BITS = 18
+# States are pooled by the binary digits of how many words were seen after them.
+POOLS = 64
 
 END = np.uint64(0x9AE16A3B2F90404F)  # hash of the end of a text, which also stands before its first word
 
 REQUEST_SCHEMA = "order int, range long, block long, keys binary, counts binary"
 REPLY_SCHEMA = "order int, range long, block long, totals binary, tokens long, distinct long"
+# ``sums`` stands in one row of each block: training tokens and distinct words, then the figures of ``seen_once``.
+COUNTED_SCHEMA = "doc_id long, held_out boolean, counts binary, sums array<long>"
 SCORE_SCHEMA = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
 def _planes(numbers: np.ndarray) -> bytes:
     """64-bit numbers byte by byte, high bytes apart from low ones: small numbers then compress well."""
-    return numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    return zstandard.compress(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
 
 def _numbers(planes: bytes) -> np.ndarray:
-    return np.frombuffer(planes, np.uint8).reshape(8, -1).T.copy().view("<u8").ravel()
+    return np.frombuffer(zstandard.decompress(planes), np.uint8).reshape(8, -1).T.copy().view("<u8").ravel()
 
 
 def tokens(text: str | None) -> np.ndarray:
@@ -58,32 +67,36 @@ def tokens(text: str | None) -> np.ndarray:
     return found
 
 
+def _followed(history: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Hashes of histories with the word after them."""
+    mixed = history * np.uint64(0x9E3779B97F4A7C15) + words
+    mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return mixed ^ (mixed >> np.uint64(32))
+
+
 class Block:
-    """The tokens of a block's documents, and its different words and pairs in order of their hashes."""
+    """The tokens of a block's documents, and the hashes of the words, pairs and triples that end at each."""
 
-    def __init__(self, docs: pa.Table):
+    def __init__(self, docs: pa.Table, width: int):
         each = [tokens(text.as_py()) for text in docs.column("text")]
         self.lengths = np.array([len(x) for x in each], dtype=np.int64)
+        self.training = np.repeat(~docs.column("held_out").to_numpy(), self.lengths)
         words = np.concatenate(each)
-        self.starts = np.cumsum(self.lengths) - self.lengths
-        before = np.r_[END, words[:-1]]
-        pairs = before * np.uint64(0x9E3779B97F4A7C15) + words
-        pairs = (pairs ^ (pairs >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-        pairs ^= pairs >> np.uint64(32)
-        training = np.repeat(~docs.column("held_out").to_numpy(), self.lengths)
-        self.keys, self.places, self.counts = [], [], []
-        for grams in (words, pairs):
-            keys, places = np.unique(grams, return_inverse=True)
-            self.keys.append(keys)
-            self.places.append(places)
-            self.counts.append(np.bincount(places[training], minlength=len(keys)))
-
-
-def requests(docs: pa.Table, bits: int) -> pa.Table:
-    """A block's words (order 1) and pairs (order 2) with their training counts, by range of hashes."""
-    block, rows = Block(docs), []
-    for order, (keys, counts) in enumerate(zip(block.keys, block.counts), 1):
-        ranges = keys >> np.uint64(64 - bits)
+        pairs = _followed(np.r_[END, words[:-1]], words)
+        # The triple at a text's first word would reach into the text before; it is never looked at.
+        triples = _followed(np.r_[END, pairs[:-1]], words)
+        triples[np.cumsum(self.lengths) - self.lengths] = END
+        short = np.uint64(64 - width)
+        self.grams = {1: (words, 64), 2: (pairs >> short, width), 3: (triples >> short, width)}
+
+
+def requests(docs: pa.Table, bits: int, width: int) -> pa.Table:
+    """A block's different words, pairs and triples with their training counts, by range of hashes."""
+    block, rows = Block(docs, width), []
+    for order, (grams, size) in block.grams.items():
+        keys, places = np.unique(grams, return_inverse=True)
+        counts = np.bincount(places[block.training], minlength=len(keys))
+        ranges = keys >> np.uint64(size - bits)
         starts = np.flatnonzero(np.r_[True, ranges[1:] != ranges[:-1]])
         for start, stop in zip(starts, np.r_[starts[1:], len(keys)]):
             rows.append((order, int(ranges[start]), docs.column("block")[0].as_py(),
@@ -106,31 +119,65 @@ def replies(asked: pa.Table) -> pa.Table:
                      "tokens": first * int(totals.sum()), "distinct": first * int((totals > 0).sum())})
 
 
-def score_block(docs: pa.Table, answers: pa.Table, train_tokens: int, vocabulary: int) -> pa.Table:
-    """Walk the automaton along every text of a block."""
-    block, totals = Block(docs), []
-    for order in (1, 2):
-        rows = sorted((number, x) for kind, number, x in zip(*(answers.column(name).to_pylist() for name in (
-            "order", "range", "totals"))) if kind == order)
-        totals.append(np.concatenate([_numbers(x) for _, x in rows])[block.places[order - 1]].astype(float))
-    seen, pair = totals
-    root = (seen + 1) / (train_tokens + vocabulary + 1)
-    ends = float(seen[block.starts[0] + block.lengths[0] - 1])  # every text ends, so this is the number of texts
-    state = np.r_[ends, seen[:-1]]
-    arc = np.divide(pair, state, out=np.zeros_like(pair), where=state > 0)
-    in_passage = np.r_[False, (arc >= PASSAGE_RATIO * root)[:-1]]
-    in_passage[block.starts] = False
-    failure = np.where(state > 0, np.where(in_passage, FAILURE_IN_PASSAGE, FAILURE), 1.0)
-
-    def by_text(values: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(values, block.starts)
-
-    return pa.table({
-        "doc_id": docs.column("doc_id"), "held_out": docs.column("held_out"), "n_tokens": block.lengths,
-        "n_known": by_text((seen > 0).astype(np.int64)),
-        "train_tokens": np.full(len(block.lengths), train_tokens, dtype=np.int64),
-        "base_score": by_text(np.log10(root)),
-        "score": by_text(np.log10((1 - failure) * arc + failure * root))})
+def states(counts: np.ndarray) -> tuple[tuple[np.ndarray, np.ndarray], ...]:
+    """For histories of one and of two words: words seen after the one before each token, and the arc's own count.
+
+    ``counts`` has a text's tokens in columns, with the counts of the word, pair
+    and triple that end there. What can't be a state has no words after it.
+    """
+    word, pair, triple = counts
+    # Every text has an end, so its count is the number of training texts, each of which has a first word.
+    return (np.r_[word[-1:], word[:-1]], pair), (np.r_[np.zeros(1, word.dtype), pair[:-1]], triple)
+
+
+def pool(after: np.ndarray) -> np.ndarray:
+    return np.frexp(after.astype(float))[1]
+
+
+def seen_once(counts: np.ndarray) -> np.ndarray:
+    """By order and pool of states: a training text's tokens, and those whose arc was seen once."""
+    return np.array([[np.bincount(pool(after), minlength=POOLS), np.bincount(pool(after[arc == 1]), minlength=POOLS)]
+                     for after, arc in states(counts)])
+
+
+def failure_weights(sums: np.ndarray) -> np.ndarray:
+    """Weights of failure arcs by order and pool, from the total of ``seen_once``; 1 where no state is."""
+    weights = (sums[:, 1] + 1) / (sums[:, 0] + 1)
+    weights[:, 0] = 1.0
+    return weights
+
+
+def count_block(docs: pa.Table, answers: pa.Table, width: int) -> pa.Table:
+    """Every text of a block with the counts of its words, pairs and triples in all training texts."""
+    block = Block(docs, width)
+    counts = np.empty((len(ORDERS), len(block.training)), np.uint64)
+    parts = list(zip(*(answers.column(name).to_pylist() for name in ("order", "range", "totals"))))
+    for order in ORDERS:
+        totals = [_numbers(x) for _, x in sorted((number, x) for kind, number, x in parts if kind == order)]
+        counts[order - 1] = np.concatenate(totals)[np.unique(block.grams.pop(order)[0], return_inverse=True)[1]]
+    texts = np.split(counts, np.cumsum(block.lengths)[:-1], axis=1)
+    once = np.zeros((2, 2, POOLS), np.int64)
+    for text, held_out in zip(texts, docs.column("held_out").to_pylist()):
+        if not held_out:
+            once += seen_once(text)
+    words = answers.filter(pc.equal(answers.column("order"), 1))
+    own = [pc.sum(words.column(name)).as_py() for name in ("tokens", "distinct")]
+    return pa.table({"doc_id": docs.column("doc_id"), "held_out": docs.column("held_out"),
+                     "counts": pa.array([_planes(text.ravel()) for text in texts], pa.binary()),
+                     "sums": pa.array([[*own, *once.ravel().tolist()]] + [None] * (len(texts) - 1), pa.list_(pa.int64()))})
+
+
+def walk(counts: np.ndarray, train_tokens: int, vocabulary: int, failure: np.ndarray) -> tuple[float, float]:
+    """Log-probabilities (base 10) of a text by word frequencies alone, and by the automaton.
+
+    The state before a token depends on the two words before it and no others,
+    so all steps of the walk are taken at once, from the root to longer histories.
+    """
+    chance = root = (counts[0] + 1.0) / (train_tokens + vocabulary + 1)
+    for (after, arc), weights in zip(states(counts), failure):
+        fails = weights[pool(after)]
+        chance = (1 - fails) * arc / np.maximum(after, 1) + fails * chance
+    return float(np.log10(root).sum()), float(np.log10(chance).sum())
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -142,13 +189,32 @@ def score_texts(docs: DataFrame) -> DataFrame:
     chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = chars // BLOCK_CHARS + 1
     bits = max(4, math.ceil(math.log2(chars / 6 / RANGE_WORDS + 1)))
+    width = min(64, chars.bit_length() + SPARE_BITS)
     dealt = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(blocks)))
-    asked = dealt.groupBy("block").applyInArrow(lambda table: requests(table, bits), REQUEST_SCHEMA)
-    answers = stored(asked.groupBy("order", "range").applyInArrow(replies, REPLY_SCHEMA), "gram-totals")
-    sums = answers.where("order = 1").agg(F.sum("tokens"), F.sum("distinct")).first()
-    train_tokens, vocabulary = (int(x or 0) for x in sums)
-    return dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
-        lambda texts, counts: score_block(texts, counts, train_tokens, vocabulary), SCORE_SCHEMA)
+    asked = dealt.groupBy("block").applyInArrow(lambda table: requests(table, bits, width), REQUEST_SCHEMA)
+    answers = asked.groupBy("order", "range").applyInArrow(replies, REPLY_SCHEMA)
+    counted = stored(dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+        lambda texts, counts: count_block(texts, counts, width), COUNTED_SCHEMA), "gram-counts")
+    places = counted.select(F.posexplode("sums").alias("place", "value")).groupBy("place").agg(F.sum("value"))
+    sums = np.zeros(2 + 4 * POOLS, np.int64)
+    for place, value in places.collect():  # one row for each figure, at any corpus size
+        sums[place] = value
+    train_tokens, vocabulary = map(int, sums[:2])
+    failure = failure_weights(sums[2:].reshape(2, 2, POOLS))
+
+    def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for planes in batch.column("counts"):
+                counts = _numbers(planes.as_py()).reshape(len(ORDERS), -1)
+                rows.append((counts.shape[1], int((counts[0] > 0).sum()), train_tokens,
+                             *walk(counts, train_tokens, vocabulary, failure)))
+            kinds = [pa.int64()] * 3 + [pa.float64()] * 2
+            found = [pa.array([row[n] for row in rows], kind) for n, kind in enumerate(kinds)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("held_out"), *found], names=[
+                "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
+    return counted.select("doc_id", "held_out", "counts").mapInArrow(scores, SCORE_SCHEMA)
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
