@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import secrets
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from tidyline.llm.exact_duplicates import located
 from tidyline.llm.storage import read_table, stored
 
-DEFAULT_KEY = "tidyline"  # replace by a secret of your own
+KEY_CONF = "spark.tidyline.surrogates.secret"  # session setting that holds the key; Spark keeps it out of its logs
 SECRET_BLOCK = 200  # characters of a secret that are permuted at once
 
 # Letters that may stand for each other: vowels and consonants of each script, and digits.
@@ -229,7 +230,7 @@ def _given_name(name: str, key: str) -> str | None:
 @lru_cache(100_000)
 def surrogate(kind: str, entity: str, key: str, attempt: int = 0) -> str:
     """The replacement for an entity as ``identity`` gives it."""
-    key = f"{key} {kind} {attempt}"
+    key = hashlib.sha256(f"{key} {kind} {attempt}".encode()).hexdigest()
     # Short forms can run out of free surrogates; later attempts are longer.
     more = "".join("abcdefghij"[int(digit)] for digit in str(attempt)) if attempt > 2 else ""
     if kind == "email":
@@ -308,9 +309,11 @@ def redrawn(found: DataFrame, key: str) -> DataFrame:
             "attempt", F.col("attempt") + F.col("clash").cast("int")), key), "surrogates")
 
 
-def replace(docs: DataFrame, key: str = DEFAULT_KEY) -> DataFrame:
+def replace(docs: DataFrame, key: str) -> DataFrame:
     """(doc_id, text, replaced): texts with surrogates, and where these stand: kind, start and length.
 
+    Whoever knows ``key`` can compute the originals, so it must be kept secret.
+
     ``docs`` has ``doc_id`` and ``text``; a null text stays null, and texts
     without private data come back as they are. Repeated rows come back each.
     """
@@ -357,5 +360,10 @@ def _mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def replace_private_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents, with surrogates for the private data in them."""
-    return replace(read_table(spark, data_dir, "documents"))
+    """All documents, with surrogates for the private data in them.
+
+    The key comes from the session setting ``KEY_CONF``. Without one, a random key
+    serves for this run alone, and nobody can link its surrogates to other runs'.
+    """
+    key = spark.conf.get(KEY_CONF, None) or secrets.token_hex(32)
+    return replace(read_table(spark, data_dir, "documents"), key)
