@@ -149,7 +149,7 @@ def test_mixing_meets_targets_within_the_repeat_limit(spark, docs, none):
     rows = [(i, "w " * (1 + i % 50), "abc"[min(i % 10, 2)]) for i in range(600)]
     many = spark.createDataFrame(rows, "doc_id long, text string, source string")
     sized = many.select("doc_id", "source", mixing.count_words(F.col("text")).alias("size"), F.lit(0).alias("doc"))
-    drawn = mixing.draw(sized).collect()
+    drawn = mixing.draw(sized, mixing.splits_for(sized)).collect()
     sizes, taken = Counter(), Counter()
     for row in drawn:
         sizes[row.source] += row["size"]
@@ -163,12 +163,23 @@ def test_mixing_meets_targets_within_the_repeat_limit(spark, docs, none):
     for row in drawn:
         for d in row.draws:
             shards[d.shard] += d.words
-    assert set(shards) <= set(range(64))
+    assert set(shards) == set(range(64))
     mixed = mixing.mix(docs)
     assert mixed.columns == docs.columns and mixed.count() > 0
     assert mixing.mix(none).count() == 0
 
 
+def test_a_larger_corpus_is_mixed_into_more_shards(spark):
+    rows = [(i, "w " * (1 + i % 50), "abc"[min(i % 10, 2)]) for i in range(6000)]
+    many = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    words = sum(1 + i % 50 for i in range(6000))
+    mixed = mixing.mix(many, shard_words=words // 200)
+    sizes = Counter()
+    for row in mixed.select(F.spark_partition_id().alias("part"), mixing.count_words(F.col("text")).alias("n")).collect():
+        sizes[row.part] += row.n
+    assert len(sizes) == 256 and max(sizes.values()) < 2 * words / 256 and abs(sizes.total() - words) <= 3
+
+
 def test_archives_give_back_every_payload(spark):
     page, other = "<p>" + "x" * 200, "<p>" + "y" * 150
     rows = [(1, "http://a.example/1", page), (2, "http://a.example/1", page), (3, None, page), (4, "not a url", "tiny"),
@@ -342,7 +353,7 @@ def test_surrogates_are_consistent_distinct_and_of_the_same_form(spark, docs, no
     assert all(p[0].upper() == p[4] and p[0].endswith(".example") for p in parts)
     assert parts[0][2].split()[0] in surrogates.GIVEN_NAMES[0]
     assert not any("555-7672" in r.text or "ana.ko" in r.text for i, r in found.items() if i < 900)
-    assert surrogates.replace(docs).count() == len(ROWS) and surrogates.replace(none).count() == 0
+    assert surrogates.replace(docs, "a key").count() == len(ROWS) and surrogates.replace(none, "a key").count() == 0
 
 
 def test_a_surrogate_that_is_a_real_entity_is_drawn_again(spark):
