@@ -124,6 +124,35 @@ def test_packing_places_every_token_once(docs, none):
     assert packing.pack_table(none).count() == 0
 
 
+@pytest.mark.parametrize("limit, pieces", [(2048, 20_000), (100, 5000), (7, 300), (1, 9), (2048, 0)])
+def test_patterns_fill_most_sequences(limit, pieces):
+    lengths = np.minimum(np.random.default_rng(7).gamma(1.5, limit / 4, pieces).astype(int) + 1, limit)
+    counts = np.bincount(lengths, minlength=limit + 1)
+    left = counts.copy()
+    from_patterns = packing.pack_patterns(left, limit, 1)
+    assert all(sum(filled) == limit and times > 0 for filled, times in from_patterns)
+    plan = packing.plan_sequences(counts, limit)
+    used = Counter()
+    for filled, times in plan:
+        assert sum(filled) <= limit
+        for length in filled:
+            used[length] += times
+    assert used == Counter(lengths.tolist())
+    total, alone = sum(times for _, times in plan), sum(times for _, times in packing.pack_best_fit(counts.copy(), limit))
+    assert total <= alone
+    assert 2 * sum(times for _, times in from_patterns) >= total
+
+
+def test_fitted_repeats_are_the_best_without_negative_ones():
+    random = np.random.default_rng(2)
+    uses, target = random.integers(0, 3, (8, 40)).astype(float), random.integers(0, 90, 8).astype(float)
+    repeats = packing.fit_repeats(uses, target)
+    gain = uses.T @ (target - uses @ repeats)
+    # No repeat could change for the better: unused patterns wouldn't gain, used ones are at their best.
+    assert (repeats >= 0).all() and gain.max() < 1e-3 and np.abs(gain[repeats > 0]).max() < 1e-3
+    assert (repeats > 0).sum() <= 8
+
+
 def test_the_last_pipeline_stage_returns_the_tokens_of_every_document(spark, docs):
     last = corpus_pipeline.STAGES[-1][1]
     tokens = Counter()

@@ -1,9 +1,10 @@
 """Packing tokenised documents into sequences of a fixed length.
 
-Only the histogram of piece lengths reaches the driver. There, patterns of two
-or three lengths that fill a sequence exactly get repeat counts by non-negative
-least squares against the histogram; the counts are rounded down, and what
-they leave over is packed best-fit, still by length. The result is a short list of slots
+Only the histogram of piece lengths reaches the driver. There, patterns of a few
+bins of lengths that fill a sequence get repeat counts by non-negative least
+squares against the histogram. The counts are rounded, each repeat takes lengths
+that fill its sequence exactly, and what is left over is packed best-fit, still
+by length. The result is a short list of slots
 (length, range of ranks, first sequence, offset), bounded by the sequence
 length and not by the corpus, with which every task places its own pieces. Only
 then are token ids shuffled, once, to the sequence they belong to.
@@ -33,7 +34,8 @@ RANK_PARTS = 1024
 # How byte-level BPE of this family splits a text before merging, and its one special token.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 END_OF_TEXT = "<|endoftext|>"
-NNLS_STEPS = 300
+BINS = 64  # of piece lengths, for the patterns
+PATTERN_PARTS = (2, 3, 4)  # pieces in a pattern, beside the pattern of one full piece
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
 
@@ -91,61 +93,100 @@ def tokenize(docs: DataFrame, tokenizer_path: str, limit: int = SEQUENCE_TOKENS)
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(pieces, PIECE_SCHEMA)
 
 
-def full_patterns(counts: np.ndarray, limit: int) -> np.ndarray:
-    """Pairs and triples of present lengths that add up to ``limit``, as rows padded with 0.
+def patterns(total: int, parts: int, least: int, most: int) -> Iterator[tuple[int, ...]]:
+    """``parts`` numbers from ``most`` down to ``least`` that add up to ``total``."""
+    if parts == 1:
+        if least <= total <= most:
+            yield (total,)
+        return
+    for first in range(min(most, total - least * (parts - 1)), max(least, -(-total // parts)) - 1, -1):
+        for others in patterns(total - first, parts - 1, least, first):
+            yield (first, *others)
+
+
+def fit_repeats(uses: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """x >= 0 that minimises |uses x - target|, by the active-set method: few x are above zero."""
+    x, active = np.zeros(uses.shape[1]), np.zeros(uses.shape[1], dtype=bool)
+    for _ in range(3 * len(target)):
+        gain = np.where(active, -np.inf, uses.T @ (target - uses @ x))
+        if gain.max() <= 1e-6 * max(1.0, target.max()):
+            break
+        active[np.argmax(gain)] = True
+        while active.any():
+            free = np.zeros(len(x))
+            free[active] = np.linalg.lstsq(uses[:, active], target, rcond=None)[0]
+            below = active & (free <= 1e-9)
+            if not below.any():
+                x = free
+                break
+            # Go towards the free solution until the first x reaches zero, and leave that one out.
+            x += (x[below] / np.maximum(x[below] - free[below], 1e-300)).min() * (free - x)
+            active &= x > 1e-9
+            x[~active] = 0.0
+    return x
+
 
-    Triples take their largest length from every present one and their second
-    from a grid of 32 between the two extremes, which covers the lengths evenly.
+def fill_exactly(pattern: tuple[int, ...], left: np.ndarray, width: int, limit: int) -> list[int] | None:
+    """Lengths from a pattern's bins that fill a sequence to the last token, or None if there are none left.
+
+    The longest are taken first; the last two are chosen together, by what is there most often.
     """
-    largest, second = np.meshgrid(np.arange(limit), np.arange(limit), indexing="ij")
-    third = limit - largest - second
-    low = np.maximum((limit - largest + 1) // 2, 1)
-    step = np.maximum(1, (np.minimum(largest, limit - largest) - low) // 32)
-    keep = (second <= largest) & (second >= low) & (third >= 0) & ((third == 0) | ((second - low) % step == 0))
-    rows = np.stack([largest[keep], second[keep], third[keep]], axis=1)
-    return rows[((rows == 0) | (counts[rows] > 0)).all(axis=1)]
-
-
-def fit_repeats(patterns: np.ndarray, counts: np.ndarray, steps: int = NNLS_STEPS) -> np.ndarray:
-    """Repeat counts x >= 0 that minimise |A x - counts|, by accelerated projected gradients."""
-    target = counts.astype(float).copy()
-    target[0] = 0.0
-    weight = (patterns > 0).astype(float)
-
-    def lengths_used(x):
-        return np.bincount(patterns.ravel(), (x[:, None] * weight).ravel(), len(counts))
-
-    # A bound on the largest eigenvalue of A'A: largest row sum times largest column sum.
-    rate = 1.0 / (np.bincount(patterns.ravel(), weight.ravel(), len(counts)).max() * patterns.shape[1])
-    x = ahead = np.zeros(len(patterns))
-    momentum = 1.0
-    for _ in range(steps):
-        missing = target - lengths_used(ahead)
-        better = np.maximum(0.0, ahead + rate * (missing[patterns] * weight).sum(axis=1))
-        following = (1 + (1 + 4 * momentum * momentum) ** 0.5) / 2
-        ahead = better + (momentum - 1) / following * (better - x)
-        x, momentum = better, following
-    return x
+    left, lengths = left.copy(), []
+    for number in pattern[:-2]:
+        there = np.flatnonzero(left[(number - 1) * width + 1:number * width + 1])
+        if not len(there):
+            return None
+        lengths.append((number - 1) * width + 1 + int(there[-1]))
+        left[lengths[-1]] -= 1
+    one = np.arange((pattern[-2] - 1) * width + 1, min(pattern[-2] * width, limit) + 1)
+    other = limit - sum(lengths) - one
+    fits = (other > (pattern[-1] - 1) * width) & (other <= pattern[-1] * width)
+    one, other = one[fits], other[fits]
+    times = np.where(one == other, left[one] // 2, np.minimum(left[one], left[other]))
+    if not times.any():
+        return None
+    return lengths + [int(one[np.argmax(times)]), int(other[np.argmax(times)])]
+
+
+def pack_patterns(left: np.ndarray, limit: int, least: int) -> list[tuple[list[int], int]]:
+    """Sequences that patterns of bins from ``least`` on fill exactly; takes their pieces from ``left``."""
+    width = -(-limit // BINS)
+    joined = [p for parts in PATTERN_PARTS for p in patterns(round((limit - 1) / width) + 1, parts, least, BINS)]
+    plan = [([limit], int(left[limit]))] if left[limit] else []  # the pattern of one full piece
+    left[limit] = 0
+    if not joined:
+        return plan
+    histogram = np.bincount(-(-np.arange(limit + 1) // width), left, BINS + 1)
+    repeats = fit_repeats(np.array([np.bincount(p, minlength=BINS + 1) for p in joined], dtype=float).T, histogram)
+    for place in np.argsort(-repeats, kind="stable"):
+        times = round(repeats[place])
+        while times and (lengths := fill_exactly(joined[place], left, width, limit)):
+            more = min([times, *(int(left[x]) // lengths.count(x) for x in lengths)])
+            for x in lengths:
+                left[x] -= more
+            plan.append((lengths, more))
+            times -= more
+    return plan
 
 
 def plan_sequences(counts: np.ndarray, limit: int = SEQUENCE_TOKENS) -> list[tuple[list[int], int]]:
-    """Patterns (lengths of one sequence) and their repeats, using up ``counts[length]`` exactly."""
-    left = counts.astype(np.int64).copy()
-    plan = []
-    patterns = full_patterns(left, limit)
-    if len(patterns):
-        repeats = fit_repeats(patterns, left)
-        order = np.argsort(-repeats, kind="stable")
-        for lengths, times in zip(patterns[order].tolist(), np.floor(repeats[order]).astype(np.int64).tolist()):
-            if not times:
-                break
-            lengths = [x for x in lengths if x]
-            times = min([times, *(int(left[x]) // lengths.count(x) for x in lengths)])
-            if times:
-                plan.append((lengths, times))
-                for x in lengths:
-                    left[x] -= times
-    return plan + pack_best_fit(left, limit)
+    """Lengths of one sequence and its repeats, using up ``counts[length]`` exactly.
+
+    Short pieces fill what is left over best. If the patterns leave too few of
+    them for the least possible number of sequences, shorter bins are kept out
+    of the patterns, until in the end only full pieces have one.
+    """
+    lowest = -(-int(counts @ np.arange(limit + 1)) // limit)
+    fewest, best = None, []
+    for least in range(1, BINS + 1, 2):
+        left = counts.astype(np.int64)
+        plan = pack_patterns(left, limit, least) + pack_best_fit(left, limit)
+        size = sum(times for _, times in plan)
+        if fewest is None or size < fewest:
+            fewest, best = size, plan
+        if fewest == lowest:
+            break
+    return best
 
 
 def pack_best_fit(counts: np.ndarray, limit: int) -> list[tuple[list[int], int]]:
