@@ -58,9 +58,16 @@ def _numbers(planes: bytes) -> np.ndarray:
     return np.frombuffer(zstandard.decompress(planes), np.uint8).reshape(8, -1).T.copy().view("<u8").ravel()
 
 
-def tokens(text: str | None) -> np.ndarray:
-    """Hashes of the words (lower-cased A-Z, between ASCII white space) and of the end."""
-    words = (text or "").encode().lower().split()
+def compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts with A-Z lower-cased, compressed one by one: a third less to shuffle than Spark's own codec leaves."""
+    for batch in batches:
+        texts = [zstandard.compress((text.as_py() or "").encode().lower(), 1) for text in batch.column("text")]
+        yield batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, pa.binary()))
+
+
+def tokens(text: bytes) -> np.ndarray:
+    """Hashes of the words (between ASCII white space) and of the end."""
+    words = text.split()
     found = np.empty(len(words) + 1, np.uint64)
     found[:-1] = np.fromiter(map(xxhash.xxh64_intdigest, words, repeat(0)), np.uint64, len(words))
     found[-1] = END
@@ -78,7 +85,7 @@ class Block:
     """The tokens of a block's documents, and the hashes of the words, pairs and triples that end at each."""
 
     def __init__(self, docs: pa.Table, width: int):
-        each = [tokens(text.as_py()) for text in docs.column("text")]
+        each = [tokens(zstandard.decompress(text.as_py())) for text in docs.column("text")]
         self.lengths = np.array([len(x) for x in each], dtype=np.int64)
         self.training = np.repeat(~docs.column("held_out").to_numpy(), self.lengths)
         words = np.concatenate(each)
@@ -190,7 +197,9 @@ def score_texts(docs: DataFrame) -> DataFrame:
     blocks = chars // BLOCK_CHARS + 1
     bits = max(4, math.ceil(math.log2(chars / 6 / RANGE_WORDS + 1)))
     width = min(64, chars.bit_length() + SPARE_BITS)
-    dealt = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(blocks)))
+    block = F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(blocks))
+    dealt = docs.select("doc_id", "text", "held_out", block.alias("block")).mapInArrow(
+        compressed, "doc_id long, text binary, held_out boolean, block long")
     asked = dealt.groupBy("block").applyInArrow(lambda table: requests(table, bits, width), REQUEST_SCHEMA)
     answers = asked.groupBy("order", "range").applyInArrow(replies, REPLY_SCHEMA)
     counted = stored(dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
