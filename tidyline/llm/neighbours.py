@@ -1,19 +1,19 @@
 """Approximate nearest neighbours from balanced posting lists.
 
 Centroids are fitted to a bounded sample, splitting groups until they are alike
-in size. Every vector goes to the list of its nearest centroid and, near a
-boundary, to those of the next ones too. Centroids are searched through a graph
-held in memory; a query then reads the lists of its nearest ones. How many
+in size. Every vector goes to the list of its nearest centroid; those near a
+boundary, where the next centroid is hardly farther, go to several. Centroids
+are searched through a graph held in memory. A query reads the lists whose
+centroids are at most so many times as far as its nearest one; how many times
 follows from the true neighbours of some queries, found by brute force over the
-whole table. Where vectors cluster so little that lists would save nothing, all
-are compared. Long lists are cut into cells, so a vector that a third of all
+whole table. Long lists are cut into cells, so a vector that a third of all
 rows repeat burdens no single task.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -28,11 +28,9 @@ SAMPLE = 20_000  # vectors to fit centroids to, at most
 LIST_LENGTH = 200  # vectors a list is meant to hold, as long as MAX_LISTS allows
 MAX_LISTS = 4096
 REPLICAS = 4  # lists a vector may be in
-REPLICA_RATIO = 1.15  # of the distance to its nearest centroid
+BOUNDARY = 0.25  # part of the vectors that counts as near a boundary
 RECALL = 0.95  # part of the true neighbours that the lists read must hold
-LEAST_READ = 8  # lists, so that short ones still give enough neighbours
 CHECKED = 100  # queries whose true neighbours are looked up to measure that
-MOST_READ = 0.25  # of all lists; as vectors stand in up to REPLICAS of them, reading more costs more than comparing all
 CELL = 4000  # vectors, and queries, that meet in one cell
 
 
@@ -85,9 +83,16 @@ class CentroidGraph:
         far = np.random.default_rng(0).integers(0, len(centres), (len(centres), 8))
         self.links = np.concatenate([near.reshape(len(centres), -1), far], axis=1)
         self.entries = np.linspace(0, len(centres) - 1, min(entries, len(centres))).astype(int)
+        # Distances to the nearest centroid count as this much at least, so that ratios to them stay finite.
+        apart = np.sqrt(((centres - centres[self.links[:, 0]]) ** 2).sum(axis=1))
+        self.floor = max(float(np.median(apart)) / 4, 1e-100)
 
     def search(self, point: np.ndarray, want: int) -> tuple[np.ndarray, np.ndarray]:
         """About the ``want`` nearest centroids, nearest first, and their distances."""
+        if want >= len(self.centres):
+            distances = np.sqrt(((self.centres - point) ** 2).sum(axis=1))
+            found = np.argsort(distances, kind="stable")
+            return found, distances[found]
         seen = np.zeros(len(self.centres), dtype=bool)
         found = self.entries
         seen[found] = True
@@ -107,14 +112,41 @@ class CentroidGraph:
         return found[:want], np.sqrt(distances[:want])
 
 
-def _own_lists(graph: CentroidGraph, vector: np.ndarray) -> np.ndarray:
-    """The lists that hold a vector: its nearest centroid's, and others hardly farther."""
-    found, distances = graph.search(vector, REPLICAS)
-    return found[distances <= REPLICA_RATIO * distances[0]]
+    def ratios(self, distances: np.ndarray) -> np.ndarray:
+        """How many times as far as the nearest centroid others are."""
+        return distances / max(distances[0], self.floor)
+
+
+def boundary_ratio(graph: CentroidGraph, sample: np.ndarray) -> float:
+    """The ratio up to which ``BOUNDARY`` of the vectors have a second centroid."""
+    if len(graph.centres) < 2:
+        return 1.0
+    return float(np.quantile([graph.ratios(graph.search(point, 2)[1])[1] for point in sample[:2000]], BOUNDARY))
 
 
-def assign_lists(vectors: DataFrame, centres: np.ndarray, read: int | None = None) -> DataFrame:
-    """Add ``list``: a row for each list that holds a vector, or for the ``read`` nearest ones that a query reads."""
+def own_lists(graph: CentroidGraph, vector: np.ndarray, boundary: float) -> np.ndarray:
+    """The lists that hold a vector: its nearest centroid's, and near a boundary the next ones' too."""
+    found, distances = graph.search(vector, REPLICAS)
+    near = graph.ratios(distances) <= boundary
+    near[0] = True
+    return found[near][:REPLICAS]
+
+
+def lists_to_read(graph: CentroidGraph, query: np.ndarray, ratio: float, sizes: np.ndarray) -> np.ndarray:
+    """The lists up to a distance ratio, and farther ones while these can't be sure to hold enough vectors."""
+    want = 32
+    while True:
+        found, distances = graph.search(query, want)
+        before = np.cumsum(sizes[found]) - sizes[found]
+        needed = (graph.ratios(distances) <= ratio) | (before < (NEIGHBOURS + 1) * REPLICAS)
+        if not needed[-1] or want >= len(graph.centres):
+            return found[needed]
+        want *= 2
+
+
+def assign_lists(vectors: DataFrame, centres: np.ndarray,
+                 choose: Callable[[CentroidGraph, np.ndarray], np.ndarray]) -> DataFrame:
+    """Add ``list``: a row for each list that is chosen for a vector."""
     shared = vectors.sparkSession.sparkContext.broadcast(centres)  # at most MAX_LISTS rows
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,8 +154,7 @@ def assign_lists(vectors: DataFrame, centres: np.ndarray, read: int | None = Non
         for batch in batches:
             rows, lists = [], []
             for row, vector in enumerate(batch.column("vector").to_pylist()):
-                point = np.array(vector)
-                kept = graph.search(point, read)[0] if read else _own_lists(graph, point)
+                kept = choose(graph, np.array(vector))
                 rows += [row] * len(kept)
                 lists += kept.tolist()
             yield pa.RecordBatch.from_arrays([*batch.take(pa.array(rows, pa.int64())).columns,
@@ -150,34 +181,36 @@ def _in_cell(key: tuple, vectors: pd.DataFrame, queries: pd.DataFrame) -> pd.Dat
 
 
 def _ranked(near: DataFrame) -> DataFrame:
+    near = near.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return near.withColumn("rank", rank).where(F.col("rank") <= NEIGHBOURS).select(
         "query_id", "rank", "vec_id", "score")
 
 
-def lists_to_read(vectors: DataFrame, queries: DataFrame, centres: np.ndarray) -> int | None:
-    """How many lists a query must read for ``RECALL``; None if more than ``MOST_READ`` of them.
+def reading_ratio(vectors: DataFrame, queries: DataFrame, graph: CentroidGraph, boundary: float) -> float:
+    """The distance ratio up to which queries must read lists for ``RECALL``.
 
     Measured on ``CHECKED`` queries, which are compared with every vector.
     """
-    most = int(MOST_READ * len(centres))
     checked = queries.select("vec_id", "vector").orderBy(F.xxhash64("vec_id"), "vec_id").limit(CHECKED).toPandas()
-    if most < LEAST_READ or checked.empty:
-        return None
+    if checked.empty:
+        return 1.0
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             yield _in_cell((), frame, checked)
 
     near = _ranked(vectors.select("vec_id", "vector").mapInPandas(compare, "query_id long, vec_id long, score double"))
-    graph = CentroidGraph(centres)
-    places = {}
+    ratios = {}
     for query_id, query in zip(checked["vec_id"], checked["vector"]):
-        places[query_id] = {int(x): place for place, x in enumerate(graph.search(np.array(query), most)[0], 1)}
-    needed = sorted(min(places[row["query_id"]].get(int(x), math.inf) for x in _own_lists(graph, np.array(row["vector"])))
-                    for row in vectors.join(F.broadcast(near), "vec_id").select("query_id", "vector").collect())
-    read = needed[math.ceil(RECALL * len(needed)) - 1] if needed else math.inf
-    return None if read == math.inf else max(read, LEAST_READ)
+        found, distances = graph.search(np.array(query), len(graph.centres))
+        ratios[query_id] = np.empty(len(found))
+        ratios[query_id][found] = graph.ratios(distances)
+    # One row for each neighbour, however often the table repeats it.
+    true = vectors.join(F.broadcast(near), "vec_id").groupBy("query_id", "vec_id").agg(F.first("vector").alias("vector"))
+    needed = sorted(ratios[row["query_id"]][own_lists(graph, np.array(row["vector"]), boundary)].min()
+                    for row in true.collect())
+    return float(needed[math.ceil(RECALL * len(needed)) - 1]) if needed else 1.0
 
 
 def search(vectors: DataFrame, queries: DataFrame) -> DataFrame:
@@ -196,11 +229,14 @@ def search(vectors: DataFrame, queries: DataFrame) -> DataFrame:
     sample = vectors.where(F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) < math.ceil(share * 1_000_000))
     points = np.array([row["vector"] for row in sample.select("vec_id", "vector").orderBy("vec_id").collect()])
     centres = fit_centroids(points, max(1, min(MAX_LISTS, len(points) // 4, common["count"] // LIST_LENGTH)))
-    if read := lists_to_read(vectors, queries, centres):
-        postings, probes = assign_lists(vectors, centres), assign_lists(queries, centres, read)
-    else:  # one list holds all
-        postings, probes = (x.withColumn("list", F.lit(0)) for x in (vectors, queries))
-    postings, probes = stored(postings, "postings"), stored(probes, "probes")
+    graph = CentroidGraph(centres)
+    boundary = boundary_ratio(graph, points)
+    postings = stored(assign_lists(vectors, centres, lambda graph, x: own_lists(graph, x, boundary)), "postings")
+    sizes = np.zeros(len(centres), dtype=np.int64)
+    for row in postings.groupBy("list").count().collect():  # at most MAX_LISTS rows
+        sizes[row["list"]] = row["count"]
+    ratio = reading_ratio(vectors, queries, graph, boundary)
+    probes = stored(assign_lists(queries, centres, lambda graph, x: lists_to_read(graph, x, ratio, sizes)), "probes")
 
     def cells(table: DataFrame, name: str) -> DataFrame:
         """Into how many parts each list is cut: one row a list."""
@@ -220,7 +256,7 @@ def search(vectors: DataFrame, queries: DataFrame) -> DataFrame:
                                               "vec_id", "vector")
     cell = ["list", "x", "y"]
     near = left.groupBy(cell).cogroup(right.groupBy(cell)).applyInPandas(
-        _in_cell, "query_id long, vec_id long, score double").groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
+        _in_cell, "query_id long, vec_id long, score double")
     return _ranked(near)
 
 
