@@ -369,6 +369,24 @@ def test_neighbours_are_found_among_many_lists(spark, monkeypatch, spread):
     assert len(found) == 1000 and len(found & best) >= 900
 
 
+@pytest.mark.parametrize("copies", [1, 4])
+def test_no_neighbour_is_missed_however_vectors_are_spread(spark, monkeypatch, copies):
+    monkeypatch.setattr(neighbours, "BUNDLE", 700)
+    random = np.random.default_rng(11)
+    # Most queries lie in one dense heap, which says nothing about the others.
+    points = random.normal(size=(3000, 24)) * np.where(np.arange(3000) % 10 < 8, 0.01, np.exp(random.normal(size=3000)))[:, None]
+    points[7::100] = points[7]
+    rows = [(i, p.tolist()) for i, p in enumerate(points)] * copies
+    vectors = spark.createDataFrame(rows, "vec_id long, vector array<double>")
+    found = {(r.query_id, r["rank"], r.vec_id) for r in neighbours.search(vectors, vectors.where("vec_id % 27 = 0")).collect()}
+    best = set()
+    for query in range(0, 3000, 27):
+        distance = np.sqrt(((points - points[query]) ** 2).sum(axis=1))
+        distance[query] = np.inf
+        best |= {(query, rank, int(i)) for rank, i in enumerate(np.lexsort((np.arange(3000), distance))[:10], 1)}
+    assert found == best
+
+
 def test_surrogates_are_consistent_distinct_and_of_the_same_form(spark, docs, none):
     text = "Mail ana.ko@mail.test, call +1 (843) 555-7672. Frau Petra Koch said {} to Ana: ANA.KO@MAIL.TEST"
     rows = [(i, text.format(f"4651 9712 1285 {i:04}")) for i in range(200)] + [(900, "Nothing private in 2024."),

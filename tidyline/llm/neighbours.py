@@ -6,8 +6,9 @@ boundary, where the next centroid is hardly farther, go to several. Centroids
 are searched through a graph held in memory. A query reads the lists whose
 centroids are at most so many times as far as its nearest one; how many times
 follows from the true neighbours of some queries, found by brute force over the
-whole table. Long lists are cut into cells, so a vector that a third of all
-rows repeat burdens no single task.
+whole table. What this finds says how near a better neighbour would have to be.
+Every other list that reaches so near a query is then compared with it too, so
+no neighbour is missed however the vectors are spread.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ BOUNDARY = 0.25  # part of the vectors that counts as near a boundary
 RECALL = 0.95  # part of the true neighbours that the lists read must hold
 CHECKED = 100  # queries whose true neighbours are looked up to measure that
 CELL = 4000  # vectors, and queries, that meet in one cell
+BUNDLE = 20_000  # vectors, and queries, that meet in one bundle of lists
+COMPARED = 4_000_000  # distances worked out together
 
 
 def usable(vectors: DataFrame) -> DataFrame:
@@ -167,9 +170,13 @@ def _in_cell(key: tuple, vectors: pd.DataFrame, queries: pd.DataFrame) -> pd.Dat
     """The nearest vectors of a cell to each of its queries."""
     found = []
     if len(vectors) and len(queries):
-        points, ids = np.stack(vectors["vector"]), vectors["vec_id"].to_numpy()
+        vectors = vectors.sort_values("vec_id")
+        points = np.stack(vectors["vector"])
+        ids, first = np.unique(vectors["vec_id"].to_numpy(), return_index=True)
         for query_id, query in zip(queries["vec_id"], queries["vector"]):
-            distance = np.where(ids == query_id, np.inf, np.sqrt(((points - query) ** 2).sum(axis=1)))
+            # An id that several rows have is as near as the nearest of them.
+            distance = np.minimum.reduceat(np.sqrt(((points - query) ** 2).sum(axis=1)), first)
+            distance[ids == query_id] = np.inf
             if len(distance) > NEIGHBOURS:
                 close = np.flatnonzero(distance <= np.partition(distance, NEIGHBOURS - 1)[NEIGHBOURS - 1])
             else:
@@ -180,6 +187,90 @@ def _in_cell(key: tuple, vectors: pd.DataFrame, queries: pd.DataFrame) -> pd.Dat
         {"query_id": "int64", "vec_id": "int64", "score": "float64"})
 
 
+def _nearer_in_bundle(centres: np.ndarray, vectors: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
+    """The vectors of some lists that are within ``reach`` of a query."""
+    endless = np.isinf(queries["reach"])
+    found = [_in_cell((), vectors, queries[endless])]
+    queries = queries[~endless]
+    if len(queries):
+        asking, names, reach = np.stack(queries["vector"]), queries["vec_id"].to_numpy(), queries["reach"].to_numpy()
+        for number, members in vectors.groupby("list"):
+            points, ids = np.stack(members["vector"]), members["vec_id"].to_numpy()
+            # Seen from the centroid, numbers are small and products exact enough to choose what is measured.
+            inner, outer = points - centres[number], asking - centres[number]
+            sizes, far = (inner ** 2).sum(axis=1), (outer ** 2).sum(axis=1)
+            away = np.sqrt(far)
+            hit = np.flatnonzero(_within(away, np.sqrt(sizes.min()), np.sqrt(sizes.max()), reach))
+            step = max(1, COMPARED // len(points))
+            for some in (hit[start:start + step] for start in range(0, len(hit), step)):
+                squares = far[some, None] + sizes - 2 * outer[some] @ inner.T
+                slack = 1e-12 * (far[some, None] + sizes)
+                row, column = np.nonzero(squares <= reach[some, None] ** 2 + slack)
+                row = some[row]
+                other = names[row] != ids[column]
+                row, column = row[other], column[other]
+                score = np.sqrt(((points[column] - asking[row]) ** 2).sum(axis=1))
+                near = score <= reach[row]
+                found.append(pd.DataFrame({"query_id": names[row[near]], "vec_id": ids[column[near]], "score": score[near]}))
+    return pd.concat(found)
+
+
+def _within(away: np.ndarray, nearest: np.ndarray, farthest: np.ndarray, reach: np.ndarray) -> np.ndarray:
+    """Whether a list may hold vectors within ``reach`` of a point that is ``away`` from its centroid.
+
+    Its vectors are between ``nearest`` and ``farthest`` from that centroid.
+    """
+    slack = 1e-9 * (away + farthest)
+    return (away - farthest <= reach + slack) & (nearest - away <= reach + slack)
+
+
+def nearer_ones(postings: DataFrame, queries: DataFrame, near: DataFrame, centres: np.ndarray, sizes: np.ndarray) -> DataFrame:
+    """(query_id, vec_id, score): all vectors at least as near to a query as the last of those found for it."""
+    shared = postings.sparkSession.sparkContext.broadcast(centres)  # at most MAX_LISTS rows
+
+    def measure(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            if len(frame):
+                away = np.sqrt(((np.stack(frame["vector"]) - shared.value[frame["list"]]) ** 2).sum(axis=1))
+                yield pd.DataFrame({"list": frame["list"], "away": away})
+
+    nearest, farthest = np.full(len(centres), np.inf), np.full(len(centres), -np.inf)
+    for row in postings.select("list", "vector").mapInPandas(measure, "list int, away double").groupBy("list").agg(
+            F.min("away").alias("nearest"), F.max("away").alias("farthest")).collect():  # at most MAX_LISTS rows
+        nearest[row["list"]], farthest[row["list"]] = row["nearest"], row["farthest"]
+    bundle_of = (np.cumsum(sizes) - sizes) // BUNDLE
+    parts_of = {int(bundle): math.ceil(sizes[bundle_of == bundle].sum() / (2 * BUNDLE)) for bundle in np.unique(bundle_of)}
+
+    def choose(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        filled = np.flatnonzero(sizes)
+        for frame in frames:
+            rows, bundles, parts = [], [], []
+            for row, (query, reach) in enumerate(zip(frame["vector"], frame["reach"])):
+                away = np.sqrt(((shared.value[filled] - query) ** 2).sum(axis=1))
+                hit = _within(away, nearest[filled], farthest[filled], reach) | np.isinf(reach)
+                for bundle in np.unique(bundle_of[filled[hit]]).tolist():
+                    for part in range(parts_of[bundle]):
+                        rows.append(row)
+                        bundles.append(bundle)
+                        parts.append(part)
+            yield frame.iloc[rows].assign(bundle=bundles, part=parts)
+
+    last = near.groupBy(F.col("query_id").alias("vec_id")).agg(
+        F.when(F.count("*") == NEIGHBOURS, F.max("score")).otherwise(float("inf")).alias("reach"))
+    asking = queries.select("vec_id", "vector").join(last, "vec_id", "left").fillna(float("inf"), "reach")
+    asking = asking.mapInPandas(choose, "vec_id long, vector array<double>, reach double, bundle int, part int")
+    blocks = math.ceil(queries.count() / BUNDLE)
+    asking = asking.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int"))
+    places = postings.sparkSession.createDataFrame(
+        [(number, int(bundle), parts_of[int(bundle)]) for number, bundle in enumerate(bundle_of)], "list int, bundle int, parts int")
+    held = postings.join(F.broadcast(places), "list").select(
+        "list", "vec_id", "vector", "bundle", F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int").alias("part"),
+        F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
+    together = ["bundle", "part", "block"]
+    return held.groupBy(together).cogroup(asking.groupBy(together)).applyInPandas(
+        lambda vectors, queries: _nearer_in_bundle(shared.value, vectors, queries), "query_id long, vec_id long, score double")
+
+
 def _ranked(near: DataFrame) -> DataFrame:
     near = near.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
@@ -214,7 +305,7 @@ def reading_ratio(vectors: DataFrame, queries: DataFrame, graph: CentroidGraph,
 
 
 def search(vectors: DataFrame, queries: DataFrame) -> DataFrame:
-    """(query_id, rank, vec_id, score): the nearest vectors found for each query, by Euclidean distance.
+    """(query_id, rank, vec_id, score): the nearest vectors to each query, by Euclidean distance.
 
     Both tables have ``vec_id`` and ``vector`` as ``usable`` returns them; a
     query never finds its own id. Vectors of another length than the most common
@@ -225,10 +316,16 @@ def search(vectors: DataFrame, queries: DataFrame) -> DataFrame:
         return queries.select(F.col("vec_id").alias("query_id"), F.lit(1).alias("rank"), "vec_id",
                               F.lit(0.0).alias("score")).limit(0)
     vectors, queries = (x.where(F.size("vector") == common["length"]) for x in (vectors, queries))
-    share = min(1.0, SAMPLE / common["count"])
+    # Of equal vectors only the smallest ids can be among the nearest, and one may be the query itself.
+    copy = F.dense_rank().over(Window.partitionBy("vector").orderBy("vec_id"))
+    vectors = stored(vectors.select("vec_id", "vector", copy.alias("copy")).where(F.col("copy") <= NEIGHBOURS + 1).select(
+        "vec_id", "vector").distinct(), "vectors")
+    queries = stored(queries.select("vec_id", "vector").distinct(), "queries")
+    size = vectors.count()
+    share = min(1.0, SAMPLE / size)
     sample = vectors.where(F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) < math.ceil(share * 1_000_000))
     points = np.array([row["vector"] for row in sample.select("vec_id", "vector").orderBy("vec_id").collect()])
-    centres = fit_centroids(points, max(1, min(MAX_LISTS, len(points) // 4, common["count"] // LIST_LENGTH)))
+    centres = fit_centroids(points, max(1, min(MAX_LISTS, len(points) // 4, size // LIST_LENGTH)))
     graph = CentroidGraph(centres)
     boundary = boundary_ratio(graph, points)
     postings = stored(assign_lists(vectors, centres, lambda graph, x: own_lists(graph, x, boundary)), "postings")
@@ -257,7 +354,10 @@ def search(vectors: DataFrame, queries: DataFrame) -> DataFrame:
     cell = ["list", "x", "y"]
     near = left.groupBy(cell).cogroup(right.groupBy(cell)).applyInPandas(
         _in_cell, "query_id long, vec_id long, score double")
-    return _ranked(near)
+    near = stored(_ranked(near), "near")
+    if queries.isEmpty():
+        return near
+    return _ranked(near.select("query_id", "vec_id", "score").union(nearer_ones(postings, queries, near, centres, sizes)))
 
 
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
