@@ -7,13 +7,14 @@ pushdown trims both scans, and per-app gathering is spread for busy apps.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyline.frames import union_all
 from tidyline.functions.text import composite_key, remove_spaces
 from tidyline.operators import changes, quality
 from tidyline.operators.documents import embed_records, embed_values, keyed_documents
+from tidyline.operators.overlaps import most_similar_sets
 from tidyline.operators.relational import top_k
 from tidyline.session import fresh_path
 from tidyline.sources.documents import read_collection, write_collection
@@ -431,23 +432,9 @@ WINDOW w AS (PARTITION BY app_id ORDER BY similarity DESC, other) QUALIFY positi
 
 
 def similar_apps_by_reviewers(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """The ``k`` apps whose reviewers overlap most with each app's own, by shared among all reviewers of the two.
-
-    Each pair that has a reviewer in common is counted once, in the order of
-    ids, and serves both apps. Only such pairs arise.
-    """
-    author = remove_spaces(F.col("author")).alias("author")
-    reviewers = Tables(spark, data_dir).app_reviews.where("author IS NOT NULL").select("app_id", author).distinct()
-    reviewers = write_table(reviewers, fresh_path(spark, "reviewers"))
-    left, right = (reviewers.select("author", F.col("app_id").alias(name)) for name in ("a", "b"))
-    shared = left.join(right, "author").where("a < b").groupBy("a", "b").agg(F.count("*").alias("n_shared"))
-    for name in ("a", "b"):
-        sizes = reviewers.groupBy(F.col("app_id").alias(name)).agg(F.count("*").alias("n_" + name))
-        shared = shared.join(sizes, name)
-    similarity = (F.col("n_shared") / (F.col("n_a") + F.col("n_b") - F.col("n_shared"))).alias("similarity")
-    both = F.explode(F.array(F.struct(F.col("a").alias("app_id"), F.col("b").alias("similar_app_id")),
-                             F.struct(F.col("b").alias("app_id"), F.col("a").alias("similar_app_id")))).alias("pair")
-    pairs = shared.select("n_shared", similarity, both).select("pair.*", "n_shared", "similarity")
-    place = F.row_number().over(Window.partitionBy("app_id").orderBy(F.desc("similarity"), "similar_app_id"))
-    return pairs.withColumn("position", place).where(F.col("position") <= k).select(
-        "app_id", "position", "similar_app_id", "n_shared", "similarity")
+    """The ``k`` apps whose reviewers overlap most with each app's own, by shared among all reviewers of the two."""
+    author = remove_spaces(F.col("author")).alias("element")
+    reviewers = Tables(spark, data_dir).app_reviews.where("author IS NOT NULL AND app_id IS NOT NULL").select(
+        F.col("app_id").alias("item"), author).distinct()
+    return most_similar_sets(reviewers, k).select(F.col("item").alias("app_id"), "position", F.col("other").alias("similar_app_id"),
+                                                  "n_shared", "similarity")
