@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_matches_sql, assert_same_rows, duck_rows
+from tidyline.operators import networks
 from tidyline.operators.changes import ChangeRejected
 from tidyline.operators.networks import triangles, walk_shares
 from tidyline.plans import credits, listing_changes
 from tidyline.session import fresh_path
-from tidyline.sources.sinks import look_up_in_blocks, store_in_blocks
+from tidyline.sources.sinks import look_up_in_blocks, store_in_blocks, write_table
 
 
 @pytest.mark.parametrize("job, sql", [
@@ -126,3 +127,15 @@ def test_a_change_set_with_any_fault_is_refused(spark, odd_dir, change):
     twice = additions(spark)
     with pytest.raises(ChangeRejected):
         listing_changes.apply_listing_changes(spark, odd_dir, twice | {"apps": twice["apps"].union(twice["apps"])})
+
+
+def test_a_walk_needs_few_turns(spark, monkeypatch):
+    draw = random.Random(5)
+    links = [(i, 300 + draw.randrange(300)) for i in range(300) for _ in range(4)]
+    links += [(b, a) for a, b in links]
+    stored = []
+    monkeypatch.setattr(networks, "write_table", lambda table, path: stored.append(path) or write_table(table, path))
+    wanted = plain_walk(links)
+    found = {r.node: r.share for r in walk_shares(spark.createDataFrame(links, "src int, dst int")).collect()}
+    assert all(abs(found[node] / wanted[node] - 1) < 1e-7 for node in wanted)
+    assert sum("/turn" in path for path in stored) <= 9
