@@ -139,3 +139,13 @@ def test_a_walk_needs_few_turns(spark, monkeypatch):
     found = {r.node: r.share for r in walk_shares(spark.createDataFrame(links, "src int, dst int")).collect()}
     assert all(abs(found[node] / wanted[node] - 1) < 1e-7 for node in wanted)
     assert sum("/turn" in path for path in stored) <= 9
+
+
+def test_triangles_are_found_in_any_number_of_cells(spark, monkeypatch):
+    monkeypatch.setattr(networks, "CELL_LINKS", 100)
+    monkeypatch.setattr(networks, "JOINED_TOGETHER", 50)
+    draw = random.Random(6)
+    pairs = {tuple(sorted(draw.sample(range(60), 2))) for _ in range(500)}
+    partners = {node: {a + b - node for a, b in pairs if node in (a, b)} for node in range(60)}
+    wanted = [(n, len(p), sum(b in partners[a] for a in p for b in p if a < b)) for n, p in partners.items() if p]
+    assert_same_rows(triangles(spark.createDataFrame(sorted(pairs), "a int, b int")).collect(), wanted)
