@@ -149,3 +149,9 @@ def test_triangles_are_found_in_any_number_of_cells(spark, monkeypatch):
     partners = {node: {a + b - node for a, b in pairs if node in (a, b)} for node in range(60)}
     wanted = [(n, len(p), sum(b in partners[a] for a in p for b in p if a < b)) for n, p in partners.items() if p]
     assert_same_rows(triangles(spark.createDataFrame(sorted(pairs), "a int, b int")).collect(), wanted)
+
+
+def test_people_are_counted_in_more_tasks_if_there_are_more_credits(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(credits, "TASK_CREDITS", 40)
+    counts = credits.people_by_category_decade_region(spark, odd_dir)
+    assert_matches_sql(counts, odd_dir, credits.PEOPLE_BY_CATEGORY_DECADE_REGION_SQL)
