@@ -75,3 +75,13 @@ def test_every_document_is_encoded_and_decoded(spark, odd_dir, path):
         ids = reference.encode(texts[r.doc_id], add_special_tokens=False).ids
         assert (r.n_tokens, r.ids_sha256) == (len(ids), hashlib.sha256(as_bytes(ids)).hexdigest())
         assert r.decoded_sha256 == hashlib.sha256(texts[r.doc_id].encode()).hexdigest()
+
+
+def test_texts_looked_up_together_are_bounded():
+    import pyarrow as pa
+
+    from tidyline.llm.byte_pairs import _groups
+
+    batch = pa.record_batch([pa.array(range(40)), pa.array(["word " * 20_000] * 40)], names=["doc_id", "text"])
+    groups = [sum(map(len, texts)) for _, texts in _groups(iter([batch]))]
+    assert sum(groups) == 4_000_000 and max(groups) < 2_000_000

@@ -35,7 +35,7 @@ from tidyline.session import fresh_path
 
 LEXICON_WORDS = 200_000  # frequent words to compile; any number gives the same ids
 LONGEST_WORD = 40  # bytes; longer words are merged each time
-GROUP_CHARACTERS = 4_000_000  # texts that are looked up together
+GROUP_CHARACTERS = 1_500_000  # texts that are looked up together
 LONG_PART = 64  # bytes from which a part is merged alone
 PARTS_TOGETHER = 4096
 COUNTED_TOGETHER = 300_000  # different words that a task counts before it hands them on
